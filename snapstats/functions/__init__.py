@@ -120,3 +120,13 @@ def in_range(c, start=None, end=None):
     if end is not None:
         cond = cond & (_col(c) <= ts_literal(end))
     return cond
+
+
+def ship_by_value(module):
+    """Pickle ``module``'s functions by value, so Python workers need not import it.
+
+    Used for the few modules whose pandas functions run inside Spark tasks.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

@@ -31,7 +31,6 @@ DB_TIME_STAT = "DB time"
 US_PER_CS = 10000           # microseconds per centisecond
 CUT_US_PER_S = 10000        # 0.01 sessions = 10,000 us of wait per second of interval
 
-BY_SNAPSHOT = Window.partitionBy(*SNAPSHOT)
 
 
 def _non_idle(wait_class):
@@ -106,7 +105,7 @@ def _labelled(rows, value, elapsed):
 def _as_written_sessions(rows, elapsed):
     """Cut at 0.01 sessions, then give the DB time row the sum of kept non-idle waits."""
     kept = rows.filter((F.col(elapsed) > 0) & (F.col("us") > F.col(elapsed) * CUT_US_PER_S))
-    waits = F.sum(F.when(_non_idle("wait_class"), F.col("us"))).over(BY_SNAPSHOT)
+    waits = F.sum(F.when(_non_idle("wait_class"), F.col("us"))).over(Window.partitionBy(*SNAPSHOT))
     kept = kept.withColumn(
         "v", F.when(F.col("event") == DB_TIME_STAT, F.coalesce(waits, F.lit(0)))
               .otherwise(F.col("us")))
@@ -117,7 +116,7 @@ def _corrected_sessions(rows, elapsed):
     """DB time minus all non-idle waits minus CPU, then the cut on every row."""
     accounted = F.sum(
         F.when(_non_idle("wait_class"), F.col("us"))
-         .when(F.col("event") == "CPU", F.col("us"))).over(BY_SNAPSHOT)
+         .when(F.col("event") == "CPU", F.col("us"))).over(Window.partitionBy(*SNAPSHOT))
     rows = rows.withColumn(
         "v", F.when(F.col("event") == DB_TIME_STAT,
                     F.col("us") - F.coalesce(accounted, F.lit(0)))

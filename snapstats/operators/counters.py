@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from snapstats.functions import drop_repeats, local_to_utc, round_div, ts_literal
 from snapstats.schemas import INSTANCE, SNAPSHOT
 
-BY_INSTANCE = Window.partitionBy(*INSTANCE).orderBy("snap_id")
+def by_instance():
+    """Window over one instance's snapshots in snap_id order."""
+    return Window.partitionBy(*INSTANCE).orderBy("snap_id")
 
 
 def snapshot_spine(snaps):
@@ -26,14 +28,15 @@ def snapshot_spine(snaps):
     """
     s = drop_repeats(snaps.select(*SNAPSHOT, "snap_time", "startup_time"),
                      INSTANCE, ["snap_id"])
-    prev_time = F.lag("snap_time").over(BY_INSTANCE)
+    w = by_instance()
+    prev_time = F.lag("snap_time").over(w)
     elapsed = F.timestamp_diff("SECOND", prev_time, F.col("snap_time"))
     return s.select(
         *SNAPSHOT, "snap_time", "startup_time",
         elapsed.alias("elapsed_s"),
         F.when(prev_time > F.col("startup_time"), elapsed).alias("uninterrupted_s"),
-        F.lag("snap_id").over(BY_INSTANCE).alias("prev_snap_id"),
-        F.lag("startup_time").over(BY_INSTANCE).alias("prev_startup_time"),
+        F.lag("snap_id").over(w).alias("prev_snap_id"),
+        F.lag("startup_time").over(w).alias("prev_startup_time"),
     )
 
 

@@ -234,3 +234,17 @@ def heavy_statements(summary, min_share=0.01):
         return totals.filter(share >= min_share).select("sql_id", share.alias("est_share"))
 
     return per_statement, finish
+
+
+def corrected_cursor_deltas(snaps, sql_stats):
+    """Restart-safe cursor deltas keyed by snapshot (with dbid and instance_number).
+
+    Rows are those of the corrected summary before labelling: intervals with
+    ``elapsed_s > 0`` and cumulative executions above 0.
+    """
+    spine = snapshot_spine(snaps).select(
+        *SNAPSHOT, "startup_time", F.col("uninterrupted_s").alias("elapsed_s"))
+    rows = sql_stats.join(spine, SNAPSHOT).withColumn(
+        "cumulative_executions", F.col("executions"))
+    return statement_deltas(rows, CURSOR + ["startup_time"]).filter(
+        (F.col("elapsed_s") > 0) & (F.col("cumulative_executions") > 0))
