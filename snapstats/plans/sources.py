@@ -24,3 +24,16 @@ def publish_fleet_tables(spark, root, target=None, added=()):
     target = target or shared_dir(spark, "fleet")
     return federation.publish_fleet_tables(
         t.servers, {name: t[name] for name in FLEET_RELATIONS}, target, added)
+
+
+def merge_snapshot_exports(spark, root, target=None):
+    """Merge the exports under ``root`` into history tables under ``target``.
+
+    ``target`` defaults to a new folder under the session's checkpoint folder,
+    which makes the counts those of a merge into empty history.
+    """
+    from snapstats.sources.merge import HISTORY_TABLES, merge_batch
+
+    t = tables(spark, root)
+    target = target or shared_dir(spark, "history")
+    return merge_batch(spark, {name: t[name] for name in HISTORY_TABLES}, target)

@@ -10,13 +10,19 @@ import os
 from snapstats.schemas import SCHEMAS
 
 
-def table_path(root, name):
-    return os.path.join(root, f"{name}.parquet")
+EXPORT_LAYOUT = "{name}.parquet"
+HISTORY_LAYOUT = "{name}"
 
 
-def read_table(spark, root, name):
-    """One raw export as a DataFrame with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def table_path(root, name, layout=EXPORT_LAYOUT):
+    return os.path.join(root, layout.format(name=name))
+
+
+def read_table(spark, root, name, layout=EXPORT_LAYOUT):
+    """One table as a DataFrame with its declared schema (extra columns dropped)."""
+    schema = SCHEMAS[name]
+    df = spark.read.schema(schema).parquet(table_path(root, name, layout))
+    return df.select(*schema.fieldNames())
 
 
 class Tables:
@@ -25,14 +31,15 @@ class Tables:
     Every attribute is a fresh lazy DataFrame; nothing is read until an action.
     """
 
-    def __init__(self, spark, root):
+    def __init__(self, spark, root, layout=EXPORT_LAYOUT):
         self.spark = spark
         self.root = root
+        self.layout = layout
 
     def __getattr__(self, name):
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return read_table(self.spark, self.root, name, self.layout)
         raise AttributeError(name)
 
     def __getitem__(self, name):
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, self.layout)
