@@ -130,3 +130,48 @@ def ship_by_value(module):
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+# DataFrame-level filters and projections used by the reports.
+
+def time_range(df, start=None, end=None, column="time"):
+    """Rows with ``start <= column <= end``; either bound may be omitted."""
+    return df.filter(in_range(column, start, end))
+
+
+def select_servers(df, servers=None):
+    """Rows of one, several or all (``None``) servers."""
+    if servers is None:
+        return df
+    if isinstance(servers, str):
+        servers = [servers]
+    return df.filter(F.col("server").isin(list(servers)))
+
+
+def active_classes(events, classes=None):
+    """Drop the Idle class; keep classes starting with one of the literal prefixes."""
+    return events.filter((F.col("wait_class") != "Idle") & starts_with_any("wait_class", classes))
+
+
+def trailing_day(df, end, column="time"):
+    """Rows after midnight of ``end``'s date minus 24 hours (a 24 to 48 hour window)."""
+    since = F.date_sub(F.to_date(ts_literal(end)), 1).cast("timestamp_ntz")
+    return df.filter(F.col(column) > since)
+
+
+def select_statement(df, sql_id, executed_only=False):
+    """Rows of one statement, optionally only intervals in which it executed."""
+    cond = F.col("sql_id") == F.lit(sql_id)
+    if executed_only:
+        cond = cond & (F.col("executions") > 0)
+    return df.filter(cond)
+
+
+def to_utc(df, column, tz_column="time_zone", output=None):
+    """Convert a local wall-clock column to UTC using each row's zone column."""
+    return df.withColumn(output or column, local_to_utc(column, tz_column))
+
+
+def business_hours(df, column="time", start="08:00", end="18:00", output="in_business_hours"):
+    """Flag rows whose time of day lies in ``[start, end)``."""
+    return df.withColumn(output, within_hours(column, start, end))

@@ -16,12 +16,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snapstats.functions import (
+    active_classes,
     drop_repeats,
     hundredths,
-    in_range,
     micros_to_seconds,
     round_div,
-    starts_with_any,
+    time_range,
 )
 from snapstats.operators.counters import snapshot_spine, with_utc_time
 from snapstats.schemas import INSTANCE, SNAPSHOT
@@ -37,11 +37,58 @@ def _non_idle(wait_class):
     return F.col(wait_class).isNotNull() & (F.col(wait_class) != "Idle")
 
 
-def _known_events(sys_events, event_names):
+def with_wait_class(sys_events, event_names):
+    """Attach each event's wait class; events missing from the lookup are dropped.
+
+    The lookup is a fixed list of event names, so it is broadcast.
+    """
     lookup = F.broadcast(event_names.select("event_id", "wait_class").dropDuplicates(["event_id"]))
     return sys_events.join(lookup, "event_id")
 
 
+_known_events = with_wait_class
+
+
+def cpu_statistics(sys_stats, extra_key=()):
+    """CPU and DB time statistic rows with their per-key deltas (centiseconds)."""
+    return _stat_deltas(sys_stats, [CPU_STAT, DB_TIME_STAT], extra_key)
+
+
+def with_interval(facts, intervals, elapsed="elapsed_s"):
+    """Attach snapshot time and interval length to counter rows (inner join on snapshot)."""
+    return facts.join(intervals.select(*SNAPSHOT, "time", F.col(elapsed).alias("elapsed_s")),
+                      SNAPSHOT)
+
+
+def significant_events(rows, min_sessions=0.01, value="us"):
+    """Rows with a positive interval and more than ``min_sessions`` of activity, exactly.
+
+    ``value`` is in microseconds; NULL and negative values drop out.
+    """
+    per_second = int(round(min_sessions * 1_000_000))
+    return rows.filter((F.col("elapsed_s") > 0)
+                       & (F.col(value) > F.col("elapsed_s") * per_second))
+
+
+def label_events(rows):
+    """Display labels: status, a 'CPU' class for statistics, and 'Other DB time'."""
+    return rows.withColumn(
+        "status", F.when(F.col("wait_class") == "Idle", "Inactive").otherwise("Active")
+    ).withColumn(
+        "wait_class", F.coalesce(F.col("wait_class"), F.lit("CPU"))
+    ).withColumn(
+        "event", F.when(F.col("event") == DB_TIME_STAT, "Other DB time").otherwise(F.col("event")))
+
+
+def active_sessions(rows, corrected=False):
+    """Sessions per row of :func:`time_rows` joined to intervals, cut and labelled."""
+    out = _corrected_sessions(rows, "elapsed_s") if corrected else \
+        _as_written_sessions(rows, "elapsed_s")
+    return out.drop("wait_class", "event", "status").withColumnsRenamed(
+        {"wait_class_label": "wait_class", "event_label": "event"}).withColumn(
+        "status", F.when(F.col("wait_class") == "Idle", "Inactive").otherwise("Active"))
+
+
 def _wait_deltas(events, extra_key=()):
     """Deltas of both wait counters per (instance, event[, extra_key]) by snap_id."""
     key = INSTANCE + ["event", *extra_key]
@@ -104,7 +151,7 @@ def _labelled(rows, value, elapsed):
 
 def _as_written_sessions(rows, elapsed):
     """Cut at 0.01 sessions, then give the DB time row the sum of kept non-idle waits."""
-    kept = rows.filter((F.col(elapsed) > 0) & (F.col("us") > F.col(elapsed) * CUT_US_PER_S))
+    kept = significant_events(rows)
     waits = F.sum(F.when(_non_idle("wait_class"), F.col("us"))).over(Window.partitionBy(*SNAPSHOT))
     kept = kept.withColumn(
         "v", F.when(F.col("event") == DB_TIME_STAT, F.coalesce(waits, F.lit(0)))
@@ -121,7 +168,7 @@ def _corrected_sessions(rows, elapsed):
         "v", F.when(F.col("event") == DB_TIME_STAT,
                     F.col("us") - F.coalesce(accounted, F.lit(0)))
               .otherwise(F.col("us")))
-    kept = rows.filter((F.col(elapsed) > 0) & (F.col("v") > F.col(elapsed) * CUT_US_PER_S))
+    kept = significant_events(rows, value="v")
     return _labelled(kept, "v", elapsed)
 
 
@@ -133,19 +180,16 @@ def system_events(snaps, sys_events, event_names, sys_stats, servers, corrected=
     """
     spine = with_utc_time(snapshot_spine(snaps), servers)
     if not corrected:
-        rows = _time_rows(_wait_deltas(_known_events(sys_events, event_names)),
-                          _stat_deltas(sys_stats, [CPU_STAT, DB_TIME_STAT]))
-        rows = rows.join(spine.select(*SNAPSHOT, "time", "elapsed_s"), SNAPSHOT)
-        out = _as_written_sessions(rows, "elapsed_s")
+        rows = _time_rows(_wait_deltas(with_wait_class(sys_events, event_names)),
+                          cpu_statistics(sys_stats))
+        out = _as_written_sessions(with_interval(rows, spine), "elapsed_s")
     else:
         inc = spine.select(*SNAPSHOT, "startup_time")
         waits = _wait_deltas(_known_events(sys_events, event_names).join(inc, SNAPSHOT),
                              ["startup_time"])
         stats = _stat_deltas(sys_stats.join(inc, SNAPSHOT), [CPU_STAT, DB_TIME_STAT],
                              ["startup_time"])
-        rows = _time_rows(waits, stats).join(
-            spine.select(*SNAPSHOT, "time", F.col("uninterrupted_s").alias("elapsed_s")),
-            SNAPSHOT)
+        rows = with_interval(_time_rows(waits, stats), spine, elapsed="uninterrupted_s")
         out = _corrected_sessions(rows, "elapsed_s")
     return out.select("server", "time", "elapsed_s", "snap_id", "sessions", "status",
                       F.col("wait_class_label").alias("wait_class"),
@@ -182,9 +226,7 @@ def activity_by_class(events, start=None, end=None, classes=None):
     list of literal, case-sensitive wait-class prefixes (default: all).  The range
     is inclusive and applies after the deltas.
     """
-    rows = events.filter((F.col("wait_class") != "Idle")
-                         & in_range("time", start, end)
-                         & starts_with_any("wait_class", classes))
+    rows = active_classes(time_range(events, start, end), classes)
     return rows.groupBy("server", "time", "wait_class").agg(
         F.sum("sessions").cast("decimal(18,2)").alias("sessions"))
 

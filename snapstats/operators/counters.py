@@ -105,3 +105,20 @@ def collection_freshness(snaps, servers, as_of):
                 .withColumn("last_snap_utc", utc)
                 .select(*INSTANCE, "last_snap_id", "last_snap_time", "last_snap_utc",
                         (lag_s / F.lit(60.0)).alias("lag_minutes")))
+
+
+def counter_deltas(df, keys, counters, order="snap_id", first="null"):
+    """Each cumulative counter minus the key's previous row in ``order``.
+
+    ``keys`` identify one series (e.g. instance and event).  With ``first="null"``
+    a series' first row has NULL deltas; with ``first="zero"`` a missing or NULL
+    previous value counts as 0.  Repeated rows of a series are dropped first, in
+    the same window.
+    """
+    d = drop_repeats(df, keys, [order])
+    w = Window.partitionBy(*keys).orderBy(order)
+    def prev(c):
+        p = F.lag(c).over(w)
+        return F.coalesce(p, F.lit(0)) if first == "zero" else p
+    return d.select(*[c for c in d.columns if c not in counters],
+                    *[(F.col(c) - prev(c)).alias(c) for c in counters])

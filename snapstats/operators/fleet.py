@@ -33,15 +33,15 @@ def available_servers(servers, db_instances):
         F.coalesce(F.col("probe_error"), F.lit("")).alias("error_message"))
 
 
-def connected_startups(db_instances, current_instances):
-    """Startups of the instance each server's connection lands on."""
+def connected_instance(db_instances, current_instances):
+    """Startups of the instance each server's connection lands on (a semi-join)."""
     current = current_instances.select(*INSTANCE).dropDuplicates(["server"])
     return db_instances.join(F.broadcast(current), INSTANCE, "left_semi")
 
 
 def database_instance(db_instances, current_instances):
     """Startup history of the connected instance, startup reduced to a date."""
-    return connected_startups(db_instances, current_instances).select(
+    return connected_instance(db_instances, current_instances).select(
         "server", *ATTRIBUTES, F.to_date("startup_time").alias("startup_time"))
 
 
@@ -65,7 +65,7 @@ def instance_uptime(db_instances, current_instances, as_of, corrected=False):
     As the source computes it, startups are reduced to dates first, so same-day
     restarts tie.  ``corrected=True`` keeps full startup times.
     """
-    rows = connected_startups(db_instances, current_instances)
+    rows = connected_instance(db_instances, current_instances)
     if corrected:
         rows = rows.select("server", F.col("startup_time").alias("time"))
     else:

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from snapstats.functions import in_range, utc_to_local, within_hours
+from snapstats.functions import business_hours, in_range, utc_to_local
 
 # Wait classes with a column of their own in the wide load table, and the columns.
 PIVOT_CLASSES = [
@@ -16,38 +16,57 @@ PIVOT_CLASSES = [
 ]
 
 
+def pivot_series(df, keys, label, value, labels, names=None):
+    """Long rows to one column per label in ``labels``; missing points stay NULL.
+
+    Listing the labels keeps the pivot to one aggregation (no distinct pass).
+    """
+    names = names or labels
+    wide = df.groupBy(*keys).pivot(label, list(labels)).agg(F.first(value))
+    kind = df.schema[value].dataType
+    return wide.select(*keys, *[F.col(f"`{lab}`").cast(kind).alias(name)
+                                for lab, name in zip(labels, names)])
+
+
+def stack_series(df, keys, label, value, lower="lower", upper="upper"):
+    """Lower and upper edge of each series in a stacked total, in label order."""
+    w = Window.partitionBy(*keys).orderBy(label)
+    below = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    low = F.coalesce(below, F.lit(0)).cast("decimal(28,2)")
+    return df.select(*keys, label, low.alias(lower),
+                     (low + F.col(value)).cast("decimal(28,2)").alias(upper))
+
+
+def reduce_series(df, keys, value, how=("count", "max", "mean")):
+    """One figure per series: ``count`` (points), ``max`` (peak) and ``mean``."""
+    aggs = {"count": F.count("*").alias("points"),
+            "max": F.max(value).alias("peak"),
+            "mean": F.avg(F.col(value).cast("double")).alias("mean")}
+    return df.groupBy(*keys).agg(*[aggs[h] for h in how])
+
+
 def activity_pivot(activity):
     """One row per (server, time), one sessions column per known wait class."""
-    wide = activity.groupBy("server", "time").pivot(
-        "wait_class", [c for c, _ in PIVOT_CLASSES]).agg(F.first("sessions"))
-    return wide.select("server", "time",
-                       *[F.col(f"`{c}`").cast("decimal(18,2)").alias(name)
-                         for c, name in PIVOT_CLASSES])
+    return pivot_series(activity, ["server", "time"], "wait_class", "sessions",
+                        [c for c, _ in PIVOT_CLASSES], [n for _, n in PIVOT_CLASSES])
 
 
 def activity_stack(activity):
     """Lower and upper edge of each class band, classes stacked in name order."""
-    w = Window.partitionBy("server", "time").orderBy("wait_class")
-    below = F.sum("sessions").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    lower = F.coalesce(below, F.lit(0)).cast("decimal(28,2)")
-    return activity.select("server", "time", "wait_class", lower.alias("lower"),
-                           (lower + F.col("sessions")).cast("decimal(28,2)").alias("upper"))
+    return stack_series(activity, ["server", "time"], "wait_class", "sessions")
 
 
 def peak_sessions_by_class(activity):
     """Points, peak and mean sessions per server and class (legend figures)."""
-    return activity.groupBy("server", "wait_class").agg(
-        F.count("*").alias("points"),
-        F.max("sessions").alias("peak"),
-        F.avg(F.col("sessions").cast("double")).alias("mean"))
+    return reduce_series(activity, ["server", "wait_class"], "sessions")
 
 
 def business_hours_load(activity, servers, start="08:00", end="18:00"):
     """Mean sessions per class inside and outside business hours, server local time."""
     zones = servers.select("server", "time_zone").dropDuplicates(["server"])
-    local = utc_to_local("time", "time_zone")
-    rows = activity.join(zones, "server").withColumn(
-        "in_business_hours", within_hours(local, start, end))
+    rows = business_hours(
+        activity.join(zones, "server").withColumn("local_time", utc_to_local("time", "time_zone")),
+        "local_time", start, end)
     return rows.groupBy("server", "wait_class", "in_business_hours").agg(
         F.count("*").alias("points"),
         F.avg(F.col("sessions").cast("double")).alias("mean_sessions"))

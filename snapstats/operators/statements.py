@@ -14,30 +14,48 @@ value).  ``corrected=True`` takes deltas within each incarnation first.
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from snapstats.functions import drop_repeats, in_range, round_div, threshold_band, ts_literal
-from snapstats.operators.counters import snapshot_spine, with_utc_time
+from snapstats.functions import (
+    drop_repeats,
+    in_range,
+    round_div,
+    select_statement,
+    threshold_band,
+    time_range,
+    trailing_day,
+)
+from snapstats.operators.counters import counter_deltas, snapshot_spine, with_utc_time
 from snapstats.schemas import CURSOR, INSTANCE, SNAPSHOT, STATEMENT_COUNTERS
 
 STATEMENT_GROUP = ["server", "command_name", "sql_id", "old_hash_value", "text_subset"]
 
 
+def with_instance(snapshots, db_instances, columns=("db_name", "host_name")):
+    """Attach attributes of the snapshot's incarnation (inner join on its startup)."""
+    inst = db_instances.dropDuplicates(INSTANCE + ["startup_time"]).select(
+        *INSTANCE, "startup_time", *columns)
+    return snapshots.join(inst, INSTANCE + ["startup_time"])
+
+
+def with_command_name(df, command_types):
+    """Attach ``command_name``; command types missing from the lookup are 'unknown'."""
+    names = F.broadcast(command_types.select(
+        F.col("action").alias("command_type"), F.col("name").alias("command_name"))
+        .dropDuplicates(["command_type"]))
+    return df.join(names, "command_type", "left").withColumn(
+        "command_name", F.coalesce(F.col("command_name"), F.lit("unknown")))
+
+
 def statement_snapshots(snaps, db_instances, servers):
     """Snapshots matched to their instance startup, with UTC time and interval."""
     spine = with_utc_time(snapshot_spine(snaps), servers)
-    inst = db_instances.dropDuplicates(INSTANCE + ["startup_time"]).select(
-        *INSTANCE, "startup_time", "db_name", "host_name")
-    return spine.join(inst, INSTANCE + ["startup_time"]).select(
+    return with_instance(spine, db_instances).select(
         *SNAPSHOT, "time", "startup_time", F.col("uninterrupted_s").alias("elapsed_s"),
         "db_name", "host_name")
 
 
 def statement_deltas(df, key, counters=STATEMENT_COUNTERS):
     """Each counter minus the key's previous row (missing or NULL previous = 0)."""
-    d = drop_repeats(df, key, ["snap_id"])
-    w = Window.partitionBy(*key).orderBy("snap_id")
-    return d.select(
-        *[c for c in d.columns if c not in counters],
-        *[(F.col(c) - F.coalesce(F.lag(c).over(w), F.lit(0))).alias(c) for c in counters])
+    return counter_deltas(df, key, counters, first="zero")
 
 
 def sql_summary(snaps, db_instances, sql_stats, command_types, servers, corrected=False):
@@ -51,13 +69,9 @@ def sql_summary(snaps, db_instances, sql_stats, command_types, servers, correcte
     else:
         d = statement_deltas(
             rows.filter((F.col("elapsed_s") > 0) & (F.col("executions") > 0)), CURSOR)
-    names = F.broadcast(command_types.select(
-        F.col("action").alias("command_type"), F.col("name").alias("command_name"))
-        .dropDuplicates(["command_type"]))
-    d = d.join(names, "command_type", "left")
+    d = with_command_name(d, command_types)
     return d.select(
-        "server", "time", "snap_id", "db_name", "host_name",
-        F.coalesce(F.col("command_name"), F.lit("unknown")).alias("command_name"),
+        "server", "time", "snap_id", "db_name", "host_name", "command_name",
         "sql_id", "old_hash_value", "text_subset", "module", "elapsed_s",
         *STATEMENT_COUNTERS)
 
@@ -119,8 +133,7 @@ def execution_rate(summary, start=None, end=None):
     The last day starts 24 hours before midnight of ``end``'s date, so it covers 24
     to 48 hours.  Groups whose exact rate is not above 1 are dropped.
     """
-    since = F.date_sub(F.to_date(ts_literal(end)), 1).cast("timestamp_ntz")
-    rows = executed(summary, start, end).filter(F.col("time") > since)
+    rows = trailing_day(executed(summary, start, end), end)
     g = rows.groupBy("server", "time", "command_name").agg(
         F.sum("executions").alias("exe"), F.max("elapsed_s").alias("secs"))
     return g.filter(F.col("exe") > F.col("secs")).select(
@@ -128,7 +141,7 @@ def execution_rate(summary, start=None, end=None):
 
 
 def _one_statement(summary, sql_id, start=None, end=None):
-    return summary.filter((F.col("sql_id") == F.lit(sql_id)) & in_range("time", start, end))
+    return time_range(select_statement(summary, sql_id), start, end)
 
 
 def statement_header(summary, sql_id, start=None, end=None):

@@ -37,3 +37,27 @@ def merge_snapshot_exports(spark, root, target=None):
     t = tables(spark, root)
     target = target or shared_dir(spark, "history")
     return merge_batch(spark, {name: t[name] for name in HISTORY_TABLES}, target)
+
+
+def read_live_source(spark, root, allow_list=None):
+    """Read the allow-listed tables of every registered server and report each read.
+
+    Here every server's source is the Parquet export folder ``root``; a server whose
+    last probe recorded an error is treated as unreadable.  Returns rows read per
+    server and table, with the error message of unreadable servers.
+    """
+    from pyspark.sql import functions as F
+
+    from snapstats.sources import live
+
+    allow_list = allow_list or live.DEFAULT_TABLES
+    registered = tables(spark, root).servers.select("server", "probe_error").collect()
+    readable = [{"server": r["server"], "format": "parquet", "path": root}
+                for r in registered if r["probe_error"] is None]
+    fleet, status = live.read_sources(spark, readable, allow_list)
+    failed = spark.createDataFrame(
+        [(r["server"], r["probe_error"]) for r in registered if r["probe_error"] is not None],
+        "server string, error_message string")
+    report = live.source_report(spark, fleet, status.unionByName(failed), allow_list)
+    return report.orderBy(F.col("server"), F.col("table_name"))
+
