@@ -90,10 +90,10 @@ def drop_repeats(df, partition, order):
     no extra shuffle.
     """
     w = Window.partitionBy(*partition).orderBy(*order)
-    prev = F.lag(F.struct(*order)).over(w)
+    current = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    prev = F.lag(current).over(w)
     return (df.withColumn("_prev_order", prev)
-              .filter(F.col("_prev_order").isNull()
-                      | (F.col("_prev_order") != F.struct(*order)))
+              .filter(F.col("_prev_order").isNull() | (F.col("_prev_order") != current))
               .drop("_prev_order"))
 
 
@@ -122,16 +122,6 @@ def in_range(c, start=None, end=None):
     return cond
 
 
-def ship_by_value(module):
-    """Pickle ``module``'s functions by value, so Python workers need not import it.
-
-    Used for the few modules whose pandas functions run inside Spark tasks.
-    """
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(module)
-
-
 # DataFrame-level filters and projections used by the reports.
 
 def time_range(df, start=None, end=None, column="time"):

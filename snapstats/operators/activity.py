@@ -42,7 +42,7 @@ def with_wait_class(sys_events, event_names):
 
     The lookup is a fixed list of event names, so it is broadcast.
     """
-    lookup = F.broadcast(event_names.select("event_id", "wait_class").dropDuplicates(["event_id"]))
+    lookup = F.broadcast(event_names.select("event_id", "wait_class"))
     return sys_events.join(lookup, "event_id")
 
 
@@ -202,8 +202,7 @@ def system_events_by_host(snaps, db_instances, sys_events, event_names, sys_stat
     Snapshots are first matched to their instance startup; intervals run between
     consecutive matched snapshots only.
     """
-    inst = db_instances.dropDuplicates(INSTANCE + ["startup_time"]).select(
-        *INSTANCE, "startup_time", "db_name", "host_name")
+    inst = db_instances.select(*INSTANCE, "startup_time", "db_name", "host_name")
     s = drop_repeats(snaps.select(*SNAPSHOT, "snap_time", "startup_time")
                           .join(inst, INSTANCE + ["startup_time"]),
                      INSTANCE, ["snap_id"])

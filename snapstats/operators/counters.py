@@ -42,7 +42,7 @@ def snapshot_spine(snaps):
 
 def with_utc_time(spine, servers):
     """Add ``time``: the snapshot time converted from its server's zone to UTC."""
-    zones = servers.select("server", "time_zone").dropDuplicates(["server"])
+    zones = servers.select("server", "time_zone")
     return (spine.join(zones, "server")
                  .withColumn("time", local_to_utc("snap_time", "time_zone"))
                  .drop("time_zone"))
@@ -98,7 +98,7 @@ def collection_freshness(snaps, servers, as_of):
     last = s.groupBy(*INSTANCE).agg(
         F.max("snap_id").alias("last_snap_id"),
         F.max_by("snap_time", "snap_id").alias("last_snap_time"))
-    zones = servers.select("server", "time_zone").dropDuplicates(["server"])
+    zones = servers.select("server", "time_zone")
     utc = local_to_utc("last_snap_time", "time_zone")
     lag_s = F.timestamp_diff("SECOND", F.col("last_snap_utc"), ts_literal(as_of))
     return (last.join(zones, "server")

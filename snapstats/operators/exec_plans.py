@@ -1,12 +1,8 @@
 """Execution plans: last use, text rendering, plan changes and regressions."""
 
-import sys
-
-import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from snapstats.functions import ship_by_value
 from snapstats.schemas import SNAPSHOT
 
 PLAN = ["server", "plan_hash_value"]
@@ -96,53 +92,48 @@ def plan_regressions(plan_usage, cursor_deltas, slowdown=1.5):
         "regressed", F.coalesce(F.col("slowdown") >= slowdown, F.lit(False)))
 
 
-DEPTH_SCHEMA = ("server string, plan_hash_value bigint, id int, computed_depth int, "
-                "path string, depth_matches boolean")
-
-
-def _walk_plan(pdf):
-    """Follow parent links of one plan; NULL depth and path on a missing parent or a cycle."""
-    parent = dict(zip(pdf["id"].tolist(), pdf["parent_id"].tolist()))
-    out_depth, out_path = [], []
-    for line in pdf["id"].tolist():
-        chain, seen, cur, ok = [], set(), line, True
-        while True:
-            if cur in seen:
-                ok = False
-                break
-            seen.add(cur)
-            chain.append(cur)
-            p = parent[cur]
-            if p is None or pd.isna(p):
-                break
-            p = int(p)
-            if p not in parent:
-                ok = False
-                break
-            cur = p
-        if ok:
-            out_depth.append(len(chain) - 1)
-            out_path.append("/".join(str(i) for i in reversed(chain)))
-        else:
-            out_depth.append(None)
-            out_path.append(None)
-    depth = pd.array(out_depth, dtype="Int32")
-    stored = pd.array(pdf["depth"].tolist(), dtype="Int32")
-    return pd.DataFrame({
-        "server": pdf["server"], "plan_hash_value": pdf["plan_hash_value"],
-        "id": pdf["id"].astype("int32"), "computed_depth": depth, "path": out_path,
-        "depth_matches": pd.array(
-            [None if d is pd.NA or s is pd.NA else bool(d == s) for d, s in zip(depth, stored)],
-            dtype="boolean"),
-    })
+# One step of the walk from a line towards its plan's root.  ``m`` maps each line id
+# to its parent id; state 0 = walking, 1 = reached the root, 2 = broken link.
+_STEP = """
+CASE
+  WHEN acc.state <> 0 THEN acc
+  WHEN try_element_at(m, acc.cur) IS NULL
+    THEN named_struct('cur', acc.cur, 'path', acc.path, 'steps', acc.steps, 'state', 1)
+  WHEN NOT map_contains_key(m, try_element_at(m, acc.cur))
+    THEN named_struct('cur', acc.cur, 'path', acc.path, 'steps', acc.steps, 'state', 2)
+  ELSE named_struct('cur', try_element_at(m, acc.cur),
+                    'path', concat(CAST(try_element_at(m, acc.cur) AS STRING), '/', acc.path),
+                    'steps', acc.steps + 1, 'state', 0)
+END
+"""
+
+_WALK = f"""
+transform(lines, l -> named_struct(
+  'id', l.id, 'depth', l.depth,
+  'walk', aggregate(sequence(0, size(lines)),
+                    named_struct('cur', l.id, 'path', CAST(l.id AS STRING), 'steps', 0,
+                                 'state', 0),
+                    (acc, i) -> {_STEP})))
+"""
 
 
 def plan_line_depths(plan_lines):
     """Depth and root path of every plan line, recomputed from parent links.
 
-    Each plan is one group, walked in a vectorised pandas task; a plan holds at
-    most a few hundred lines.
+    Each plan's lines are gathered into one array (a plan holds at most a few
+    hundred lines) and every line walks up its parent links with SQL
+    higher-order functions, all inside the JVM.  A walk that meets a parent id
+    missing from the plan, or is still going after as many steps as the plan has
+    lines (a cycle), gives NULL depth and path.
     """
-    ship_by_value(sys.modules[__name__])
-    lines = plan_lines.dropDuplicates(PLAN + ["id"]).select(*PLAN, "id", "parent_id", "depth")
-    return lines.groupBy(*PLAN).applyInPandas(_walk_plan, DEPTH_SCHEMA)
+    plans = plan_lines.groupBy(*PLAN).agg(
+        F.array_distinct(F.collect_list(F.struct("id", "parent_id", "depth"))).alias("lines"))
+    plans = plans.withColumn(
+        "m", F.expr("map_from_arrays(transform(lines, l -> l.id), transform(lines, l -> l.parent_id))"))
+    walked = plans.select(*PLAN, F.explode(F.expr(_WALK)).alias("w"))
+    reached = F.col("w.walk.state") == 1
+    depth = F.when(reached, F.col("w.walk.steps")).cast("int")
+    return walked.select(
+        *PLAN, F.col("w.id").alias("id"), depth.alias("computed_depth"),
+        F.when(reached, F.col("w.walk.path")).alias("path"),
+        F.when(reached, depth == F.col("w.depth")).alias("depth_matches"))

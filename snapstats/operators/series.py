@@ -63,7 +63,7 @@ def peak_sessions_by_class(activity):
 
 def business_hours_load(activity, servers, start="08:00", end="18:00"):
     """Mean sessions per class inside and outside business hours, server local time."""
-    zones = servers.select("server", "time_zone").dropDuplicates(["server"])
+    zones = servers.select("server", "time_zone")
     rows = business_hours(
         activity.join(zones, "server").withColumn("local_time", utc_to_local("time", "time_zone")),
         "local_time", start, end)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from snapstats.functions import (
     drop_repeats,
     in_range,
+    local_to_utc,
     round_div,
     select_statement,
     threshold_band,
@@ -31,16 +32,15 @@ STATEMENT_GROUP = ["server", "command_name", "sql_id", "old_hash_value", "text_s
 
 def with_instance(snapshots, db_instances, columns=("db_name", "host_name")):
     """Attach attributes of the snapshot's incarnation (inner join on its startup)."""
-    inst = db_instances.dropDuplicates(INSTANCE + ["startup_time"]).select(
-        *INSTANCE, "startup_time", *columns)
+    # db_instances holds one row per incarnation, so the join adds no rows.
+    inst = db_instances.select(*INSTANCE, "startup_time", *columns)
     return snapshots.join(inst, INSTANCE + ["startup_time"])
 
 
 def with_command_name(df, command_types):
     """Attach ``command_name``; command types missing from the lookup are 'unknown'."""
     names = F.broadcast(command_types.select(
-        F.col("action").alias("command_type"), F.col("name").alias("command_name"))
-        .dropDuplicates(["command_type"]))
+        F.col("action").alias("command_type"), F.col("name").alias("command_name")))
     return df.join(names, "command_type", "left").withColumn(
         "command_name", F.coalesce(F.col("command_name"), F.lit("unknown")))
 
@@ -59,9 +59,16 @@ def statement_deltas(df, key, counters=STATEMENT_COUNTERS):
 
 
 def sql_summary(snaps, db_instances, sql_stats, command_types, servers, corrected=False):
-    """Per-interval deltas of the 16 statement counters for every captured cursor."""
-    snap = statement_snapshots(snaps, db_instances, servers)
-    rows = sql_stats.join(snap, SNAPSHOT)
+    """Per-interval deltas of the 16 statement counters for every captured cursor.
+
+    Cursor rows meet the snapshot spine first, then the small incarnation and
+    server lookups, so each join's build side is chosen by its own size.
+    """
+    spine = snapshot_spine(snaps).select(
+        *SNAPSHOT, "snap_time", "startup_time", F.col("uninterrupted_s").alias("elapsed_s"))
+    rows = with_instance(sql_stats.join(spine, SNAPSHOT), db_instances)
+    rows = rows.join(servers.select("server", "time_zone"), "server").withColumn(
+        "time", local_to_utc("snap_time", "time_zone"))
     if corrected:
         rows = rows.withColumn("cumulative_executions", F.col("executions"))
         d = statement_deltas(rows, CURSOR + ["startup_time"]).filter(
