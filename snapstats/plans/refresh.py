@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import functions as F
 
 from snapstats.operators import activity, statements
-from snapstats.sources.merge import HISTORY_TABLES, _exists, merge_batch
+from snapstats.sources.merge import HISTORY_TABLES, _exists, merge_batch, run_concurrently
 from snapstats.sources.tables import HISTORY_LAYOUT, Tables
 from snapstats.session import shared_dir
 
@@ -77,10 +77,13 @@ def refresh(spark, history_root, target, relations=RELATIONS):
     servers = [r["server"] for r in changed.collect()]
     if servers:
         subset = _relations(ServerSubset(t, servers))
-        for name in relations:
+
+        def rewrite(name):
             (subset[name]().write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("server").parquet(os.path.join(target, name)))
+
+        run_concurrently(rewrite, list(relations))
     if list(relations) == RELATIONS:
         current.write.mode("overwrite").parquet(fp_path)
     return servers

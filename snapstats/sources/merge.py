@@ -9,6 +9,7 @@ that is repeated, or stopped and started again, stores nothing twice.
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
@@ -71,6 +72,12 @@ def classify(batch, history, quarantine, name):
     return rows.withColumn("_fate", fate)
 
 
+def run_concurrently(fn, items, workers=4):
+    """``[fn(item) for item in items]``, with up to ``workers`` Spark jobs in flight."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
+
+
 def merge_batch(spark, batch_frames, target, run_id=None):
     """Merge ``{table: DataFrame}`` into history under ``target``; one count row per table.
 
@@ -81,8 +88,9 @@ def merge_batch(spark, batch_frames, target, run_id=None):
     run_id = run_id or uuid.uuid4().hex
     history_root = os.path.join(target, "history")
     quarantine_root = os.path.join(target, "quarantine")
-    results = []
-    for name, batch in batch_frames.items():
+
+    def merge_one(item):
+        name, batch = item
         cols = SCHEMAS[name].fieldNames()
         c = classify(batch.select(*cols), _stored(spark, history_root, name),
                      _stored(spark, quarantine_root, name), name)
@@ -102,8 +110,12 @@ def merge_batch(spark, batch_frames, target, run_id=None):
             ).first()
         finally:
             c.unpersist()
-        results.append((name, *[int(counts[k] or 0) for k in
-                                ("rows_read", "repeats_dropped", "quarantined", "rows_stored")]))
+        return (name, *[int(counts[k] or 0) for k in
+                        ("rows_read", "repeats_dropped", "quarantined", "rows_stored")])
+
+    # The tables are independent, so their jobs are submitted concurrently and the
+    # scheduler overlaps small tables' stages with the large ones.
+    results = run_concurrently(merge_one, list(batch_frames.items()))
     return spark.createDataFrame(
         results, "table_name string, rows_read bigint, repeats_dropped bigint, "
                  "quarantined bigint, rows_stored bigint")
