@@ -108,3 +108,35 @@ def approx_session_quantiles(events, start=None, end=None, accuracy=10000):
     return g.select("server", "wait_class", "n",
                     *[F.col("q")[i].cast("decimal(18,2)").alias(name)
                       for i, name in enumerate(["p50", "p95", "p99"])])
+
+
+def wait_class_trend(chart):
+    """Daily mean active sessions per server and wait class, against a week earlier.
+
+    ``chart`` is a load chart (server, time, wait_class, sessions).  A day's mean is
+    the class's summed sessions over the number of chart times the server has that
+    day, so a time where the class is absent counts as 0.  ``prior_mean`` is the
+    same figure for the same weekday one week earlier (0 when the server was charted
+    that day without the class, NULL when it was not charted); ``change`` is the
+    difference.  Both steps aggregate before joining, so the joins see one row per
+    server, day and class.
+    """
+    day = F.to_date("time").alias("day")
+    points = (chart.select("server", day, "time").distinct()
+                   .groupBy("server", "day").agg(F.count(F.lit(1)).alias("points")))
+    sums = chart.groupBy("server", day, "wait_class").agg(F.sum("sessions").alias("total"))
+    daily = sums.join(points, ["server", "day"]).select(
+        "server", "day", "wait_class",
+        F.round(F.col("total") / F.col("points"), 2).cast("decimal(18,2)").alias("mean"))
+    week_before = F.date_add(F.col("day"), 7).alias("day")
+    prior = daily.select("server", week_before, "wait_class",
+                         F.col("mean").alias("prior_class_mean"))
+    prior_points = points.select("server", week_before, F.lit(True).alias("prior_charted"))
+    out = (daily.join(prior, ["server", "day", "wait_class"], "left")
+                .join(prior_points, ["server", "day"], "left"))
+    prior_mean = F.when(F.col("prior_charted"),
+                        F.coalesce(F.col("prior_class_mean"), F.lit(0).cast("decimal(18,2)")))
+    return out.select(
+        "server", "day", F.date_format("day", "EEEE").alias("weekday"), "wait_class", "mean",
+        prior_mean.alias("prior_mean"),
+        (F.col("mean") - prior_mean).cast("decimal(18,2)").alias("change"))

@@ -39,3 +39,11 @@ def top_wait_events_daily(spark, root):
 def approx_session_quantiles(spark, root, start=None, end=None):
     """Approximate session percentiles per class and server."""
     return series.approx_session_quantiles(_system_events(spark, root, True), start, end)
+
+
+def wait_class_trend(spark, root):
+    """Daily mean sessions per class and server against the same weekday a week earlier.
+
+    Built on the corrected load chart, so restarts and the residual do not distort it.
+    """
+    return series.wait_class_trend(activity_by_class_corrected(spark, root))
