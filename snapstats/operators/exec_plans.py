@@ -92,6 +92,37 @@ def plan_regressions(plan_usage, cursor_deltas, slowdown=1.5):
         "regressed", F.coalesce(F.col("slowdown") >= slowdown, F.lit(False)))
 
 
+def statement_plan_timeline(plan_usage, cursor_deltas):
+    """The plan each statement used in every snapshot interval, with that interval's work.
+
+    One row per instance, statement and snapshot that has a captured plan or cursor
+    deltas (full outer join): ``plans`` lists the distinct plans seen, ``plan_hash_value``
+    is the plan when exactly one was seen, ``plan_changed`` marks a set of plans that
+    differs from the statement's previous capture on the instance, and
+    ``executions`` / ``elapsed_us`` / ``us_per_exe`` sum the statement's cursor deltas
+    over the interval.  Windows run per instance and statement, so a partition holds
+    at most one row per snapshot.
+    """
+    key = SNAPSHOT + ["sql_id"]
+    plans = (plan_usage.select(*key, "plan_hash_value").distinct()
+             .groupBy(*key).agg(F.array_sort(F.collect_set("plan_hash_value")).alias("plans")))
+    work = cursor_deltas.groupBy(*key).agg(
+        F.sum("executions").alias("executions"), F.sum("elapsed_time").alias("elapsed_us"))
+    t = plans.join(work, key, "full")
+    w = Window.partitionBy("server", "dbid", "instance_number", "sql_id").orderBy("snap_id")
+    seen = F.last("plans", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, -1))
+    exe = F.col("executions")
+    return t.select(
+        *key, "plans",
+        F.when(F.size("plans") == 1, F.col("plans")[0]).alias("plan_hash_value"),
+        F.when(F.col("plans").isNotNull(),
+               F.coalesce(seen != F.col("plans"), F.lit(False))).alias("plan_changed"),
+        "executions", "elapsed_us",
+        F.when(exe > 0, F.round(F.col("elapsed_us").cast("decimal(38,0)") / exe, 1)
+               .cast("decimal(38,1)")).alias("us_per_exe"))
+
+
 # One step of the walk from a line towards its plan's root.  ``m`` maps each line id
 # to its parent id; state 0 = walking, 1 = reached the root, 2 = broken link.
 _STEP = """

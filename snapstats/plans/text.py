@@ -67,6 +67,13 @@ def plan_regressions(spark, root, slowdown=1.5):
     return exec_plans.plan_regressions(t.plan_usage, deltas, slowdown)
 
 
+def statement_plan_timeline(spark, root):
+    """Per instance, statement and snapshot: the plan in use and the interval's work."""
+    t = tables(spark, root)
+    deltas = statements.corrected_cursor_deltas(t.snaps, t.sql_stats)
+    return exec_plans.statement_plan_timeline(t.plan_usage, deltas)
+
+
 def plan_line_depths(spark, root):
     """Plan line depths and root paths recomputed from parent links."""
     return exec_plans.plan_line_depths(tables(spark, root).plan_lines)
