@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from snapstats.functions import business_hours, in_range, utc_to_local
+from snapstats.functions import business_hours, hundredths, in_range, round_div, utc_to_local
 
 # Wait classes with a column of their own in the wide load table, and the columns.
 PIVOT_CLASSES = [
@@ -127,7 +127,7 @@ def wait_class_trend(chart):
     sums = chart.groupBy("server", day, "wait_class").agg(F.sum("sessions").alias("total"))
     daily = sums.join(points, ["server", "day"]).select(
         "server", "day", "wait_class",
-        F.round(F.col("total") / F.col("points"), 2).cast("decimal(18,2)").alias("mean"))
+        hundredths(round_div(F.col("total") * 100, F.col("points"))).alias("mean"))
     week_before = F.date_add(F.col("day"), 7).alias("day")
     prior = daily.select("server", week_before, "wait_class",
                          F.col("mean").alias("prior_class_mean"))
