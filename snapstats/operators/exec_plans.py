@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from snapstats.functions import round_div
 from snapstats.schemas import SNAPSHOT
 
 PLAN = ["server", "plan_hash_value"]
@@ -119,8 +120,8 @@ def statement_plan_timeline(plan_usage, cursor_deltas):
         F.when(F.col("plans").isNotNull(),
                F.coalesce(seen != F.col("plans"), F.lit(False))).alias("plan_changed"),
         "executions", "elapsed_us",
-        F.when(exe > 0, F.round(F.col("elapsed_us").cast("decimal(38,0)") / exe, 1)
-               .cast("decimal(38,1)")).alias("us_per_exe"))
+        (round_div(F.col("elapsed_us") * 10, exe) / 10).cast("decimal(38,1)")
+        .alias("us_per_exe"))
 
 
 # One step of the walk from a line towards its plan's root.  ``m`` maps each line id
