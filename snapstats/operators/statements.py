@@ -83,6 +83,19 @@ def sql_summary(snaps, db_instances, sql_stats, command_types, servers, correcte
         *STATEMENT_COUNTERS)
 
 
+def latest_interval_time(snaps, db_instances, sql_stats, servers):
+    """Latest ``time`` of ``sql_summary``, in either form, without taking deltas.
+
+    Deltas keep every row, so the summary's times are those of snapshots with an
+    interval (``elapsed_s > 0``) and a cursor row with executions above 0.  A
+    semi-join of the snapshot spine with those snapshot keys finds them without
+    shuffling the cursor rows by cursor.  Returns one scalar.
+    """
+    ran = sql_stats.filter(F.col("executions") > 0).select(*SNAPSHOT)
+    spine = statement_snapshots(snaps, db_instances, servers).filter(F.col("elapsed_s") > 0)
+    return spine.join(ran, SNAPSHOT, "left_semi").agg(F.max("time")).first()[0]
+
+
 def _sums():
     return [
         F.sum("elapsed_time").alias("s_elapsed_time"),

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from snapstats.operators import statements as st
-from snapstats.plans.common import latest, tables
+from snapstats.plans.common import tables
 from snapstats.session import shared_dir
 
 
@@ -36,7 +36,8 @@ def sql_summary_corrected(spark, root):
 def _rate(spark, root, corrected, start, end):
     summary = _summary(spark, root, corrected)
     if end is None:
-        end = latest(summary, "time")
+        t = tables(spark, root)
+        end = st.latest_interval_time(t.snaps, t.db_instances, t.sql_stats, t.servers)
     return st.execution_rate(summary, start, end)
 
 
