@@ -123,10 +123,12 @@ def approx_heavy_statements(spark, root, min_share=0.01):
     """Statements holding at least ``min_share`` of fleet elapsed time.
 
     The per-statement totals are computed in one pass over the deltas and written
-    to the shared checkpoint folder; the fleet total and the filter read them back.
+    as a table to the shared checkpoint folder; the fleet total and the filter read
+    them back, so the deltas are never computed twice.
     """
-    shared_dir(spark, "heavy")
+    folder = shared_dir(spark, "heavy")
     per_statement, finish = st.heavy_statements(_summary(spark, root, True), min_share)
-    totals = per_statement.checkpoint(eager=True)
+    per_statement.write.parquet(folder)
+    totals = spark.read.parquet(folder)
     fleet_total = totals.agg(F.sum("elapsed_us")).first()[0]
     return finish(totals, fleet_total)
