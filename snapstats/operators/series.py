@@ -118,25 +118,30 @@ def wait_class_trend(chart):
     day, so a time where the class is absent counts as 0.  ``prior_mean`` is the
     same figure for the same weekday one week earlier (0 when the server was charted
     that day without the class, NULL when it was not charted); ``change`` is the
-    difference.  Both steps aggregate before joining, so the joins see one row per
-    server, day and class.
+    difference.
+
+    The chart is read once: one aggregation gives a row per server, day and class,
+    and the week-earlier figures come from windows over those rows (ranges of
+    exactly 7 days back), so no self-join recomputes the chart.
     """
-    day = F.to_date("time").alias("day")
-    points = (chart.select("server", day, "time").distinct()
-                   .groupBy("server", "day").agg(F.count(F.lit(1)).alias("points")))
-    sums = chart.groupBy("server", day, "wait_class").agg(F.sum("sessions").alias("total"))
-    daily = sums.join(points, ["server", "day"]).select(
+    day = F.to_date("time")
+    per_day = Window.partitionBy("server", "day")
+    rows = chart.select("server", "time", "wait_class", "sessions", day.alias("day")).withColumn(
+        "points", F.size(F.collect_set("time").over(per_day)))
+    daily = rows.groupBy("server", "day", "wait_class").agg(
+        F.sum("sessions").alias("total"), F.first("points").alias("points"))
+    daily = daily.select(
         "server", "day", "wait_class",
-        hundredths(round_div(F.col("total") * 100, F.col("points"))).alias("mean"))
-    week_before = F.date_add(F.col("day"), 7).alias("day")
-    prior = daily.select("server", week_before, "wait_class",
-                         F.col("mean").alias("prior_class_mean"))
-    prior_points = points.select("server", week_before, F.lit(True).alias("prior_charted"))
-    out = (daily.join(prior, ["server", "day", "wait_class"], "left")
-                .join(prior_points, ["server", "day"], "left"))
-    prior_mean = F.when(F.col("prior_charted"),
-                        F.coalesce(F.col("prior_class_mean"), F.lit(0).cast("decimal(18,2)")))
+        hundredths(round_div(F.col("total") * 100, F.col("points"))).alias("mean"),
+        F.unix_date("day").alias("day_no"))
+    week_back = (-7, -7)
+    same_class = Window.partitionBy("server", "wait_class").orderBy("day_no").rangeBetween(*week_back)
+    any_class = Window.partitionBy("server").orderBy("day_no").rangeBetween(*week_back)
+    prior_class_mean = F.max("mean").over(same_class)
+    prior_charted = F.count(F.lit(1)).over(any_class) > 0
+    prior_mean = F.when(prior_charted,
+                        F.coalesce(prior_class_mean, F.lit(0).cast("decimal(18,2)")))
+    out = daily.select("server", "day", "wait_class", "mean", prior_mean.alias("prior_mean"))
     return out.select(
         "server", "day", F.date_format("day", "EEEE").alias("weekday"), "wait_class", "mean",
-        prior_mean.alias("prior_mean"),
-        (F.col("mean") - prior_mean).cast("decimal(18,2)").alias("change"))
+        "prior_mean", (F.col("mean") - F.col("prior_mean")).cast("decimal(18,2)").alias("change"))
