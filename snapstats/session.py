@@ -1,46 +1,41 @@
 """Session settings and the shared folder for materialised state."""
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master="local[*]", shuffle_partitions=8, app_name="snapstats"):
+def build_session(master=None, app_name="snapstats", settings=None):
     """A SparkSession with the settings the reports are written for.
 
-    Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time; the session time zone is UTC so that wall-clock conversions are explicit.
+    The cluster's configuration decides the master, the number of shuffle partitions and
+    everything else not named here; ``master`` and ``settings`` override it, for local runs.
+    Adaptive execution re-plans joins and merges small shuffle partitions at run time; the
+    session time zone is UTC so that wall-clock conversions are explicit.
     """
-    return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    fixed = {
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+    }
+    return builder.config(map=fixed | (settings or {})).getOrCreate()
 
 
 def shared_dir(spark, purpose):
-    """A fresh folder for ``purpose`` under the cluster's ``spark.checkpoint.dir``.
+    """A new path for ``purpose`` in storage that the driver and all executors share.
 
-    On a cluster that setting names shared storage every executor can reach.  Only
-    in local mode, when it is unset, a private temporary folder is used instead.
+    That is the folder in ``spark.checkpoint.dir``, else one in the session's warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="snapstats-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

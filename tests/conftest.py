@@ -4,7 +4,10 @@ from snapstats.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(master="local[*]", shuffle_partitions=8, app_name="snapstats-tests")
+def spark(tmp_path_factory):
+    session = build_session(master="local[*]", app_name="snapstats-tests", settings={
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    })
     session.sparkContext.setLogLevel("ERROR")
     yield session
