@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapstats.llm import decontaminate, near_duplicates, packing, quality_rules, substrings
-from snapstats.llm.tables import match_rows
+from snapstats.llm.tables import match_rows, stored
 from snapstats.session import shared_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules, learned from the labels, don't reject."""
     judged = quality_rules.judge(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return match_rows(docs, judged.where("NOT kept").select("doc_id", "text_key").distinct(), "left_anti")
+    return match_rows(docs, stored(judged.where("NOT kept").select("doc_id", "text_key")), "left_anti")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,11 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from snapstats.llm.tables import SMALL_LIST
 from snapstats.session import shared_dir
 
 BUCKET_BYTES = 32 << 20
 SEED = 42
+#: Buckets whose starts are broadcast; with more, they are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
 
 
 def record_size() -> Column:
@@ -70,7 +71,7 @@ def shuffled_shards(
     before = written.groupBy("shard", "bucket").count().select(
         "shard", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
     )
-    if shards * buckets <= SMALL_LIST:
+    if shards * buckets <= MOST_BROADCAST:
         before = F.broadcast(before)
     return written.join(before, ["shard", "bucket"]).select(
         *documents.drop("size", "shard", "slot", "bucket", "place").columns, "size", "shard",

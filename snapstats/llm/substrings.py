@@ -177,6 +177,12 @@ def _with_owner(owner: np.ndarray, name: np.ndarray) -> np.ndarray:
     return mix(name + mix(owner.astype(np.uint64)))
 
 
+def _in_several(rows: DataFrame, column: str) -> DataFrame:
+    """Values that several documents have, each with the smallest doc_id."""
+    found = rows.groupBy(column).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    return found.where("least < most").select(column, "least")
+
+
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, text_key, starts): the windows of each row that also start in a document with
     a smaller doc_id; ``starts`` is null if the whole text is a copy of such a document's.
@@ -193,17 +199,18 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     # a text that many documents share is compared once, under its smallest doc_id
     single = symbols.join(first.withColumnRenamed("least", "doc_id"), [*text, "doc_id"], "left_semi")
     each = single.select("doc_id", "text_key", F.explode(F.array_distinct("symbols")).alias("symbol"))
-    common = each.groupBy("symbol").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    # stored before each join, so that Spark can split the rows of a very common symbol
+    common = stored(_in_several(each, "symbol").select("symbol"))
     shared = stored(
-        each.join(common.select("symbol"), "symbol", "left_semi")
+        each.join(common, "symbol", "left_semi")
         .groupBy("doc_id", "text_key").agg(F.collect_set("symbol").alias("shared"))
     )
-    candidates = match_rows(documents.select("doc_id", "text"), shared, "inner", "size(shared)")
+    candidates = match_rows(documents.select("doc_id", "text"), shared, "inner")
     compared = stored(_window_table(candidates, window).where("size(starts) > 0"))
     at = compared.select("doc_id", "text_key", F.explode(F.arrays_zip("starts", "codes")).alias("w")).select(
         "doc_id", "text_key", F.col("w.starts").alias("start"), F.col("w.codes").alias("code")
     )
-    least = at.groupBy("code").agg(F.min("doc_id").alias("least"))
+    least = stored(_in_several(at, "code"))
     later = at.join(least, "code").where("doc_id > least")
     return later.groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts")).unionByName(copies)
 
@@ -222,10 +229,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     known = documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
     found = stored(repeated_windows(known, window))
     own = documents.drop("n_words", "n_removed")
-    marked = match_rows(
-        own, found.withColumn("_copy", F.lit(True)).withColumnRenamed("starts", "_starts"), "left",
-        "1 + coalesce(size(_starts), 0)",
-    )
+    marked = match_rows(own, found.withColumn("_copy", F.lit(True)).withColumnRenamed("starts", "_starts"), "left")
     schema = own.select("*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

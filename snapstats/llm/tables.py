@@ -6,10 +6,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from snapstats.session import shared_dir
 
-#: A list of rows is sent to every task only up to this many entries (about 50 MB);
-#: beyond it, both sides of the join are shuffled.
-SMALL_LIST = 1_000_000
-
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows once and read them back: lineage ends, and a lost executor costs no rework."""
@@ -23,16 +19,13 @@ def text_key() -> Column:
     return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
 
 
-def match_rows(documents: DataFrame, found: DataFrame, how: str, entries: str = "1") -> DataFrame:
+def match_rows(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Join ``found``, stored rows of (doc_id, text_key, ...), to the rows of documents.
 
-    A null doc_id matches itself. ``entries`` is an SQL expression for the number of
-    entries in a row of ``found``; a list of at most SMALL_LIST entries is broadcast, so
-    that texts are not shuffled for it.
+    A null doc_id matches itself. As ``found`` is a table of known size, Spark broadcasts it
+    if it is below the session's threshold, and shuffles both sides otherwise.
     """
-    size = found.agg(F.expr(f"coalesce(sum({entries}), 0)")).first()[0]
     found = found.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
     keyed = documents.withColumn("_key", text_key())
     on = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_text_key"))
-    joined = keyed.join(F.broadcast(found) if size <= SMALL_LIST else found, on, how)
-    return joined.drop("_key", "_doc_id", "_text_key")
+    return keyed.join(found, on, how).drop("_key", "_doc_id", "_text_key")
