@@ -42,7 +42,7 @@ def with_wait_class(sys_events, event_names):
 
     The lookup is a fixed list of event names, so it is broadcast.
     """
-    lookup = F.broadcast(event_names.select("event_id", "wait_class"))
+    lookup = event_names.select("event_id", "wait_class")
     return sys_events.join(lookup, "event_id")
 
 
@@ -287,7 +287,7 @@ def load_profile(snaps, sys_stats):
 
 def unknown_wait_events(sys_events, event_names):
     """Wait events present in the counters but absent from the event lookup."""
-    ids = F.broadcast(event_names.select("event_id").dropDuplicates())
+    ids = event_names.select("event_id").dropDuplicates()
     missing = sys_events.join(ids, "event_id", "left_anti").dropDuplicates()
     return missing.groupBy("server", "event_id").agg(
         F.min("event").alias("event"),

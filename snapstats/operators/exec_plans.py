@@ -62,10 +62,10 @@ def plan_changes(plan_usage):
             .filter(F.col("plans") >= 2))
 
 
-def plan_regressions(plan_usage, cursor_deltas, slowdown=1.5):
+def plan_regressions(plan_usage, cursor_work, slowdown=1.5):
     """Elapsed time per execution of each statement under each plan it used.
 
-    ``cursor_deltas`` are restart-safe cursor deltas keyed by snapshot.  Each delta
+    ``cursor_work`` has each cursor's executions and elapsed_time by snapshot.  It
     is credited to the plan seen for its statement in that snapshot; intervals
     with several plans for one statement are left out as ambiguous.  ``slowdown``
     compares each plan with the statement's fastest plan, and ``regressed``
@@ -76,7 +76,7 @@ def plan_regressions(plan_usage, cursor_deltas, slowdown=1.5):
     single = plans.groupBy(*key).agg(
         F.count("*").alias("n"), F.first("plan_hash_value").alias("plan_hash_value")
     ).filter(F.col("n") == 1).drop("n")
-    d = cursor_deltas.filter(F.col("executions") > 0).join(single, key)
+    d = cursor_work.filter(F.col("executions") > 0).join(single, key)
     g = d.groupBy("server", "sql_id", "plan_hash_value").agg(
         F.sum("executions").alias("executions"),
         F.sum("elapsed_time").alias("elapsed_us"),

@@ -36,7 +36,7 @@ def available_servers(servers, db_instances):
 def connected_instance(db_instances, current_instances):
     """Startups of the instance each server's connection lands on (a semi-join)."""
     current = current_instances.select(*INSTANCE)
-    return db_instances.join(F.broadcast(current), INSTANCE, "left_semi")
+    return db_instances.join(current, INSTANCE, "left_semi")
 
 
 def database_instance(db_instances, current_instances):

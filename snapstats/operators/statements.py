@@ -39,8 +39,8 @@ def with_instance(snapshots, db_instances, columns=("db_name", "host_name")):
 
 def with_command_name(df, command_types):
     """Attach ``command_name``; command types missing from the lookup are 'unknown'."""
-    names = F.broadcast(command_types.select(
-        F.col("action").alias("command_type"), F.col("name").alias("command_name")))
+    names = command_types.select(
+        F.col("action").alias("command_type"), F.col("name").alias("command_name"))
     return df.join(names, "command_type", "left").withColumn(
         "command_name", F.coalesce(F.col("command_name"), F.lit("unknown")))
 
@@ -281,3 +281,22 @@ def corrected_cursor_deltas(snaps, sql_stats):
         "cumulative_executions", F.col("executions"))
     return statement_deltas(rows, CURSOR + ["startup_time"]).filter(
         (F.col("elapsed_s") > 0) & (F.col("cumulative_executions") > 0))
+
+
+def cursor_work(snaps, sql_stats):
+    """What each cursor did in every interval, keyed by snapshot: executions, elapsed_time.
+
+    Like ``corrected_cursor_deltas``, but a cursor that was reloaded, so that either
+    counter fell, has counted from zero since: its new values are the work done.
+    """
+    spine = snapshot_spine(snaps).select(
+        *SNAPSHOT, "startup_time", F.col("uninterrupted_s").alias("elapsed_s"))
+    rows = sql_stats.join(spine, SNAPSHOT).dropDuplicates([*CURSOR, "startup_time", "snap_id"])
+    w = Window.partitionBy(*CURSOR, "startup_time").orderBy("snap_id")
+    counters = ["executions", "elapsed_time"]
+    rows = rows.withColumns({f"_{c}": F.coalesce(F.lag(c).over(w), F.lit(0)) for c in counters})
+    reloaded = (F.col("executions") < F.col("_executions")) | (
+        F.col("elapsed_time") < F.col("_elapsed_time"))
+    work = {c: F.col(c) - F.when(reloaded, 0).otherwise(F.col(f"_{c}")) for c in counters}
+    return rows.filter(F.col("elapsed_s") > 0).select(
+        *SNAPSHOT, "sql_id", "old_hash_value", *[v.alias(c) for c, v in work.items()])

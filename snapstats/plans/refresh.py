@@ -2,7 +2,7 @@
 
 The stored relations are Parquet tables partitioned by ``server``.  A refresh
 fingerprints each server's history (row counts and highest snapshot of the
-counter tables), recomputes the four relations only for servers whose
+counter tables) and the lookups that all servers share, recomputes the four relations only for servers whose
 fingerprint changed, over their whole history so that deltas at the boundary
 of new data use the prior snapshots, and replaces just those server partitions.
 The fingerprints are written last: a run stopped midway repeats the same
@@ -20,6 +20,7 @@ from snapstats.sources.tables import HISTORY_LAYOUT, Tables
 from snapstats.session import shared_dir
 
 FINGERPRINTED = ["db_instances", "snaps", "sys_events", "sys_stats", "sql_stats"]
+LOOKUPS = ["event_names", "command_types"]
 
 
 class ServerSubset:
@@ -52,12 +53,16 @@ RELATIONS = list(_relations(None))
 
 
 def fingerprints(t):
-    """Per server: row counts of the counter tables and the highest snap_id."""
+    """Per server: row counts of the counter tables, the highest snap_id, and the lookups."""
     parts = [t[name].groupBy("server").agg(F.count(F.lit(1)).alias(f"n_{name}"))
              for name in FINGERPRINTED]
     top = t["snaps"].groupBy("server").agg(F.max("snap_id").alias("max_snap_id"))
     zones = t["servers"].select("server", "time_zone")
-    return reduce(lambda a, b: a.join(b, "server", "full"), parts + [top, zones])
+    out = reduce(lambda a, b: a.join(b, "server", "full"), parts + [top, zones])
+    for name in LOOKUPS:  # a change of a lookup concerns every server
+        rows = F.sum(F.xxhash64(*t[name].columns).cast("decimal(38,0)")).cast("string")
+        out = out.withColumn(f"of_{name}", F.lit(t[name].agg(rows).first()[0]).cast("string"))
+    return out
 
 
 def refresh(spark, history_root, target, relations=RELATIONS):
@@ -79,9 +84,10 @@ def refresh(spark, history_root, target, relations=RELATIONS):
         subset = _relations(ServerSubset(t, servers))
 
         def rewrite(name):
-            (subset[name]().write.mode("overwrite")
+            # a copy, as Spark would guess the type of a column kept in paths only
+            (subset[name]().withColumn("_server", F.col("server")).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("server").parquet(os.path.join(target, name)))
+             .partitionBy("_server").parquet(os.path.join(target, name)))
 
         run_concurrently(rewrite, list(relations))
     if list(relations) == RELATIONS:

@@ -63,8 +63,8 @@ def plan_changes(spark, root):
 def plan_regressions(spark, root, slowdown=1.5):
     """Elapsed time per execution of each statement under each of its plans."""
     t = tables(spark, root)
-    deltas = statements.corrected_cursor_deltas(t.snaps, t.sql_stats)
-    return exec_plans.plan_regressions(t.plan_usage, deltas, slowdown)
+    work = statements.cursor_work(t.snaps, t.sql_stats)
+    return exec_plans.plan_regressions(t.plan_usage, work, slowdown)
 
 
 def statement_plan_timeline(spark, root):

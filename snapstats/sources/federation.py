@@ -50,7 +50,7 @@ def readable_servers(servers):
 
 def fleet_table(df, servers):
     """Rows of readable servers only, ``server`` first."""
-    keep = df.join(F.broadcast(readable_servers(servers)), "server", "left_semi")
+    keep = df.join(readable_servers(servers), "server", "left_semi")
     return keep.select("server", *[c for c in df.columns if c != "server"])
 
 

@@ -53,18 +53,24 @@ def read_query(spark, source, query, name, partitions=None):
 
 
 def read_source(spark, source, tables=DEFAULT_TABLES):
-    """``{table: DataFrame}`` of one source; raises if the source cannot be read."""
+    """``{table: DataFrame}`` of one database; raises if it cannot be read."""
     frames = {}
     for name in tables:
-        if source.get("format", "jdbc") == "parquet":
-            df = read_table(spark, source["path"], name)
-            if "server" in SCHEMAS[name].fieldNames():
-                df = df.filter(F.col("server") == F.lit(source["server"]))
-            frames[name] = df
-        else:
-            remote = source.get("remote_tables", {}).get(name, name)
-            frames[name] = read_query(spark, source, f"SELECT * FROM {remote}", name,
-                                      source.get("partitions", {}).get(name))
+        remote = source.get("remote_tables", {}).get(name, name)
+        frames[name] = read_query(spark, source, f"SELECT * FROM {remote}", name,
+                                  source.get("partitions", {}).get(name))
+    frames[tables[0]].limit(1).collect()
+    return frames
+
+
+def read_exports(spark, path, servers, tables=DEFAULT_TABLES):
+    """``{table: DataFrame}`` of the exports that several servers share in one folder.
+
+    Every table is read once, whatever the number of servers.
+    """
+    wanted = spark.createDataFrame([(s,) for s in servers], "server string")
+    frames = {name: read_table(spark, path, name).join(wanted, "server", "left_semi")
+              for name in tables}
     frames[tables[0]].limit(1).collect()
     return frames
 
@@ -73,7 +79,7 @@ def _clean(message, source):
     for key in ("password", "user"):
         if source.get(key):
             message = message.replace(str(source[key]), "***")
-    return message.splitlines()[0][:500] if message else "unreadable"
+    return message or "unreadable"
 
 
 def read_sources(spark, sources, tables=DEFAULT_TABLES):
@@ -81,8 +87,11 @@ def read_sources(spark, sources, tables=DEFAULT_TABLES):
 
     ``status`` has one row per source: ``server, error_message`` (NULL when read).
     """
-    frames, status = {name: {} for name in tables}, []
+    frames, status, folders = {name: {} for name in tables}, [], {}
     for source in sources:
+        if source.get("format", "jdbc") == "parquet":
+            folders.setdefault(source["path"], []).append(source["server"])
+            continue
         try:
             got = read_source(spark, source, tables)
         except Exception as exc:
@@ -91,7 +100,18 @@ def read_sources(spark, sources, tables=DEFAULT_TABLES):
         for name in tables:
             frames[name][source["server"]] = got[name]
         status.append((source["server"], None))
-    fleet = {name: union_sources(by_server) for name, by_server in frames.items() if by_server}
+    parts = {name: [union_sources(by_server)] if by_server else []
+             for name, by_server in frames.items()}
+    for path, servers in folders.items():
+        try:
+            shared, message = read_exports(spark, path, servers, tables), None
+        except Exception as exc:
+            shared, message = {}, _clean(str(exc), {})
+        for name, df in shared.items():
+            parts[name].append(df)
+        status += [(server, message) for server in servers]
+    fleet = {name: reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+             for name, found in parts.items() if found}
     return fleet, spark.createDataFrame(status, "server string, error_message string")
 
 

@@ -50,9 +50,9 @@ def _flag(df, other, cols, flag):
 def classify(batch, history, quarantine, name):
     """Distinct batch rows with their copy count and fate: store, repeat or quarantine.
 
-    ``repeat``: already in history.  ``quarantine``: a required column is empty,
-    another distinct row of the batch shares its key, or history holds a
-    different row with its key.  ``store``: everything else.
+    ``repeat``: already in history or in quarantine.  ``quarantine``: a required column
+    is empty, or a different row with its key is in the batch, in history or in
+    quarantine.  ``store``: everything else.
     """
     cols = SCHEMAS[name].fieldNames()
     keys = KEYS[name]
@@ -63,11 +63,13 @@ def classify(batch, history, quarantine, name):
     rows = _flag(rows, history, cols, "_known")
     rows = _flag(rows, history, keys, "_held")
     rows = _flag(rows, quarantine, cols, "_parked")
+    rows = _flag(rows, quarantine, keys, "_disputed")
     incomplete = F.lit(False)
     for c in REQUIRED[name]:
         incomplete = incomplete | F.col(c).isNull()
-    fate = (F.when(F.col("_known"), "repeat")
-             .when(incomplete | (F.col("_variants") > 1) | F.col("_held"), "quarantine")
+    conflict = (F.col("_variants") > 1) | F.col("_held") | F.col("_disputed")
+    fate = (F.when(F.col("_known") | F.col("_parked"), "repeat")
+             .when(incomplete | conflict, "quarantine")
              .otherwise("store"))
     return rows.withColumn("_fate", fate)
 
@@ -82,8 +84,8 @@ def merge_batch(spark, batch_frames, target, run_id=None):
     """Merge ``{table: DataFrame}`` into history under ``target``; one count row per table.
 
     Columns: table_name, rows_read, repeats_dropped, quarantined, rows_stored.
-    Rows already in history count as repeats, so a repeated run stores and
-    quarantines nothing new.
+    Rows already in history or quarantine count as repeats, so a repeated run stores
+    and quarantines nothing new.
     """
     run_id = run_id or uuid.uuid4().hex
     history_root = os.path.join(target, "history")
@@ -98,7 +100,7 @@ def merge_batch(spark, batch_frames, target, run_id=None):
         try:
             c.filter(F.col("_fate") == "store").select(*cols).write.mode("overwrite").parquet(
                 os.path.join(history_root, name, f"batch={run_id}"))
-            c.filter((F.col("_fate") == "quarantine") & ~F.col("_parked")).select(
+            c.filter(F.col("_fate") == "quarantine").select(
                 *cols).write.mode("overwrite").parquet(
                 os.path.join(quarantine_root, name, f"batch={run_id}"))
             counts = c.agg(

@@ -20,8 +20,8 @@ RESTART_COLUMNS = ["server", "dbid", "instance_number", "startup_time", "first_s
 
 
 def _streams(spark, inbox, names, max_files):
-    """One stream per export: files named ``<table>*.parquet`` directly under ``inbox``."""
-    return {n: table_stream(spark, inbox, n, f"{n}*.parquet", max_files) for n in names}
+    """One stream per export: ``<table>*.parquet`` under ``inbox``, files or folders."""
+    return {n: table_stream(spark, inbox, n, max_files) for n in names}
 
 
 def _run(query):

@@ -26,12 +26,12 @@ from snapstats.schemas import SCHEMAS
 from snapstats.sources.merge import _stored
 
 
-def table_stream(spark, folder, name, glob=None, max_files=None):
-    """A file stream of one export: Parquet files under ``folder`` matching ``glob``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", glob or "*.parquet")
+def table_stream(spark, folder, name, max_files=None):
+    """A file stream of one export: ``<name>*.parquet`` in ``folder``, files or folders."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{name}*.parquet"))
 
 
 def tagged_union(streams):
@@ -68,8 +68,7 @@ class _History:
         raise AttributeError(name)
 
 
-def maintain(spark, streams, lookups, build, state, partition_by="server", on_batch=None,
-             trigger_once=True):
+def maintain(spark, streams, lookups, build, state, on_batch=None, trigger_once=True):
     """Start a query keeping ``state/output`` equal to ``build(history)``.
 
     ``streams`` maps table names to streaming DataFrames; ``lookups`` maps table
@@ -93,9 +92,10 @@ def maintain(spark, streams, lookups, build, state, partition_by="server", on_ba
         if not servers:
             return
         subset = ServerSubset(_History(spark, raw_root, lookups), servers)
-        (build(subset).write.mode("overwrite")
+        # partitioned by a copy, as Spark would guess the type of a column kept in paths only
+        (build(subset).withColumn("_server", F.col("server")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).parquet(output))
+         .partitionBy("_server").parquet(output))
         if on_batch is not None:
             on_batch(subset, servers, batch_id)
 
@@ -109,8 +109,3 @@ def read_output(spark, state, columns):
     """The maintained table, with the report's columns in order."""
     return spark.read.parquet(os.path.join(state, "output")).select(*columns)
 
-
-def raw_tables(spark, state, lookups):
-    """The raw history a maintained job has stored, for inspection and tests."""
-    return _History(spark, os.path.join(state, "raw"), lookups)
-

@@ -75,3 +75,30 @@ def test_refresh_incremental_and_resumed(spark, tmp_path):
         for folder in (steady, resumed):
             stored = spark.read.parquet(os.path.join(folder, name)).select(*cols)
             assert_same_rows(stored.collect(), expected.collect(), name)
+
+
+def test_a_disputed_key_never_enters_history(spark, tmp_path):
+    row = {"server": "a", "dbid": 1, "instance_number": 1, "snap_level": 5, "snap_id": 2,
+           "startup_time": ts("2026-03-01 00:00:00")}
+    versions = [{**row, "snap_time": ts(f"2026-03-02 01:00:0{i}")} for i in range(3)]
+    target = str(tmp_path / "h")
+    counts = []
+    for batch in (versions[:2], versions[:1], versions[2:]):
+        r = merge_batch(spark, {"snaps": frame(spark, "snaps", batch)}, target).first()
+        counts.append((r["repeats_dropped"], r["quarantined"], r["rows_stored"]))
+    assert counts == [(0, 2, 0), (1, 0, 0), (0, 1, 0)]
+    assert Tables(spark, os.path.join(target, "history"), HISTORY_LAYOUT).snaps.count() == 0
+
+
+def test_refresh_follows_new_event_names(spark, tmp_path):
+    exports = _exports(spark)
+    half = exports["event_names"].filter(F.col("event_id") % 2 == 0)
+    merged, stored = str(tmp_path / "m"), str(tmp_path / "r")
+    history = os.path.join(merged, "history")
+    merge_batch(spark, {**exports, "event_names": half}, merged)
+    rf.refresh(spark, history, stored, relations=rf.RELATIONS)
+    merge_batch(spark, {"event_names": exports["event_names"]}, merged)
+    assert rf.refresh(spark, history, stored)
+    expected = _relation(Tables(spark, history, HISTORY_LAYOUT), "system_events")
+    got = spark.read.parquet(os.path.join(stored, "system_events")).select(*expected.columns)
+    assert_same_rows(got.collect(), expected.collect(), "system_events")

@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from snapstats.operators import activity, statements
 from snapstats.sources.tables import Tables
@@ -89,3 +90,12 @@ def test_restart_events_stream(spark, tmp_path):
     alerts = spark.read.parquet(os.path.join(state, "alerts"))
     keys = ["server", "dbid", "instance_number", "startup_time"]
     assert alerts.count() == alerts.select(*keys).distinct().count() == want.count()
+
+
+def test_tables_stored_as_folders_and_numeric_server_names(spark, tmp_path):
+    snaps = Tables(spark, data_root("sf0.001")).snaps.withColumn("server", F.lit("007"))
+    snaps.repartition(3).write.parquet(str(tmp_path / "in" / "snaps.parquet"))
+    jobs.restart_events_job(spark, str(tmp_path / "in"), str(tmp_path / "state"))
+    got = jobs.read_output(spark, str(tmp_path / "state"), jobs.RESTART_COLUMNS)
+    assert_same_rows(got.collect(), jobs.first_snapshots(snaps).select(*jobs.RESTART_COLUMNS).collect(), "restarts")
+    assert {r["server"] for r in got.collect()} == {"007"}
