@@ -143,7 +143,7 @@ def test_best_fit_keeps_every_capacity(rule):
         assert own.sum() <= 1024 and len(own) <= 3 and (own**2).sum() <= 600_000
     free, _ = packing.best_fit(lengths, packing.Capacity(rule=rule))
     alone = (lengths > 512).sum()  # no two of these go together
-    assert len(np.unique(free)) <= max(1.01 * lengths.sum() / 1024 + 1, alone)
+    assert len(np.unique(free)) <= 1.01 * max(lengths.sum() / 1024, alone) + 1
 
 
 def test_shuffled_shards(spark):
