@@ -35,6 +35,9 @@ class ServerSubset:
         df = self._tables[name]
         return df.filter(F.col("server").isin(self._names)) if "server" in df.columns else df
 
+    def __getitem__(self, name):
+        return getattr(self, name)
+
 
 def _relations(t):
     return {

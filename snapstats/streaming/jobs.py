@@ -5,9 +5,18 @@ import os
 from pyspark.sql import functions as F
 
 from snapstats.operators import activity, statements
+from snapstats.schemas import INSTANCE, SNAPSHOT
 from snapstats.session import shared_dir
 from snapstats.sources.tables import Tables
-from snapstats.streaming.maintained import maintain, read_output, table_stream
+from snapstats.streaming.maintained import (
+    arrived,
+    maintain,
+    maintain_deltas,
+    read_deltas,
+    read_output,
+    replace_servers,
+    table_stream,
+)
 
 WAIT_COLUMNS = ["server", "dbid", "instance_number", "snap_id", "event", "wait_class",
                 "waits_delta", "waited_us_delta"]
@@ -31,11 +40,16 @@ def _run(query):
 
 def wait_deltas_job(spark, inbox, lookups_root, state, max_files=None):
     """Keep per-interval wait-event deltas current; returns the finished query."""
-    lookups = {"event_names": Tables(spark, lookups_root).event_names}
-    def build(t):
-        return activity.wait_event_deltas(t.sys_events, t.event_names)
-    return _run(maintain(spark, _streams(spark, inbox, ["sys_events"], max_files), lookups,
-                         build, state))
+    events = activity.with_wait_class(
+        table_stream(spark, inbox, "sys_events", max_files), Tables(spark, lookups_root).event_names)
+    rows = events.select(*SNAPSHOT, "event", "wait_class", F.col("total_waits").alias("waits"),
+                         F.col("time_waited_micro").alias("waited_us"))
+    return _run(maintain_deltas(rows, [*INSTANCE, "event"], ["waits", "waited_us"], state))
+
+
+def read_wait_deltas(spark, state):
+    """The table that ``wait_deltas_job`` maintains."""
+    return read_deltas(spark, state, [*SNAPSHOT, "event"], WAIT_COLUMNS)
 
 
 def sql_deltas_job(spark, inbox, lookups_root, state, max_files=None):
@@ -49,15 +63,41 @@ def sql_deltas_job(spark, inbox, lookups_root, state, max_files=None):
                          lookups, build, state))
 
 
-def activity_job(spark, inbox, lookups_root, state, max_files=None):
-    """Keep the fleet load chart current as waits, statistics and snapshots arrive."""
+def snapshots_by_arrival(t):
+    """Every snapshot, and whether its own row, its waits and its statistics are all there."""
+    parts = [t[name].select(*SNAPSHOT, F.lit(name).alias("part"))
+             for name in ("snaps", "sys_events", "sys_stats")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy(*SNAPSHOT).agg(
+        (F.count_distinct("part") == len(parts)).alias("complete"))
+
+
+def activity_job(spark, inbox, lookups_root, state, max_files=None, input_complete=False):
+    """Keep the fleet load chart current as waits, statistics and snapshots arrive.
+
+    A snapshot counts once its row, waits and statistics are there; until then the chart is
+    as if it had not been taken.  With ``input_complete`` nothing more is expected, and
+    snapshots that lack a part count in the end too, as in the batch report.
+    """
     t = Tables(spark, lookups_root)
     lookups = {n: t[n] for n in ("event_names", "servers")}
-    def build(h):
+
+    def chart(snaps, sys_events, sys_stats):
         return activity.activity_by_class(activity.system_events(
-            h.snaps, h.sys_events, h.event_names, h.sys_stats, h.servers))
-    streams = _streams(spark, inbox, ["snaps", "sys_events", "sys_stats"], max_files)
-    return _run(maintain(spark, streams, lookups, build, state))
+            snaps, sys_events, t.event_names, sys_stats, t.servers))
+
+    names = ["snaps", "sys_events", "sys_stats"]
+
+    def build(h):
+        ready = snapshots_by_arrival(h).filter("complete").select(*SNAPSHOT)
+        return chart(*[h[n].join(ready, SNAPSHOT, "left_semi") for n in names])
+
+    query = _run(maintain(spark, _streams(spark, inbox, names, max_files), lookups, build, state))
+    if input_complete:
+        h = arrived(spark, state, lookups)
+        waiting = snapshots_by_arrival(h).filter("NOT complete").select("server").distinct()
+        replace_servers(chart(*[h[n].join(waiting, "server", "left_semi") for n in names]),
+                        os.path.join(state, "output"))
+    return query
 
 
 def first_snapshots(snaps):
@@ -101,7 +141,7 @@ def stream_wait_deltas(spark, root):
     """Wait-event deltas maintained from a stream of the ``sys_events`` export."""
     state = shared_dir(spark, "stream-wait-deltas")
     wait_deltas_job(spark, root, root, state)
-    return read_output(spark, state, WAIT_COLUMNS)
+    return read_wait_deltas(spark, state)
 
 
 def stream_sql_deltas(spark, root):
@@ -114,7 +154,7 @@ def stream_sql_deltas(spark, root):
 def stream_activity(spark, root):
     """The load chart maintained from streams of snapshots, waits and statistics."""
     state = shared_dir(spark, "stream-activity")
-    activity_job(spark, root, root, state)
+    activity_job(spark, root, root, state, input_complete=True)
     return read_output(spark, state, CHART_COLUMNS)
 
 

@@ -1,6 +1,10 @@
 """Maintained tables fed by streams of raw exports.
 
-Each job reads one or more export tables as file streams and keeps an output
+Two ways to keep a table current are offered.  ``maintain_deltas`` keeps the last
+counter values of every series: new rows are compared with those, and only late rows
+look into the history of their series.  ``maintain`` serves any batch report.
+
+With ``maintain``, each job reads one or more export tables as file streams and keeps an output
 table equal to its batch report over everything that has arrived, whatever the
 arrival order or batch boundaries.  The exports are unioned into one stream of
 tagged rows, so one query (one checkpoint) orders every batch.  Per micro-batch:
@@ -19,11 +23,14 @@ is replayed with the same id and rewrites the same files.
 import os
 
 from pyspark import StorageLevel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from snapstats.functions import drop_repeats
 from snapstats.plans.refresh import ServerSubset
 from snapstats.schemas import SCHEMAS
-from snapstats.sources.merge import _stored
+from snapstats.sources.merge import _exists, _stored
 
 
 def table_stream(spark, folder, name, max_files=None):
@@ -92,10 +99,7 @@ def maintain(spark, streams, lookups, build, state, on_batch=None, trigger_once=
         if not servers:
             return
         subset = ServerSubset(_History(spark, raw_root, lookups), servers)
-        # partitioned by a copy, as Spark would guess the type of a column kept in paths only
-        (build(subset).withColumn("_server", F.col("server")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_server").parquet(output))
+        replace_servers(build(subset), output)
         if on_batch is not None:
             on_batch(subset, servers, batch_id)
 
@@ -105,7 +109,79 @@ def maintain(spark, streams, lookups, build, state, on_batch=None, trigger_once=
     return writer.start()
 
 
+def replace_servers(report, output):
+    """Replace the stored rows of the servers that ``report`` has."""
+    # partitioned by a copy, as Spark would guess the type of a column kept in paths only
+    (report.withColumn("_server", F.col("server")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("_server").parquet(output))
+
+
+def arrived(spark, state, lookups):
+    """All rows that a ``maintain`` job has taken in so far, as one table set."""
+    return _History(spark, os.path.join(state, "raw"), lookups)
+
+
 def read_output(spark, state, columns):
     """The maintained table, with the report's columns in order."""
     return spark.read.parquet(os.path.join(state, "output")).select(*columns)
 
+
+def maintain_deltas(stream, keys, counters, state, order="snap_id", trigger_once=True):
+    """Start a query keeping each counter's increase since the series' previous row.
+
+    ``keys`` (never NULL) identify a series, ``order`` its rows; rows equal in both are
+    copies.  Per micro-batch, new rows that follow the last known one of their series are
+    compared with its stored values, so the work follows the new data and the number of
+    series.  A series with a late row is read from the raw history again, and the late row
+    and the one after it are restated.
+
+    Every batch writes its own folder of results and one of two folders of last values in
+    turn, so a batch that was cut off and runs again replaces what it had written.
+    """
+    spark = stream.sparkSession
+    schema = stream.schema
+    raw, output = os.path.join(state, "raw"), os.path.join(state, "output")
+    values = [*keys, order, *counters]
+    with_batch = StructType([*schema.fields, StructField("batch", LongType())])
+
+    def last_values(batch_id):
+        return os.path.join(state, "last", f"slot={batch_id % 2}")
+
+    def process(batch, batch_id):
+        path = os.path.join(raw, f"batch={batch_id}")
+        batch.write.mode("overwrite").parquet(path)
+        new = spark.read.schema(schema).parquet(path).withColumn("_new", F.lit(True))
+        before = last_values(batch_id - 1)
+        known = spark.read.parquet(before) if _exists(spark, before) else new.select(*values).limit(0)
+        late = new.join(known.select(*keys, F.col(order).alias("_last")), keys).filter(
+            F.col(order) <= F.col("_last")).select(*keys).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = known.withColumn("_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+            if not late.isEmpty():
+                history = spark.read.schema(with_batch).parquet(raw).withColumn(
+                    "_new", F.col("batch") == batch_id).drop("batch")
+                rows = rows.join(late, keys, "left_anti").unionByName(
+                    history.join(late, keys, "left_semi"), allowMissingColumns=True)
+            series = Window.partitionBy(*keys).orderBy(order)
+            deltas = drop_repeats(rows, keys, [order]).select(
+                *schema.fieldNames(), "_new", F.lag("_new").over(series).alias("_after_new"),
+                *[(F.col(c) - F.lag(c).over(series)).alias(f"{c}_delta") for c in counters])
+            deltas.filter("_new OR _after_new").drop("_new", "_after_new").write.mode(
+                "overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
+            known.unionByName(new.select(*values)).groupBy(*keys).agg(
+                F.max(F.struct(order, *counters)).alias("_last")).select(*keys, "_last.*").write.mode(
+                "overwrite").parquet(last_values(batch_id))
+        finally:
+            late.unpersist()
+
+    writer = (stream.writeStream.foreachBatch(process)
+              .option("checkpointLocation", os.path.join(state, "checkpoint")))
+    writer = writer.trigger(availableNow=True) if trigger_once else writer
+    return writer.start()
+
+
+def read_deltas(spark, state, row_key, columns):
+    """The table of a ``maintain_deltas`` job: each row as the latest batch stated it."""
+    rows = spark.read.parquet(os.path.join(state, "output"))
+    latest = F.max_by(F.struct(*[c for c in columns if c not in row_key]), "batch")
+    return rows.groupBy(*row_key).agg(latest.alias("_row")).select(*row_key, "_row.*").select(*columns)

@@ -50,7 +50,7 @@ def test_wait_deltas_stream(spark, tmp_path):
     state = _run_in_two_halves(
         tmp_path, ["sys_events"],
         lambda inbox, root, st: jobs.wait_deltas_job(spark, inbox, root, st, max_files=1))
-    got = jobs.read_output(spark, state, jobs.WAIT_COLUMNS)
+    got = jobs.read_wait_deltas(spark, state)
     t = Tables(spark, data_root("sf0.001"))
     assert_same_rows(got.collect(),
                      activity.wait_event_deltas(t.sys_events, t.event_names).collect(), "waits")
@@ -71,7 +71,8 @@ def test_sql_deltas_stream(spark, tmp_path):
 def test_activity_stream(spark, tmp_path, parts):
     state = _run_in_two_halves(
         tmp_path, ["snaps", "sys_events", "sys_stats"],
-        lambda inbox, root, st: jobs.activity_job(spark, inbox, root, st, max_files=2),
+        lambda inbox, root, st: jobs.activity_job(spark, inbox, root, st, max_files=2,
+                                                  input_complete=True),
         parts=parts)
     got = jobs.read_output(spark, state, jobs.CHART_COLUMNS)
     t = Tables(spark, data_root("sf0.001"))
@@ -99,3 +100,45 @@ def test_tables_stored_as_folders_and_numeric_server_names(spark, tmp_path):
     got = jobs.read_output(spark, str(tmp_path / "state"), jobs.RESTART_COLUMNS)
     assert_same_rows(got.collect(), jobs.first_snapshots(snaps).select(*jobs.RESTART_COLUMNS).collect(), "restarts")
     assert {r["server"] for r in got.collect()} == {"007"}
+
+
+def test_wait_deltas_write_only_new_rows_and_those_after_late_ones(spark, tmp_path):
+    inbox, state = str(tmp_path / "in"), str(tmp_path / "state")
+    root = data_root("sf0.001")
+    t = Tables(spark, root)
+    known = t.sys_events.join(t.event_names, "event_id", "left_semi")
+    one = known.orderBy("server", "dbid", "instance_number", "event_id", "snap_id").first()
+    series = known.filter((F.col("server") == one["server"]) & (F.col("dbid") == one["dbid"])
+                          & (F.col("instance_number") == one["instance_number"])
+                          & (F.col("event_id") == one["event_id"]))
+    first = series.filter(F.col("snap_id") == one["snap_id"])
+    # the snap_ids of one series, delivered in this order
+    for i, snap_id in enumerate([10, 40, 50, 20, 60, 60]):
+        row = first.withColumn("snap_id", F.lit(snap_id).cast("long")).withColumn(
+            "total_waits", F.lit(snap_id * 3).cast("long"))
+        row.coalesce(1).write.parquet(os.path.join(inbox, f"sys_events-{i}.parquet"))
+        jobs.wait_deltas_job(spark, inbox, root, state)
+    written = spark.read.parquet(os.path.join(state, "output")).select("batch", "snap_id", "waits_delta")
+    assert sorted(map(tuple, written.filter("batch < 5").collect()), key=str) == sorted([
+        (0, 10, None), (1, 40, 90), (2, 50, 30), (3, 20, 30), (3, 40, 60), (4, 60, 30)], key=str)
+    got = {r["snap_id"]: r["waits_delta"] for r in jobs.read_wait_deltas(spark, state).collect()}
+    assert got == {10: None, 20: 30, 40: 60, 50: 30, 60: 30}
+
+
+def test_chart_points_wait_for_all_counters(spark, tmp_path):
+    inbox, state = tmp_path / "in", str(tmp_path / "state")
+    root = data_root("sf0.001")
+    t = Tables(spark, root)
+    output = os.path.join(state, "output")
+    schema = "server string, time timestamp_ntz, wait_class string, sessions decimal(18,2)"
+    for name in ("snaps", "sys_events"):
+        t[name].write.parquet(str(inbox / f"{name}.parquet"))
+    frame = spark.createDataFrame([], t.sys_stats.schema)
+    frame.write.parquet(str(inbox / "sys_stats.parquet"))
+    jobs.activity_job(spark, str(inbox), root, state)
+    assert spark.read.schema(schema).parquet(output).count() == 0
+    t.sys_stats.write.parquet(str(inbox / "sys_stats-late.parquet"))
+    jobs.activity_job(spark, str(inbox), root, state, input_complete=True)
+    want = activity.activity_by_class(activity.system_events(
+        t.snaps, t.sys_events, t.event_names, t.sys_stats, t.servers))
+    assert_same_rows(jobs.read_output(spark, state, jobs.CHART_COLUMNS).collect(), want.collect(), "chart")
