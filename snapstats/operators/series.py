@@ -118,30 +118,30 @@ def wait_class_trend(chart):
     day, so a time where the class is absent counts as 0.  ``prior_mean`` is the
     same figure for the same weekday one week earlier (0 when the server was charted
     that day without the class, NULL when it was not charted); ``change`` is the
-    difference.
+    difference.  A class charted a week earlier but not on the day has a mean of 0.
 
-    The chart is read once: one aggregation gives a row per server, day and class,
-    and the week-earlier figures come from windows over those rows (ranges of
-    exactly 7 days back), so no self-join recomputes the chart.
+    The chart is read once: each daily mean counts for its own day and, as the prior
+    mean, for the day a week later, so no self-join recomputes the chart.
     """
-    day = F.to_date("time")
     per_day = Window.partitionBy("server", "day")
-    rows = chart.select("server", "time", "wait_class", "sessions", day.alias("day")).withColumn(
+    rows = chart.select("server", "time", "wait_class", "sessions", F.to_date("time").alias("day")).withColumn(
         "points", F.size(F.collect_set("time").over(per_day)))
     daily = rows.groupBy("server", "day", "wait_class").agg(
         F.sum("sessions").alias("total"), F.first("points").alias("points"))
-    daily = daily.select(
-        "server", "day", "wait_class",
-        hundredths(round_div(F.col("total") * 100, F.col("points"))).alias("mean"),
-        F.unix_date("day").alias("day_no"))
-    week_back = (-7, -7)
-    same_class = Window.partitionBy("server", "wait_class").orderBy("day_no").rangeBetween(*week_back)
-    any_class = Window.partitionBy("server").orderBy("day_no").rangeBetween(*week_back)
-    prior_class_mean = F.max("mean").over(same_class)
-    prior_charted = F.count(F.lit(1)).over(any_class) > 0
-    prior_mean = F.when(prior_charted,
-                        F.coalesce(prior_class_mean, F.lit(0).cast("decimal(18,2)")))
-    out = daily.select("server", "day", "wait_class", "mean", prior_mean.alias("prior_mean"))
+    mean = hundredths(round_div(F.col("total") * 100, F.col("points")))
+    none = F.lit(None).cast("decimal(18,2)")
+    both = daily.select("server", "wait_class", F.inline(F.array(
+        F.struct("day", mean.alias("mean"), none.alias("prior_mean")),
+        F.struct(F.date_add("day", 7).alias("day"), none.alias("mean"), mean.alias("prior_mean")))))
+    out = both.groupBy("server", "day", "wait_class").agg(
+        F.max("mean").alias("mean"), F.max("prior_mean").alias("prior_mean"))
+    zero = F.lit(0).cast("decimal(18,2)")
+    out = out.withColumns({
+        "charted": F.count("mean").over(per_day) > 0,
+        "prior_charted": F.count("prior_mean").over(per_day) > 0,
+    }).filter("charted").select(
+        "server", "day", "wait_class", F.coalesce("mean", zero).alias("mean"),
+        F.when(F.col("prior_charted"), F.coalesce("prior_mean", zero)).alias("prior_mean"))
     return out.select(
         "server", "day", F.date_format("day", "EEEE").alias("weekday"), "wait_class", "mean",
         "prior_mean", (F.col("mean") - F.col("prior_mean")).cast("decimal(18,2)").alias("change"))

@@ -1,6 +1,7 @@
 -- Daily mean active sessions per server and wait class of the corrected load chart
 -- (summed sessions over the server's chart times that day, rounded half away from
--- zero to hundredths), against the same weekday one week earlier.
+-- zero to hundredths), against the same weekday one week earlier. A class of that day
+-- which is absent a week later has a mean of 0.
 WITH chart AS (
   SELECT * FROM {{activity_by_class_corrected}} c
 ),
@@ -19,12 +20,22 @@ daily AS (
   SELECT s.server, s.day, s.wait_class,
          (sign(s.h) * ((2 * abs(s.h) + p.points) // (2 * p.points)) / 100)::DECIMAL(18,2) AS mean
   FROM sums s JOIN points p ON p.server = s.server AND p.day = s.day
+),
+either AS (
+  SELECT server, day, wait_class FROM daily
+  UNION
+  SELECT server, day + 7, wait_class FROM daily
 )
-SELECT d.server, d.day, dayname(d.day) AS weekday, d.wait_class, d.mean,
+SELECT e.server, e.day, dayname(e.day) AS weekday, e.wait_class,
+       coalesce(d.mean, 0)::DECIMAL(18,2) AS mean,
        CASE WHEN pp.server IS NOT NULL THEN coalesce(pr.mean, 0)::DECIMAL(18,2) END AS prior_mean,
-       CASE WHEN pp.server IS NOT NULL THEN (d.mean - coalesce(pr.mean, 0))::DECIMAL(18,2) END AS change
-FROM daily d
+       CASE WHEN pp.server IS NOT NULL
+            THEN (coalesce(d.mean, 0) - coalesce(pr.mean, 0))::DECIMAL(18,2) END AS change
+FROM either e
+JOIN points p ON p.server = e.server AND p.day = e.day
+LEFT JOIN daily d
+  ON d.server = e.server AND d.wait_class = e.wait_class AND d.day = e.day
 LEFT JOIN daily pr
-  ON pr.server = d.server AND pr.wait_class = d.wait_class AND pr.day + 7 = d.day
+  ON pr.server = e.server AND pr.wait_class = e.wait_class AND pr.day + 7 = e.day
 LEFT JOIN points pp
-  ON pp.server = d.server AND pp.day + 7 = d.day
+  ON pp.server = e.server AND pp.day + 7 = e.day

@@ -40,8 +40,11 @@ def _brute_force(rows):
             means[(server, day, cls)] = (total / len(e["times"])).quantize(
                 Decimal("0.01"), ROUND_HALF_UP)
     out = {}
-    for (server, day, cls), mean in means.items():
-        prior_day = day - dt.timedelta(days=7)
+    week = dt.timedelta(days=7)
+    keys = set(means) | {(s, d + week, c) for s, d, c in means if (s, d + week) in by_day}
+    for server, day, cls in keys:
+        mean = means.get((server, day, cls), Decimal("0.00"))
+        prior_day = day - week
         if (server, prior_day) in by_day:
             prior = means.get((server, prior_day, cls), Decimal("0.00"))
             out[(server, day, cls)] = (mean, prior, mean - prior)
@@ -62,6 +65,7 @@ def test_trend_matches_brute_force(spark):
     assert got[("a", dt.date(2026, 3, 9), "User I/O")][1] == Decimal("0.25")
     assert got[("a", dt.date(2026, 3, 23), "Commit")][1] == Decimal("0.00")
     assert got[("a", dt.date(2026, 3, 2), "CPU")][1] is None
+    assert got[("a", dt.date(2026, 3, 16), "Network")] == (0, Decimal("0.07"), Decimal("-0.07"))
 
 
 def test_weekday_names(spark):
