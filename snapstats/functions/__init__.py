@@ -97,10 +97,6 @@ def drop_repeats(df, partition, order):
               .drop("_prev_order"))
 
 
-def as_column(c):
-    return c if isinstance(c, Column) else F.col(c)
-
-
 def ts_literal(value):
     """A ``timestamp_ntz`` literal from a string or a naive ``datetime``."""
     if value is None:
@@ -157,11 +153,6 @@ def select_statement(df, sql_id, executed_only=False):
     return df.filter(cond)
 
 
-def to_utc(df, column, tz_column="time_zone", output=None):
-    """Convert a local wall-clock column to UTC using each row's zone column."""
-    return df.withColumn(output or column, local_to_utc(column, tz_column))
-
-
 def business_hours(df, column="time", start="08:00", end="18:00", output="in_business_hours"):
     """Flag rows whose time of day lies in ``[start, end)``."""
     return df.withColumn(output, within_hours(column, start, end))

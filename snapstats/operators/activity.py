@@ -32,23 +32,16 @@ US_PER_CS = 10000           # microseconds per centisecond
 CUT_US_PER_S = 10000        # 0.01 sessions = 10,000 us of wait per second of interval
 
 
-
 def _non_idle(wait_class):
     return F.col(wait_class).isNotNull() & (F.col(wait_class) != "Idle")
 
 
 def with_wait_class(sys_events, event_names):
-    """Attach each event's wait class; events missing from the lookup are dropped.
-
-    The lookup is a fixed list of event names, so it is broadcast.
-    """
+    """Attach each event's wait class; events missing from the lookup are dropped."""
     lookup = event_names.select("event_id", "wait_class")
     return sys_events.join(lookup, "event_id")
 
 
-_known_events = with_wait_class
-
-
 def cpu_statistics(sys_stats, extra_key=()):
     """CPU and DB time statistic rows with their per-key deltas (centiseconds)."""
     return _stat_deltas(sys_stats, [CPU_STAT, DB_TIME_STAT], extra_key)
@@ -70,25 +63,6 @@ def significant_events(rows, min_sessions=0.01, value="us"):
                        & (F.col(value) > F.col("elapsed_s") * per_second))
 
 
-def label_events(rows):
-    """Display labels: status, a 'CPU' class for statistics, and 'Other DB time'."""
-    return rows.withColumn(
-        "status", F.when(F.col("wait_class") == "Idle", "Inactive").otherwise("Active")
-    ).withColumn(
-        "wait_class", F.coalesce(F.col("wait_class"), F.lit("CPU"))
-    ).withColumn(
-        "event", F.when(F.col("event") == DB_TIME_STAT, "Other DB time").otherwise(F.col("event")))
-
-
-def active_sessions(rows, corrected=False):
-    """Sessions per row of :func:`time_rows` joined to intervals, cut and labelled."""
-    out = _corrected_sessions(rows, "elapsed_s") if corrected else \
-        _as_written_sessions(rows, "elapsed_s")
-    return out.drop("wait_class", "event", "status").withColumnsRenamed(
-        {"wait_class_label": "wait_class", "event_label": "event"}).withColumn(
-        "status", F.when(F.col("wait_class") == "Idle", "Inactive").otherwise("Active"))
-
-
 def _wait_deltas(events, extra_key=()):
     """Deltas of both wait counters per (instance, event[, extra_key]) by snap_id."""
     key = INSTANCE + ["event", *extra_key]
@@ -113,7 +87,7 @@ def wait_event_deltas(sys_events, event_names):
 
     Deltas are against the key's previous row by ``snap_id``, whatever lies between.
     """
-    d = _wait_deltas(_known_events(sys_events, event_names))
+    d = _wait_deltas(with_wait_class(sys_events, event_names))
     return d.select(*SNAPSHOT, "event", "wait_class", "waits_delta", "waited_us_delta")
 
 
@@ -131,7 +105,7 @@ def _time_rows(waits, stats):
 
 def time_deltas(sys_events, event_names, sys_stats):
     """Wait, CPU and DB time per instance and snapshot in seconds, in one relation."""
-    rows = _time_rows(_wait_deltas(_known_events(sys_events, event_names)),
+    rows = _time_rows(_wait_deltas(with_wait_class(sys_events, event_names)),
                       _stat_deltas(sys_stats, [CPU_STAT, DB_TIME_STAT]))
     return rows.select(*SNAPSHOT, "wait_class", "event",
                        micros_to_seconds("us").alias("time_waited_s"), "total_waits")
@@ -185,7 +159,7 @@ def system_events(snaps, sys_events, event_names, sys_stats, servers, corrected=
         out = _as_written_sessions(with_interval(rows, spine), "elapsed_s")
     else:
         inc = spine.select(*SNAPSHOT, "startup_time")
-        waits = _wait_deltas(_known_events(sys_events, event_names).join(inc, SNAPSHOT),
+        waits = _wait_deltas(with_wait_class(sys_events, event_names).join(inc, SNAPSHOT),
                              ["startup_time"])
         stats = _stat_deltas(sys_stats.join(inc, SNAPSHOT), [CPU_STAT, DB_TIME_STAT],
                              ["startup_time"])
@@ -210,7 +184,7 @@ def system_events_by_host(snaps, db_instances, sys_events, event_names, sys_stat
     hosts = s.select(*SNAPSHOT, "snap_time", "db_name", "host_name",
                      F.timestamp_diff("SECOND", F.lag("snap_time").over(w),
                                       F.col("snap_time")).alias("elapsed_s"))
-    rows = _time_rows(_wait_deltas(_known_events(sys_events, event_names)),
+    rows = _time_rows(_wait_deltas(with_wait_class(sys_events, event_names)),
                       _stat_deltas(sys_stats, [CPU_STAT, DB_TIME_STAT])).join(hosts, SNAPSHOT)
     out = _as_written_sessions(rows, "elapsed_s")
     return out.select("server", F.col("snap_time").alias("time"), "db_name", "host_name",
@@ -230,16 +204,16 @@ def activity_by_class(events, start=None, end=None, classes=None):
         F.sum("sessions").cast("decimal(18,2)").alias("sessions"))
 
 
-def _adjacent_deltas(df, key, value, spine):
+def _adjacent_deltas(df, key, value, spine, keep=()):
     """Deltas against the instance's immediately preceding snapshot, same incarnation.
 
     Returns ``df`` rows joined to ``spine`` with ``delta`` = value minus the value of
     the same key at ``prev_snap_id`` when that row exists and the incarnation is the
-    same, else NULL.
+    same, else NULL.  Columns in ``keep`` stay.
     """
     w = Window.partitionBy(*INSTANCE, *key).orderBy("snap_id")
     d = drop_repeats(df, INSTANCE + key, ["snap_id"]).select(
-        *SNAPSHOT, *key, value,
+        *SNAPSHOT, *key, *keep, value,
         F.lag("snap_id").over(w).alias("_key_prev_snap"),
         F.lag(value).over(w).alias("_key_prev_value"))
     d = d.join(spine.select(*SNAPSHOT, "startup_time", "prev_snap_id", "prev_startup_time",
@@ -249,6 +223,13 @@ def _adjacent_deltas(df, key, value, spine):
     return d.withColumn("delta", F.when(ok, F.col(value) - F.col("_key_prev_value")))
 
 
+def event_wait_time(snaps, sys_events, event_names):
+    """Microseconds waited for each known non-idle event since the preceding snapshot."""
+    known = with_wait_class(sys_events, event_names).filter(_non_idle("wait_class"))
+    waits = _adjacent_deltas(known, ["event_id"], "time_waited_micro", snapshot_spine(snaps), ["event"])
+    return waits.select(*SNAPSHOT, "event", F.col("delta").alias("us"))
+
+
 def db_time_breakdown(snaps, sys_events, event_names, sys_stats):
     """DB time split into CPU, non-idle waits and unaccounted time per snapshot."""
     spine = snapshot_spine(snaps)
@@ -257,9 +238,8 @@ def db_time_breakdown(snaps, sys_events, event_names, sys_stats):
     stat_sums = stats.groupBy(*SNAPSHOT).agg(
         F.sum(F.when(F.col("name") == DB_TIME_STAT, F.col("delta"))).alias("db_cs"),
         F.sum(F.when(F.col("name") == CPU_STAT, F.col("delta"))).alias("cpu_cs"))
-    known = _known_events(sys_events, event_names).filter(_non_idle("wait_class"))
-    waits = _adjacent_deltas(known, ["event_id"], "time_waited_micro", spine)
-    wait_sums = waits.groupBy(*SNAPSHOT).agg(F.sum("delta").alias("wait_us"))
+    waits = event_wait_time(snaps, sys_events, event_names)
+    wait_sums = waits.groupBy(*SNAPSHOT).agg(F.sum("us").alias("wait_us"))
     base = spine.filter(F.col("uninterrupted_s") > 0).select(
         *SNAPSHOT, F.col("uninterrupted_s").alias("elapsed_s"))
     j = base.join(stat_sums, SNAPSHOT, "left").join(wait_sums, SNAPSHOT, "left")
