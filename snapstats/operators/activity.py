@@ -42,14 +42,14 @@ def with_wait_class(sys_events, event_names):
     return sys_events.join(lookup, "event_id")
 
 
-def cpu_statistics(sys_stats, extra_key=()):
+def cpu_statistics(sys_stats):
     """CPU and DB time statistic rows with their per-key deltas (centiseconds)."""
-    return _stat_deltas(sys_stats, [CPU_STAT, DB_TIME_STAT], extra_key)
+    return _stat_deltas(sys_stats, [CPU_STAT, DB_TIME_STAT])
 
 
-def with_interval(facts, intervals, elapsed="elapsed_s"):
+def with_interval(facts, intervals):
     """Attach snapshot time and interval length to counter rows (inner join on snapshot)."""
-    return facts.join(intervals.select(*SNAPSHOT, "time", F.col(elapsed).alias("elapsed_s")),
+    return facts.join(intervals.select(*SNAPSHOT, "time", "elapsed_s"),
                       SNAPSHOT)
 
 
@@ -63,9 +63,9 @@ def significant_events(rows, min_sessions=0.01, value="us"):
                        & (F.col(value) > F.col("elapsed_s") * per_second))
 
 
-def _wait_deltas(events, extra_key=()):
-    """Deltas of both wait counters per (instance, event[, extra_key]) by snap_id."""
-    key = INSTANCE + ["event", *extra_key]
+def _wait_deltas(events):
+    """Deltas of both wait counters per (instance, event) by snap_id."""
+    key = INSTANCE + ["event"]
     ev = drop_repeats(events, key, ["snap_id"])
     w = Window.partitionBy(*key).orderBy("snap_id")
     return ev.select(
@@ -75,8 +75,8 @@ def _wait_deltas(events, extra_key=()):
     )
 
 
-def _stat_deltas(stats, names, extra_key=()):
-    key = INSTANCE + ["name", *extra_key]
+def _stat_deltas(stats, names):
+    key = INSTANCE + ["name"]
     st = drop_repeats(stats.filter(F.col("name").isin(list(names))), key, ["snap_id"])
     w = Window.partitionBy(*key).orderBy("snap_id")
     return st.select("*", (F.col("value") - F.lag("value").over(w)).alias("value_delta"))
@@ -103,6 +103,17 @@ def _time_rows(waits, stats):
     return w.unionByName(s)
 
 
+def _counter_times(events, stats):
+    """Cumulative wait, CPU and DB time in microseconds, ``total_us``, in one relation."""
+    w = events.select(*SNAPSHOT, F.lit(True).alias("wait"), "wait_class", "event",
+                      F.col("time_waited_micro").alias("total_us"))
+    s = stats.filter(F.col("name").isin(CPU_STAT, DB_TIME_STAT)).select(
+        *SNAPSHOT, F.lit(False).alias("wait"), F.lit(None).cast("string").alias("wait_class"),
+        F.when(F.col("name") == CPU_STAT, "CPU").otherwise(DB_TIME_STAT).alias("event"),
+        (F.col("value") * US_PER_CS).alias("total_us"))
+    return w.unionByName(s)
+
+
 def time_deltas(sys_events, event_names, sys_stats):
     """Wait, CPU and DB time per instance and snapshot in seconds, in one relation."""
     rows = _time_rows(_wait_deltas(with_wait_class(sys_events, event_names)),
@@ -158,12 +169,11 @@ def system_events(snaps, sys_events, event_names, sys_stats, servers, corrected=
                           cpu_statistics(sys_stats))
         out = _as_written_sessions(with_interval(rows, spine), "elapsed_s")
     else:
-        inc = spine.select(*SNAPSHOT, "startup_time")
-        waits = _wait_deltas(with_wait_class(sys_events, event_names).join(inc, SNAPSHOT),
-                             ["startup_time"])
-        stats = _stat_deltas(sys_stats.join(inc, SNAPSHOT), [CPU_STAT, DB_TIME_STAT],
-                             ["startup_time"])
-        rows = with_interval(_time_rows(waits, stats), spine, elapsed="uninterrupted_s")
+        rows = _counter_times(with_wait_class(sys_events, event_names), sys_stats).join(
+            spine.select(*SNAPSHOT, "time", "startup_time", F.col("uninterrupted_s").alias("elapsed_s")), SNAPSHOT)
+        series = [*INSTANCE, "wait", "event", "startup_time"]
+        before = F.lag("total_us").over(Window.partitionBy(*series).orderBy("snap_id"))
+        rows = drop_repeats(rows, series, ["snap_id"]).withColumn("us", F.col("total_us") - before)
         out = _corrected_sessions(rows, "elapsed_s")
     return out.select("server", "time", "elapsed_s", "snap_id", "sessions", "status",
                       F.col("wait_class_label").alias("wait_class"),

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from snapstats.sources.tables import Tables
 
 
-def tables(spark, root):
-    return Tables(spark, root)
+def tables(spark, root, servers=None):
+    """The exports under ``root``, of one, several or all servers."""
+    return Tables(spark, root, only=servers)
 
 
 def latest(df, column):

@@ -36,8 +36,8 @@ def time_deltas(spark, root):
     return activity.time_deltas(t.sys_events, t.event_names, t.sys_stats)
 
 
-def _system_events(spark, root, corrected):
-    t = tables(spark, root)
+def _system_events(spark, root, corrected, servers=None):
+    t = tables(spark, root, servers)
     return activity.system_events(t.snaps, t.sys_events, t.event_names, t.sys_stats,
                                   t.servers, corrected=corrected)
 
@@ -59,14 +59,17 @@ def system_events_by_host(spark, root):
                                           t.event_names, t.sys_stats)
 
 
-def activity_by_class(spark, root, start=None, end=None, classes=None):
-    """Load chart: active sessions per wait class at each snapshot time."""
-    return activity.activity_by_class(_system_events(spark, root, False), start, end, classes)
+def activity_by_class(spark, root, start=None, end=None, classes=None, servers=None):
+    """Load chart: active sessions per wait class at each snapshot time.
+
+    ``servers`` names one or several servers (default: the fleet); only theirs is read.
+    """
+    return activity.activity_by_class(_system_events(spark, root, False, servers), start, end, classes)
 
 
-def activity_by_class_corrected(spark, root, start=None, end=None, classes=None):
+def activity_by_class_corrected(spark, root, start=None, end=None, classes=None, servers=None):
     """Load chart over the corrected session figures."""
-    return activity.activity_by_class(_system_events(spark, root, True), start, end, classes)
+    return activity.activity_by_class(_system_events(spark, root, True, servers), start, end, classes)
 
 
 def db_time_breakdown(spark, root):

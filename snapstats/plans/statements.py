@@ -7,8 +7,8 @@ from snapstats.plans.common import tables
 from snapstats.session import shared_dir
 
 
-def _summary(spark, root, corrected):
-    t = tables(spark, root)
+def _summary(spark, root, corrected, servers=None):
+    t = tables(spark, root, servers)
     return st.sql_summary(t.snaps, t.db_instances, t.sql_stats, t.command_types, t.servers,
                           corrected=corrected)
 
@@ -54,14 +54,14 @@ def execution_rate_corrected(spark, root, start=None, end=None):
     return _rate(spark, root, True, start, end)
 
 
-def top_sql(spark, root, start=None, end=None, n=100):
-    """Top statements per server by elapsed time."""
-    return st.top_sql(_summary(spark, root, False), start, end, n)
+def top_sql(spark, root, start=None, end=None, n=100, servers=None):
+    """Top statements per server by elapsed time, of one, several or all ``servers``."""
+    return st.top_sql(_summary(spark, root, False, servers), start, end, n)
 
 
-def top_sql_corrected(spark, root, start=None, end=None, n=100):
+def top_sql_corrected(spark, root, start=None, end=None, n=100, servers=None):
     """Top statements per server by elapsed time, from restart-safe deltas."""
-    return st.top_sql(_summary(spark, root, True), start, end, n)
+    return st.top_sql(_summary(spark, root, True, servers), start, end, n)
 
 
 def top_sql_bands(spark, root, start=None, end=None, n=100):

@@ -7,6 +7,7 @@ and a type mismatch fails at read time instead of deep inside a report.
 
 import os
 
+from snapstats.functions import select_servers
 from snapstats.schemas import SCHEMAS
 
 
@@ -29,17 +30,20 @@ class Tables:
     """Lazy accessor for the exports under one folder: ``tables.snaps`` etc.
 
     Every attribute is a fresh lazy DataFrame; nothing is read until an action.
+    ``only`` restricts all tables with a server column to one or several servers.
     """
 
-    def __init__(self, spark, root, layout=EXPORT_LAYOUT):
+    def __init__(self, spark, root, layout=EXPORT_LAYOUT, only=None):
         self.spark = spark
         self.root = root
         self.layout = layout
+        self.only = only
 
     def __getattr__(self, name):
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name, self.layout)
+            return self[name]
         raise AttributeError(name)
 
     def __getitem__(self, name):
-        return read_table(self.spark, self.root, name, self.layout)
+        rows = read_table(self.spark, self.root, name, self.layout)
+        return select_servers(rows, self.only) if "server" in rows.columns else rows
