@@ -4,6 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snapstats.functions import business_hours, hundredths, in_range, round_div, utc_to_local
+from snapstats.schemas import INSTANCE, SNAPSHOT
 
 # Wait classes with a column of their own in the wide load table, and the columns.
 PIVOT_CLASSES = [
@@ -145,3 +146,41 @@ def wait_class_trend(chart):
     return out.select(
         "server", "day", F.date_format("day", "EEEE").alias("weekday"), "wait_class", "mean",
         "prior_mean", (F.col("mean") - F.col("prior_mean")).cast("decimal(18,2)").alias("change"))
+
+
+def hourly_load(breakdown, snaps):
+    """Summed load and number of snapshots per instance and clock hour, local time."""
+    times = snaps.select(*SNAPSHOT, "snap_time").dropDuplicates(SNAPSHOT)
+    hour = F.to_date("snap_time").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("snap_time"))
+    return breakdown.join(times, SNAPSHOT).groupBy(*INSTANCE, hour.alias("hour")).agg(
+        F.sum(F.col("aas").cast("double")).alias("total"), F.count("aas").alias("n"))
+
+
+def forecast_load(hourly, horizon=168):
+    """Expected load per instance and hour, for the last ``horizon`` hours and the next ones.
+
+    The forecast is the mean load at the same hour of day, or at all hours where that one
+    was never seen.  That for the last hours (``is_test``) uses earlier rows only, so it can be
+    compared with ``actual_aas``.  Instances without earlier rows are left out.  ``hourly``
+    comes from :func:`hourly_load` and is read several times.
+    """
+    ends = hourly.groupBy(*INSTANCE).agg(F.max("hour").alias("latest"))
+    earlier = F.col("hour") <= F.col("latest") - F.make_dt_interval(hours=F.lit(horizon))
+    spread = hourly.join(ends, INSTANCE).select(
+        *INSTANCE, F.hour("hour").alias("hour_of_day"), "total", "n",
+        F.explode(F.when(earlier, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False))))
+        .alias("is_test"))
+    by_hour = spread.groupBy(*INSTANCE, "is_test", "hour_of_day").agg(
+        (F.sum("total") / F.sum("n")).alias("same_hour"))
+    overall = spread.groupBy(*INSTANCE, "is_test").agg((F.sum("total") / F.sum("n")).alias("any_hour"))
+    known = overall.filter("is_test").select(*INSTANCE)
+    step = F.explode(F.sequence(F.lit(1 - horizon), F.lit(horizon)))
+    grid = ends.join(known, INSTANCE, "left_semi").select(*INSTANCE, "latest", step.alias("step")).select(
+        *INSTANCE, (F.col("latest") + F.make_dt_interval(hours=F.col("step"))).alias("hour"),
+        (F.col("step") <= 0).alias("is_test")).withColumn("hour_of_day", F.hour("hour"))
+    actual = hourly.select(*INSTANCE, "hour", (F.col("total") / F.col("n")).alias("actual_aas"))
+    return (grid.join(actual, [*INSTANCE, "hour"], "left")
+                .join(by_hour, [*INSTANCE, "is_test", "hour_of_day"], "left")
+                .join(overall, [*INSTANCE, "is_test"])
+                .select(*INSTANCE, "hour", "is_test", "actual_aas",
+                        F.greatest(F.coalesce("same_hour", "any_hour"), F.lit(0.0)).alias("forecast_aas")))

@@ -1,8 +1,9 @@
 """Chart-shaped load jobs built on the load chart and session relations."""
 
-from snapstats.operators import series
+from snapstats.operators import activity, series
 from snapstats.plans.common import tables
 from snapstats.plans.load import _system_events, activity_by_class, activity_by_class_corrected
+from snapstats.session import shared_dir
 
 
 def activity_pivot(spark, root, start=None, end=None):
@@ -47,3 +48,13 @@ def wait_class_trend(spark, root):
     Built on the corrected load chart, so restarts and the residual do not distort it.
     """
     return series.wait_class_trend(activity_by_class_corrected(spark, root))
+
+
+def forecast_load(spark, root):
+    """Hourly load expected of every instance for the coming week, with a test on the last."""
+    t = tables(spark, root)
+    breakdown = activity.db_time_breakdown(t.snaps, t.sys_events, t.event_names, t.sys_stats)
+    # one small row per instance and hour, found once
+    path = shared_dir(spark, "hourly-load")
+    series.hourly_load(breakdown, t.snaps).write.parquet(path)
+    return series.forecast_load(spark.read.parquet(path))
