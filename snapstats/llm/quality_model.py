@@ -61,7 +61,7 @@ def tree_paths(description: str) -> set[Rule]:
     for line in description.splitlines():
         found = re.match(r"( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", line)
         if found:
-            depth = (len(found[1]) - 4) // 1
+            depth = len(found[1])
             above = [(d, c) for d, c in above if d < depth]
             above.append((depth, (int(found[2]), found[3], float(found[4]))))
             rules.add(frozenset(c for _, c in above))

@@ -18,14 +18,13 @@ RATIOS = {
 }
 
 
-def _repeated_words(words: Column, n_words: Column) -> Column:
-    """Words in runs of REPEAT_WORDS words that occur more than once in the text."""
+def _run_hashes(words: Column, n_words: Column) -> Column:
+    """A hash of every run of REPEAT_WORDS words; null if there is one at most."""
     k = REPEAT_WORDS
-    runs = F.when(
+    return F.when(
         n_words > k,
         F.transform(F.sequence(F.lit(1), n_words - k + 1), lambda i: F.xxhash64(F.slice(words, i, k))),
     )
-    return runs
 
 
 def with_counts(documents: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def with_counts(documents: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "_runs": _repeated_words(F.col("_words"), F.size("_words")),
+        "_runs": _run_hashes(F.col("_words"), F.size("_words")),
     }).drop("_lines", "_words")
     # only texts with an equal pair of runs need them sorted to find which
     rows = rows.withColumn("_sorted", F.when(
@@ -69,8 +68,3 @@ def with_counts(documents: DataFrame) -> DataFrame:
         F.lit(0).cast("long"), lambda total, n: total + n,
     )
     return rows.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_at")
-
-
-def with_ratios(counts: DataFrame, ratios: dict[str, str] = RATIOS) -> DataFrame:
-    """The array ``x`` of measures in the order of ``ratios``, from the counts."""
-    return counts.withColumn("x", F.array(*(F.expr(f"cast({e} AS double)") for e in ratios.values())))
