@@ -2,13 +2,18 @@
 
 A passage and a template are reduced to lower-case words. Their similarity is the Dice
 coefficient of their sets of word pairs: twice the shared pairs over the sum of both sizes.
-As the shared pairs can't outnumber the smaller set, a passage whose size differs too much
-from a template's can't reach the threshold, and is never compared with it.
+Passages are the lines of a text, the whole text, and every run of as many words as a
+template has.
+
+A similar passage shares so many of a template's pairs that it can't lack all of a few
+chosen ones. Most texts have none of these and are done after one look at their pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, functions as F
 
 #: Usual statements that put a text under a licence, by the licence's SPDX identifier.
 STATEMENTS = {
@@ -27,66 +32,137 @@ STATEMENTS = {
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright to this work. CC0 1.0.",
 }
 LEAST_SIMILARITY = 0.8
+#: Matches sort by ``loss``: how many pairs a match lies above the least similarity, negated.
+_NO_MATCH = "CAST(array() AS array<struct<loss: double, licence: string, first: int, last: int, similarity: double>>)"
+
 
+def _with(name: str, value: str, use: str) -> str:
+    """``use``, in which ``name`` stands for a value that is computed once."""
+    return f"get(transform(array({value}), {name} -> {use}), 0)"
 
-def plain_words(text: Column) -> Column:
+
+def _words(text: str) -> str:
     """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    # the lower case of a dotted capital I has a mark that would cut the word
+    return rf"array_remove(split(lower(replace({text}, 'İ', 'i')), r'[^\p{{L}}\p{{N}}]+'), '')"
+
+
+def _pairs(words: str) -> str:
+    """All neighbouring words in order, each pair as one text."""
+    return f"transform(slice({words}, 2, greatest(size({words}) - 1, 0)), (word, i) -> concat(get({words}, i), ' ', word))"
+
+
+def _one_of(pairs: Iterable[str]) -> str:
+    return "IN (" + ", ".join(f"'{p}'" for p in pairs) + ")"
+
+
+def _least_shared(size: int, least: float) -> int:
+    """How many of a template's pairs every similar passage has."""
+    return next(s for s in range(1, size + 1) if 2 * s / (size + s) >= least)
 
 
-def word_pairs(words: Column) -> Column:
-    """The set of neighbouring words, each pair as one text."""
-    return F.array_distinct(F.transform(
-        F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-        lambda word, i: F.concat_ws(" ", F.get(words, i), word),
-    ))
+def _match(licence: str, first: str, last: str, shared: str, sizes: str, least: float) -> str:
+    return (
+        f"named_struct('loss', {least}D * {sizes} - 2 * {shared}, 'licence', {licence}, 'first', {first}, 'last', {last}, "
+        f"'similarity', 2D * {shared} / {sizes})"
+    )
+
+
+def _similar(pairs: str, first: str, last: str, forms: str, least: float) -> str:
+    """Matches of one passage, given its distinct pairs, with all templates."""
+    sizes = f"(size(t.pairs) + size({pairs}))"
+    near = f"filter({forms}, t -> 2D * least(size(t.pairs), size({pairs})) / {sizes} >= {least}D)"
+    match = _match("t.licence", first, last, "shared", sizes, least)
+    return (
+        f"filter(transform({near}, t -> {_with('shared', f'size(array_intersect({pairs}, t.pairs))', match)}), "
+        f"m -> m.similarity >= {least}D)"
+    )
+
+
+def _runs(licence: str, n_words: int, pairs: list[str], least: float) -> str:
+    """Runs of ``n_words`` words that are similar to a template; of overlapping ones, the best.
+
+    The run moves on pair by pair. A pair counts when it enters, unless the run has it
+    already, and no longer when it leaves, unless the run has it again.
+    """
+    length, known = n_words - 1, _one_of(pairs)
+
+    def seen(end: str) -> str:
+        first, sizes, last = f"({end} - {length - 1})", f"({len(pairs)} + z.own)", "get(z.found, size(z.found) - 1)"
+        new = f"array({_match(f"'{licence}'", first, f'{end} + 2', 'z.shared', sizes, least)})"
+        return (
+            f"CASE WHEN {first} < 0 OR 2D * z.shared / {sizes} < {least}D THEN z.found "
+            f"WHEN coalesce({last}.last <= {first}, true) THEN concat(z.found, {new}) "
+            f"WHEN 2D * z.shared / {sizes} > {last}.similarity THEN concat(slice(z.found, 1, size(z.found) - 1), {new}) "
+            "ELSE z.found END"
+        )
+
+    enters, left = f"x.before <= x.at - {length}", f"get(_places, x.at - {length})"
+    leaves = f"coalesce({left}.after >= x.at, false)"
+    return f"""
+        CASE WHEN size(_places) >= {length} AND size(filter(_distinct, p -> p {known})) >= {_least_shared(len(pairs), least)}
+        THEN aggregate(
+            _places, named_struct('own', 0, 'shared', 0, 'found', {_NO_MATCH}),
+            (z, x) -> named_struct(
+                'own', z.own + int({enters}) - int({leaves}),
+                'shared', z.shared + int({enters} AND x.pair {known}) - int({leaves} AND {left}.pair {known}),
+                'found', {seen("(x.at - 1)")}
+            ),
+            z -> {seen("(size(_places) - 1)")}
+        ) ELSE {_NO_MATCH} END"""
 
 
 def find_licences(
-    documents: DataFrame, templates: dict[str, str] = STATEMENTS, least: float = LEAST_SIMILARITY
+    documents: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = LEAST_SIMILARITY
 ) -> DataFrame:
     """Documents with ``licences``: an array of (licence, similarity, passage).
 
-    Passages are the lines of a text, or the whole text if no line matches. For each passage
-    with a similarity of ``least`` or more, the most similar template counts (ties: the
-    first by name). The order is that of the text. Null and empty texts have an empty array;
-    templates of fewer than two words match nothing. A column ``licences`` is replaced;
-    other columns stay, and so do repeated rows.
+    ``templates`` are (licence, text), by default all that are known here. Passages with a
+    similarity of ``least`` or more count. Of those that overlap, the one stays that lies the
+    most pairs above it, so that a licence's text comes before the statements in it (ties:
+    the first by name). The order is that of the text. Null and empty texts have an empty
+    array; templates of fewer than two words match nothing. A column ``licences`` is
+    replaced; other columns stay, and so do repeated rows.
     """
-    spark = documents.sparkSession
-    known = spark.createDataFrame(sorted(templates.items()), "licence string, text string").select(
-        "licence", word_pairs(plain_words(F.col("text"))).alias("pairs")
-    ).where("size(pairs) > 0").collect()
+    texts = documents.sparkSession.createDataFrame(
+        sorted(STATEMENTS.items() if templates is None else templates), "licence string, text string"
+    )
+    known = [
+        (t.licence, len(t.words), list(dict.fromkeys(f"{a} {b}" for a, b in zip(t.words, t.words[1:]))))
+        for t in texts.select("licence", F.expr(_words("text")).alias("words")).collect() if len(t.words or []) > 1
+    ]
     if not known:
-        return documents.withColumn("licences", F.expr("cast(array() AS array<struct<licence: string, similarity: double, passage: string>>)"))
-    forms = F.array(*(
-        F.struct(F.lit(t.licence).alias("licence"), F.array(*map(F.lit, t.pairs)).alias("pairs")) for t in known
-    ))
-    smallest, largest = (f(len(t.pairs) for t in known) for f in (min, max))
-    low, high = least / (2 - least), (2 - least) / least
-
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    passages = F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines)
-    # a pair takes two words at least: long prose is left out before it is cut into words
-    longest = int(largest * high) + 1
-    short = F.filter(passages, lambda p: F.size(F.split(p, r"\s+", longest + 20)) < longest + 20)
-    rows = documents.withColumn("_passages", F.transform(
-        short, lambda p: F.struct(p.alias("passage"), word_pairs(plain_words(p)).alias("pairs"))
-    ))
-    rows = rows.withColumn("_passages", F.filter(
-        "_passages", lambda p: F.size(p.pairs).between(smallest * low, largest * high)
-    ))
-
-    def best(p: Column) -> Column:
-        near = F.filter(forms, lambda t: F.size(t.pairs).between(F.size(p.pairs) * low, F.size(p.pairs) * high))
-        scored = F.transform(near, lambda t: F.struct(
-            (-2 * F.size(F.array_intersect(p.pairs, t.pairs)) / (F.size(p.pairs) + F.size(t.pairs))).alias("less"),
-            t.licence.alias("licence"),
-        ))
-        first = F.array_min(scored)
-        return F.struct(first["licence"].alias("licence"), (-first["less"]).alias("similarity"), p.passage.alias("passage"))
-
-    found = F.filter(F.transform("_passages", best), lambda m: m.similarity >= least)
-    rows = rows.withColumn("licences", found).drop("_passages")
-    lines_only = F.filter("licences", lambda m: m.passage != F.col("text"))
-    return rows.withColumn("licences", F.when(F.size(lines_only) > 0, lines_only).otherwise(F.col("licences")))
+        return documents.withColumn("licences", F.expr("CAST(array() AS array<struct<licence: string, similarity: double, passage: string>>)"))
+    # a similar passage has one of these at least; long pairs are the rarest in other texts
+    signs = {p for _, _, pairs in known for p in sorted(pairs, key=len)[_least_shared(len(pairs), least) - 1 :]}
+    forms = "array(" + ", ".join(
+        f"named_struct('licence', '{licence}', 'pairs', split('{'|'.join(pairs)}', '[|]'))" for licence, _, pairs in known
+    ) + ")"
+
+    has_sign = f"CASE WHEN exists(pairs, p -> p {_one_of(sorted(signs))}) THEN pairs ELSE CAST(array() AS array<string>) END"
+    rows = documents.withColumn("_pairs", F.expr(_with("words", _words("text"), _with("pairs", _pairs("words"), has_sign))))
+    place = """named_struct(
+        'at', x.at, 'pair', x.pair,
+        'before', IF(get(o, i - 1).pair = x.pair, get(o, i - 1).at, -2147483647),
+        'after', IF(get(o, i + 1).pair = x.pair, get(o, i + 1).at, 2147483647))"""
+    in_order = "sort_array(transform(_pairs, (p, i) -> named_struct('pair', p, 'at', i)))"
+    rows = rows.withColumns({
+        "_places": F.expr(_with("o", in_order, f"sort_array(transform(o, (x, i) -> {place}))")),
+        "_distinct": F.array_distinct("_pairs"),
+    })
+    line = _with("words", _words("line"), _with("pairs", f"array_distinct({_pairs('words')})", f"""named_struct(
+        'at', z.at + size(words), 'found', concat(z.found, {_similar("pairs", "z.at", "z.at + size(words)", "_forms", least)}))"""))
+    lines = f"aggregate(split(text, '\n'), named_struct('at', 0, 'found', {_NO_MATCH}), (z, line) -> {line}, z -> z.found)"
+    whole = _similar("_distinct", "0", "size(_places) + 1", "_forms", least)
+    runs = ", ".join(_runs(*t, least) for t in known)
+    found = f"CASE WHEN size(_places) > 0 THEN sort_array(concat({lines}, {whole}, {runs})) ELSE {_NO_MATCH} END"
+    rows = rows.withColumn("_found", F.expr(found.replace("_forms", forms)))
+    apart = f"""aggregate(_found, {_NO_MATCH}, (chosen, m) ->
+        IF(exists(chosen, c -> c.first < m.last AND m.first < c.last), chosen, concat(chosen, array(m))))"""
+    passage = r"""concat(
+        array_join(slice(parts, m.first + 1, m.last - m.first - 1), ''), regexp_extract(get(parts, m.last - 1), r'^\S+', 0))"""
+    parts = r"IF(size(_found) > 0, regexp_extract_all(text, r'[\p{L}\p{N}]+[^\p{L}\p{N}]*', 0), CAST(array() AS array<string>))"
+    in_text = f"array_sort({apart}, (a, b) -> a.first - b.first)"
+    licences = _with("parts", parts, f"""transform({in_text}, m -> named_struct(
+        'licence', m.licence, 'similarity', m.similarity, 'passage', {passage}))""")
+    return rows.withColumn("licences", F.expr(licences)).drop("_pairs", "_places", "_distinct", "_found")

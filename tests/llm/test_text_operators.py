@@ -189,6 +189,29 @@ def test_licence_similarity_equals_plain_dice(spark):
         assert [(m.licence, m.similarity) for m in r.licences] == ([(best[1], -best[0])] if -best[0] >= 0.8 else [])
 
 
+def test_licence_passages_at_the_least_similarity_and_repeated_ones(spark):
+    lines = ["CC BY-SA 4.0", "CC BY-NC 4.0", "the 3-clause BSD License", "Released under the MIT License. " * 12]
+    found = licences.find_licences(spark.createDataFrame([(i, f"Some prose.\n{x}\nx") for i, x in enumerate(lines)], "i int, text string"))
+    got = {r.i: [(m.licence, m.similarity) for m in r.licences] for r in found.collect()}
+    assert got == {0: [("CC-BY-SA-4.0", 0.8)], 1: [("CC-BY-NC-4.0", 0.8)], 2: [("BSD-3-Clause", 0.8)], 3: [("MIT", 1.0)] * 12}
+
+
+def test_licence_runs_equal_plain_windows(spark):
+    pick = random.Random(5)
+    template = "a b c a b d e f a c"
+    pairs = lambda words: set(zip(words, words[1:]))
+    own, texts = pairs(template.split()), []
+    for _ in range(150):
+        words = [pick.choice("xyab") for _ in range(6)] + template.split() * pick.choice([1, 2]) + [pick.choice("xyab") for _ in range(6)]
+        words[pick.randrange(len(words))] = pick.choice("abcx")
+        texts.append(" ".join(words))
+    for r in licences.find_licences(spark.createDataFrame([(x,) for x in texts], "text string"), [("T", template)]).collect():
+        words = r.text.split()
+        runs = [pairs(words[i : i + 10]) for i in range(len(words) - 9)]
+        best = max(2 * len(own & run) / (len(own) + len(run)) for run in runs)
+        assert max((m.similarity for m in r.licences), default=0) == (best if best >= 0.8 else 0)
+
+
 def test_empty_tables(spark):
     none, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, quality int")
     items = spark.createDataFrame([], "item_id long, text string")
