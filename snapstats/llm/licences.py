@@ -1,4 +1,4 @@
-"""Licence statements in documents, found by their similarity to templates.
+"""Licence statements, headers and texts in documents, found by their similarity to templates.
 
 A passage and a template are reduced to lower-case words. Their similarity is the Dice
 coefficient of their sets of word pairs: twice the shared pairs over the sum of both sizes.
@@ -12,6 +12,7 @@ chosen ones. Most texts have none of these and are done after one look at their
 from __future__ import annotations
 
 from collections.abc import Iterable
+from importlib import resources
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -31,11 +32,42 @@ STATEMENTS = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright to this work. CC0 1.0.",
 }
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {0} as published by "
+    "the Free Software Foundation, either version {1} of the License, or (at your option) any later version. "
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {0} for more details."
+)
+#: Notices that the licences ask for at the top of a file.
+HEADERS = {
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+        'on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for '
+        "the specific language governing permissions and limitations under the License."
+    ),
+    "GPL-3.0": _GNU.format("GNU General Public License", 3),
+    "GPL-2.0": _GNU.format("GNU General Public License", 2),
+    "LGPL-3.0": _GNU.format("GNU Lesser General Public License", 3),
+    "LGPL-2.1": _GNU.format("GNU Lesser General Public License", "2.1"),
+    "AGPL-3.0": _GNU.format("GNU Affero General Public License", 3),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ),
+}
 LEAST_SIMILARITY = 0.8
 #: Matches sort by ``loss``: how many pairs a match lies above the least similarity, negated.
 _NO_MATCH = "CAST(array() AS array<struct<loss: double, licence: string, first: int, last: int, similarity: double>>)"
 
 
+def known_templates() -> list[tuple[str, str]]:
+    """(licence, text) of all statements, headers and licence texts."""
+    files = (resources.files(__package__) / "licence_texts").iterdir()
+    return [*STATEMENTS.items(), *HEADERS.items(), *((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files)]
+
+
 def _with(name: str, value: str, use: str) -> str:
     """``use``, in which ``name`` stands for a value that is computed once."""
     return f"get(transform(array({value}), {name} -> {use}), 0)"
@@ -125,7 +157,7 @@ def find_licences(
     replaced; other columns stay, and so do repeated rows.
     """
     texts = documents.sparkSession.createDataFrame(
-        sorted(STATEMENTS.items() if templates is None else templates), "licence string, text string"
+        sorted(known_templates() if templates is None else templates), "licence string, text string"
     )
     known = [
         (t.licence, len(t.words), list(dict.fromkeys(f"{a} {b}" for a, b in zip(t.words, t.words[1:]))))

@@ -196,6 +196,16 @@ def test_licence_passages_at_the_least_similarity_and_repeated_ones(spark):
     assert got == {0: [("CC-BY-SA-4.0", 0.8)], 1: [("CC-BY-NC-4.0", 0.8)], 2: [("BSD-3-Clause", 0.8)], 3: [("MIT", 1.0)] * 12}
 
 
+def test_licence_texts_and_statements_anywhere_in_a_text(spark):
+    prose = " ".join(f"w{i}" for i in range(300))
+    texts = [(name, f"{prose} {text}\n{prose}") for name, text in licences.known_templates()]
+    found = licences.find_licences(spark.createDataFrame(texts, "name string, text string")).collect()
+    assert len(found) == len(texts) > 25
+    for r in found:
+        assert [(m.licence, m.similarity) for m in r.licences] == [(r.name, 1.0)]
+        assert r.licences[0].passage in r.text
+
+
 def test_licence_runs_equal_plain_windows(spark):
     pick = random.Random(5)
     template = "a b c a b d e f a c"
