@@ -15,8 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import product
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window, functions as F
 
 from snapstats.llm.tables import stored
 
@@ -125,21 +128,57 @@ def render(turns: list[tuple[str, str]]) -> str:
     return "".join(f"{text}\n" * bool(text) if role == "+" else f"<|{role}|>\n{text}\n" for role, text in turns)
 
 
+def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the rows of each conversation from 0; the rows of one follow each other."""
+    last, seen = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids = batch["conv_id"]
+        keys = np.stack([pc.fill_null(ids, 0).to_numpy(False), pc.is_null(ids).to_numpy(False)], axis=1)
+        begins = np.append(last is None or (keys[0] != last).any(), (keys[1:] != keys[:-1]).any(axis=1))
+        at = np.arange(len(keys))
+        number = at - np.maximum.accumulate(np.where(begins, at, -seen))
+        last, seen = keys[-1], int(number[-1]) + 1
+        yield batch.append_column("number", pa.array(number))
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Turns with their ``number`` in the conversation, however long that is.
+
+    All turns are sorted into ranges, and each range is numbered by itself. Only the
+    conversation that a range begins with can have turns in earlier ones; their count is added.
+    """
+    order = ["conv_id", "turn", "role", "text"]
+    ranges = turns.repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = ranges.withColumn("number", F.lit(0).cast("long")).schema
+    rows = stored(ranges.mapInArrow(_count_rows, schema).withColumn("range", F.spark_partition_id()))
+    earlier = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("conv_id", "range").agg(F.count("*").alias("n"))
+    begun = counts.select(
+        F.col("conv_id").alias("_conv_id"), F.col("range").alias("_range"), F.sum("n").over(earlier).alias("_before")
+    ).where("_before > 0")  # one row for each range at most
+    on = (F.col("range") == F.col("_range")) & F.col("conv_id").eqNullSafe(F.col("_conv_id"))
+    return rows.join(F.broadcast(begun), on, "left").select(
+        *order, (F.col("number") + F.coalesce("_before", F.lit(0))).alias("number")
+    )
+
+
 def repaired_chats(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """(conv_id, part, text, n_turns, cost): every conversation, repaired and rendered.
 
     Turns go by ``turn`` (ties by role and text; nulls first), and exact repeats count once.
     Unknown and null roles can take any role, null texts are empty. ``part`` numbers the
-    stretches of ``part_turns`` turn numbers that hold turns; most conversations have one.
+    stretches of ``part_turns`` turns; most conversations have one.
     Their texts in order are the whole rendering. ``n_turns`` counts the legal turns that
     begin in the part, and ``cost`` is that of the whole conversation. Other columns are not
     read.
     """
     turns = conversations.select(
-        "conv_id", F.col("turn").cast("long"), "role", F.coalesce("text", F.lit("")).alias("text")
+        F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", F.coalesce("text", F.lit("")).alias("text")
     ).distinct()
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-(2**62))).alias("part")
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    part = F.floor(F.col("number") / part_turns).alias("part")
+    parts = _numbered(turns).groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

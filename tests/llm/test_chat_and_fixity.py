@@ -71,6 +71,19 @@ def test_parts_give_the_same_text_as_a_whole(spark):
     assert chat.repaired_chats(chats.limit(0)).count() == 0
 
 
+def test_parts_hold_so_many_turns_whatever_their_numbers(spark):
+    rows = [(None, i % 3, "user", f"a{i}") for i in range(95)] + [(7, None, "assistant", f"b{i}") for i in range(41)]
+    rows += [(i, 0, "user", "short") for i in range(100, 130)]
+    chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    done = chat.repaired_chats(chats, 10).collect()
+    for conv_id, size in ((None, 95), (7, 41), (100, 1)):
+        own = sorted((r for r in done if r.conv_id == conv_id), key=lambda r: r.part)
+        texts = [[x for x in r.text.splitlines() if x and not x.startswith("<|")] for r in own]
+        assert [len(x) for x in texts] == [min(10, size - i) for i in range(0, size, 10)]
+        want = sorted((r for r in rows if r[0] == conv_id), key=lambda r: (r[1] or 0, r[3]))
+        assert [x for part in texts for x in part] == [r[3] for r in want]
+
+
 def test_audit_finds_exactly_the_damage(spark):
     records = [(i, f"http://example.com/{i}", "body " * (i % 90), 0) for i in range(700)] + [(None, None, None, 0)]
     pages = spark.createDataFrame(records, "page_id long, url string, html string, digest int")
