@@ -18,8 +18,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1024 tokens."""
     pieces = packing.token_pieces(_table(spark, folder, "documents"), packing.default_vocabulary())
-    # the packing needs lengths only, so the ids' checksum travels in their place
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(pieces).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,6 +132,14 @@ def test_token_ids_equal_the_tokenizer(spark):
         assert [o for o, _ in sorted(place)] == [0, *ends[:-1]] and ends[-1] <= 1024
 
 
+def test_packed_sequences_hold_their_token_ids(spark, monkeypatch):
+    packed, pack = [], packing.pack
+    monkeypatch.setattr(packing, "pack", lambda pieces: packed.append(pack(pieces)) or packed[0])
+    places = queries.best_fit_packing(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01").collect()
+    ids = {(r.sequence_id, r.offset): zlib.crc32(r.ids) for r in packed[0].select("sequence_id", "offset", "ids").collect()}
+    assert {(r.sequence_id, r.offset): r.ids_crc32 for r in places} == ids and len(ids) == len(places)
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_keeps_every_capacity(rule):
     lengths = np.random.default_rng(0).integers(1, 1025, 3000)
