@@ -6,7 +6,8 @@ gives the same name to the same run or pair and no name table is needed. Equal p
 thus get equal symbols, except near their ends, where the surroundings have a say. Each
 symbol carries the range of words that decided it: if that range lies in a passage, every
 copy of the passage has the symbol. A long window whose inner symbols occur in one document
-only can therefore not be a repeat; the windows that remain are compared by their words.
+only can therefore not be a repeat; the windows that remain are compared by 64-bit hashes of
+their words. Two different windows with one hash would count as a repeat.
 """
 
 from __future__ import annotations
