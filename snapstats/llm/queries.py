@@ -51,7 +51,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and place of every document after a full shuffle into 40 shards."""
-    rows = shuffling.shuffled_shards(_table(spark, folder, "documents").select("doc_id", "text"), SHARDS)
+    rows = shuffling.shuffled_shards(_table(spark, folder, "documents"), SHARDS)
     return rows.select(
         "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot", shuffling.shard_of(SHARDS + 1, shuffling.SEED).alias("grown_shard"),

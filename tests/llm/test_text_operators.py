@@ -170,6 +170,15 @@ def test_shuffled_shards(spark):
     assert all(r.b in (r.a, 5) for r in moved) and 350 < sum(r.b == 5 for r in moved) < 650
 
 
+def test_shards_hold_all_columns(spark, monkeypatch):
+    written, shuffle = [], shuffling.shuffled_shards
+    monkeypatch.setattr(shuffling, "shuffled_shards", lambda *a: written.append(shuffle(*a)) or written[0])
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    queries.shuffled_shards(spark, folder)
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    assert written[0].select(documents.columns).exceptAll(documents).count() == 0 and written[0].count() == documents.count()
+
+
 def test_licences(spark):
     texts = [
         "Some prose here.\nReleased under the MIT license", "LICENSED UNDER THE APACHE LICENSE -- version 2.0", None, "",
