@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from snapstats.llm import chat, decontaminate, licences, near_duplicates, packing, quality_model, quality_rules, shuffling, substrings
+from snapstats.llm import (
+    chat, decontaminate, licences, minhash, near_duplicates, packing, quality_model, quality_rules, shuffling, substrings,
+)
 from snapstats.llm.text_statistics import SPACE
 
 SHARDS = 40
@@ -84,3 +86,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document among those that share most of their word pairs, and whether it stays."""
+    groups = minhash.similar_documents(_table(spark, folder, "documents"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
