@@ -2,8 +2,8 @@
 
 Documents whose MinHash signatures agree in a whole band are candidates. A candidate pair's
 signatures are compared batch by batch: it is given up as soon as the chance that the sets
-are similar enough, given the matches so far, falls below a chosen bound. What survives all
-batches is decided by the sets themselves.
+are similar enough, given the matches so far, falls below a chosen bound. Pairs that survive
+all batches join documents to clusters, and within a cluster the sets themselves decide.
 """
 
 from __future__ import annotations
@@ -22,12 +22,12 @@ from snapstats.llm.words import SPACED, mix, scan, slices, whole_windows, window
 SHINGLE_WORDS = 2
 #: Least similarity of linked documents, in percent of the union of their sets.
 LEAST_PERCENT = 80
-#: A pair of the least similarity agrees in no band with a chance of 5 in 100 million.
-BANDS, BAND_SIZE = 32, 4
+#: A pair of the least similarity agrees in no band with a chance of 3 in a million.
+BANDS, BAND_SIZE = 32, 5
 #: Signature values compared at a time, and the chance at which a pair is given up.
 BATCH, MISS = 16, 1e-6
-#: While there are more untested pairs than this for each document in them, a few are tried first.
-PAIRS_EACH = 8
+#: Sets of a cluster that one task looks at together: their bytes and their number.
+BLOCK_BYTES, BLOCK_SETS = 16 << 20, 1000
 
 SEEDS = mix(np.arange(1, 2 * BANDS * BAND_SIZE + 1, dtype=np.uint64)).reshape(2, -1)
 
@@ -116,15 +116,17 @@ def fewest_matches(compared: int, least: float, miss: float) -> int:
     return compared
 
 
-def still_possible(a: np.ndarray, b: np.ndarray, least: float, miss: float = MISS) -> np.ndarray:
-    """Positions of the pairs of signatures that no batch rules out."""
+def still_possible(
+    values: np.ndarray, a: np.ndarray, b: np.ndarray, least: float, miss: float = MISS
+) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs (a, b) of signatures that no batch rules out, and their matches."""
     left, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-    for at in range(0, a.shape[1], BATCH):
-        to = at + BATCH
-        matches = matches + (a[left, at:to] == b[left, at:to]).sum(axis=1)
-        stay = matches >= fewest_matches(min(to, a.shape[1]), least, miss)
+    for at in range(0, values.shape[1], BATCH):
+        batch = np.ascontiguousarray(values[:, at : at + BATCH])
+        matches = matches + (batch[a[left]] == batch[b[left]]).sum(axis=1)
+        stay = matches >= fewest_matches(min(at + BATCH, values.shape[1]), least, miss)
         left, matches = left[stay], matches[stay]
-    return left
+    return left, matches
 
 
 def _numbers(values: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
@@ -137,115 +139,154 @@ def _numbers(values: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return data.view(kind), (ends - ends[0]) // size
 
 
-def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Pairs (a, b) with a column of ``nodes`` for either side, as two columns x and y."""
-    x = nodes.select(F.col("node").alias("a"), F.col(column).alias("x"))
-    y = nodes.select(F.col("node").alias("b"), F.col(column).alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
-
-
-def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
-    """The pairs (a, b) whose signatures don't rule out that their sets are similar."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x, y = (_numbers(batch[c], "u1")[0].reshape(batch.num_rows, -1) for c in "xy")
-                yield batch.select(["a", "b"]).take(pa.array(still_possible(x, y, percent / 100)))
-
-    return _with_both(pairs, nodes, "signature").mapInArrow(compare, "a long, b long")
-
-
-def confirmed_pairs(pairs: DataFrame, sets: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
-    """(a, b, similar) for each pair, decided by their whole sets."""
+def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(a, b, likely) for each pair: whether their signatures leave it possible that they are similar."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (x, i), (y, j) = (_numbers(batch[c], "<u8") for c in "xy")
-            similar = np.zeros(batch.num_rows, bool)
-            for row in range(batch.num_rows):
-                a, b = x[i[row] : i[row + 1]], y[j[row] : j[row + 1]]
-                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
-                    both = np.sort(np.concatenate([a, b]), kind="stable")
-                    common = int((both[1:] == both[:-1]).sum())
-                    similar[row] = 100 * common >= percent * (len(both) - common)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(similar)], ["a", "b", "similar"])
-
-    return _with_both(pairs, sets, "members").mapInArrow(compare, "a long, b long, similar boolean")
-
-
-def _member_sets(documents: DataFrame, rows: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
-    """(node, members) of the given nodes, read from one document of each."""
-    place = F.struct("doc_id", "text_key")
-    chosen = rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(place).alias("place"))
-    chosen = stored(chosen.select("place.doc_id", "place.text_key", "node"))
-    # rows repeated in full all match: one text of each node is enough
-    texts = match_rows(documents.select(F.col("doc_id").cast("long"), "text"), chosen, "inner")
-    texts = texts.groupBy("node").agg(F.any_value("text").alias("text"))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                codes, first = shingle_sets(part["text"], shingle)
-                members = pa.Array.from_buffers(
-                    pa.large_binary(), len(part), [None, pa.py_buffer(first.astype(np.int64) * 8), pa.py_buffer(codes)]
-                )
-                yield pa.RecordBatch.from_arrays([part["node"], members.cast(pa.binary())], ["node", "members"])
-
-    return texts.mapInArrow(read, "node long, members binary")
-
-
-def similar_sets(documents: DataFrame, rows: DataFrame, percent: int, shingle: int) -> DataFrame:
-    """(node, root) of all nodes connected to others by links of similar sets.
-
-    Large groups of similar sets would make a pair of nearly everything with everything.
-    So each bucket's members are compared with one of them first, and only pairs that the
-    links found don't connect yet are left for the next step: another round of that kind
-    while they are many, and then all of them.
+            n = batch.num_rows
+            if n:
+                values = np.concatenate([_numbers(batch[c], "u1")[0].reshape(n, -1) for c in "xy"])
+                likely = np.zeros(n, bool)
+                likely[still_possible(values, np.arange(n), np.arange(n, 2 * n), percent / 100)[0]] = True
+                yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(likely)], ["a", "b", "likely"])
+
+    x = nodes.select(F.col("node").alias("a"), F.col("signature").alias("x"))
+    y = nodes.select(F.col("node").alias("b"), F.col("signature").alias("y"))
+    both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
+    return both.mapInArrow(compare, "a long, b long, likely boolean")
+
+
+def likely_clusters(nodes: DataFrame, percent: int) -> DataFrame:
+    """(node, cluster) of all nodes that likely pairs connect to others.
+
+    Large groups of similar sets would make a pair of nearly everything with everything. So
+    each bucket's members are compared with one of them first, another one each time, and
+    only those that aren't connected yet stay. When that stops helping, few pairs are left:
+    all of them are compared.
     """
-    nodes = rows.where("node IS NOT NULL").dropDuplicates(["node"])
-    nodes = stored(nodes.select("node", "buckets", "signature"))
     dealt = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = dealt.groupBy("bucket").count().where("count > 1").select("bucket")
-    open_ = stored(dealt.join(shared, "bucket").select("bucket", "node", F.col("node").alias("root")))
-    sets = stored(_member_sets(documents, rows, open_.select("node").distinct(), shingle))
-    links = tested = None
+    met = stored(dealt.join(shared, "bucket").select("bucket", "node", F.col("node").alias("cluster")))
+    links = tested = clusters = None
     turn, before = 0, math.inf
     while True:
-        size = open_.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-            F.sum("n").alias("n"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")
+        size = met.groupBy("bucket", "cluster").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")
         )
         mixed = stored(size.where("pairs > 0"))
-        members, untested = mixed.agg(F.sum("n"), F.sum("pairs")).first()
-        if not members:
-            break
-        last = untested <= PAIRS_EACH * members or untested > before / 2
-        open_ = open_.join(mixed.select("bucket"), "bucket")
+        untested = mixed.agg(F.sum("pairs")).first()[0]
+        if not untested and clusters is not None:
+            return clusters
+        met = met.join(mixed.select("bucket"), "bucket")
+        last = untested is None or untested > before / 2
         if last:
-            other = open_.select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
-            met = open_.join(other, "bucket").where("node < other AND root != other_root")
+            other = met.select("bucket", F.col("node").alias("other"), F.col("cluster").alias("other_cluster"))
+            pairs = met.join(other, "bucket").where("node < other AND cluster != other_cluster")
         else:
-            chance = F.struct(F.xxhash64(F.lit(turn), "node"), F.col("node").alias("other"), F.col("root").alias("other_root"))
-            leader = open_.groupBy("bucket").agg(F.min(chance).alias("leader"))
-            met = open_.join(leader, "bucket").select("node", "root", "leader.*").where("root != other_root")
-        pairs = met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+            chance = F.struct(F.xxhash64(F.lit(turn), "node"), F.col("node").alias("other"), F.col("cluster").alias("other_cluster"))
+            leader = met.groupBy("bucket").agg(F.min(chance).alias("leader"))
+            pairs = met.join(leader, "bucket").select("node", "cluster", "leader.*").where("cluster != other_cluster")
+        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        found = stored(confirmed_pairs(likely_pairs(pairs, nodes, percent), sets, percent))
-        new = found.where("similar").select("a", "b")
+        found = stored(likely_pairs(pairs, nodes, percent))
+        new, failed = found.where("likely").select("a", "b"), found.where("NOT likely").select("a", "b")
         links = new if links is None else links.unionByName(new)
-        if last:
-            break
-        failed = found.where("NOT similar").select("a", "b")
         tested = failed if tested is None else tested.unionByName(failed)
-        known = components(links).withColumnRenamed("root", "known")
-        open_ = stored(open_.drop("root").join(known, "node", "left").select(
-            "bucket", "node", F.coalesce("known", "node").alias("root")
+        clusters = components(links).withColumnRenamed("root", "cluster")
+        clusters = clusters.unionByName(clusters.select(F.col("cluster").alias("node"), "cluster").distinct())
+        if last:
+            return clusters
+        met = stored(met.drop("cluster").join(clusters, "node", "left").select(
+            "bucket", "node", F.coalesce("cluster", "node").alias("cluster")
         ))
         turn, before = turn + 1, untested
-    if links is None:
-        return nodes.select("node", F.col("node").alias("root")).limit(0)
-    return components(links)
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` of their union."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
+def similar_in(sets: list[np.ndarray], values: np.ndarray, block: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all similar sets, confirmed on the sets; the likeliest are tried first.
+
+    Only sets of different blocks are compared if there are two. Sets that are connected
+    already need no further link.
+    """
+    a, b = np.triu_indices(len(sets), 1)
+    if block.min() != block.max():
+        across = block[a] != block[b]
+        a, b = a[across], b[across]
+    left, matches = still_possible(values, a, b, percent / 100)
+    left = left[np.argsort(-matches, kind="stable")]
+    a, b = a[left], b[left]
+    root, links = np.arange(len(sets)), []
+    for at in range(0, len(a), 5000):
+        part = slice(at, at + 5000)
+        apart = np.flatnonzero(root[a[part]] != root[b[part]]) + at
+        for i, j in zip(a[apart].tolist(), b[apart].tolist()):
+            if root[i] != root[j] and _similar(sets[i], sets[j], percent):
+                links.append((i, j))
+                root[root == root[j]] = root[i]
+    return links
+
+
+def confirmed_links(documents: DataFrame, rows: DataFrame, clusters: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """Links (a, b) of similar sets that connect all nodes of each cluster that links connect."""
+    place = F.struct("doc_id", "text_key")
+    chosen = rows.join(clusters, "node").groupBy("node", "cluster").agg(
+        F.min(place).alias("place"), F.max("n_shingles").alias("size")
+    )
+    chosen = stored(chosen.select("place.doc_id", "place.text_key", "node", "cluster", "size"))
+    bytes_, sets = F.sum("size") * 8 / BLOCK_BYTES, F.count("*") / BLOCK_SETS
+    blocks = chosen.groupBy("cluster").agg(F.ceil(F.greatest(bytes_, sets)).cast("int").alias("blocks"))
+    groups = max(1, math.ceil((chosen.agg(F.sum("size")).first()[0] or 0) * 8 / BLOCK_BYTES))
+    # rows repeated in full all match: one text of each node is enough
+    texts = match_rows(documents.select(F.col("doc_id").cast("long"), "text"), chosen, "inner")
+    texts = texts.groupBy("node", "cluster").agg(F.any_value("text").alias("text"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                codes, first = shingle_sets(part["text"], shingle)
+                values = signatures(codes, first).astype(np.uint8)
+                members, signature = (
+                    pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
+                    for ends, data in ((first * 8, codes), (np.arange(len(part) + 1) * values.shape[1], values))
+                )
+                yield pa.RecordBatch.from_arrays(
+                    [part["node"], part["cluster"], members.cast(pa.binary()), signature.cast(pa.binary())],
+                    ["node", "cluster", "members", "signature"],
+                )
+
+    def confirm(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks().sort_by("cluster")
+        node, block = group["node"].to_numpy(), group["block"].to_numpy()
+        members, first = _numbers(group["members"].combine_chunks(), "<u8")
+        values = _numbers(group["signature"].combine_chunks(), "u1")[0].reshape(len(node), -1)
+        begin = np.flatnonzero(np.diff(group["cluster"].to_numpy(), prepend=group["cluster"][0].as_py() - 1))
+        links = []
+        for i, j in zip(begin.tolist(), [*begin[1:].tolist(), len(node)]):
+            sets = [members[first[k] : first[k + 1]] for k in range(i, j)]
+            links += [(i + a, i + b) for a, b in similar_in(sets, values[i:j], block[i:j], percent)]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": node[a], "b": node[b]})
+
+    # a small cluster stands whole in one group; two blocks of a large one meet in each of theirs
+    dealt = texts.mapInArrow(read, "node long, cluster long, members binary, signature binary").join(blocks, "cluster")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.select(
+        "node", "cluster", "members", "signature", "block",
+        F.when(F.col("blocks") > 1, F.xxhash64("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(groups))).alias("group"),
+        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+    ).groupBy("group", "low", "high").applyInArrow(confirm, "a long, b long")
 
 
 def similar_documents(
@@ -262,7 +303,9 @@ def similar_documents(
     of the least similarity is missed with a chance of about one in a million.
     """
     rows = stored(with_signatures(documents, shingle))
-    roots = similar_sets(documents, rows, percent, shingle).withColumnRenamed("node", "linked")
+    nodes = rows.where("node IS NOT NULL").dropDuplicates(["node"])
+    clusters = likely_clusters(stored(nodes.select("node", "buckets", "signature")), percent)
+    roots = components(confirmed_links(documents, rows, clusters, percent, shingle)).withColumnRenamed("node", "linked")
     least = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"))
     member = stored(least.join(roots, F.col("node") == F.col("linked"), "left").select(
         F.col("node").alias("set"), "least", F.coalesce("root", "node").alias("root")

@@ -78,7 +78,16 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
 
 def test_pairs_are_given_up_at_the_chosen_chance():
     draw = np.random.default_rng(1)
-    same = draw.random((20_000, 128)) < 0.8  # pairs of the least similarity
-    a = np.zeros(same.shape, np.uint8)
-    assert len(minhash.still_possible(a, np.where(same, 0, 1).astype(np.uint8), 0.8, 1e-3)) > 0.98 * len(a)
-    assert len(minhash.still_possible(a, (draw.random(same.shape) > 0.4).astype(np.uint8), 0.8)) < 0.01 * len(a)
+    n, one, other = 20_000, np.zeros(20_000, np.int64), np.arange(1, 20_001)
+    same = np.where(draw.random((n + 1, 160)) < 0.8, 0, 1).astype(np.uint8)  # pairs of the least similarity
+    same[0] = 0
+    assert len(minhash.still_possible(same, one, other, 0.8, 1e-3)[0]) > 0.98 * n
+    apart = np.where(draw.random((n + 1, 160)) < 0.5, 0, 1).astype(np.uint8)
+    apart[0] = 0
+    assert len(minhash.still_possible(apart, one, other, 0.8)[0]) < 0.01 * n
+
+
+def test_clusters_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_SETS", 7)
+    rows = [(i, " ".join(f"x{k}" if k < i else f"w{k}" for k in range(100))) for i in range(50)]
+    assert _found(minhash.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))) == _groups(rows)
