@@ -66,7 +66,8 @@ def reduced_forms(words: list[str], symbols: int, neighbours: bool) -> tuple[np.
     """Codes of the words' reduced forms, or of those and all their one-edit neighbours.
 
     Returns the word's position and the code of each form, and for every word the letters
-    that it has an odd number of, as a bit set: one edit changes two bits at most.
+    (low half) and letter pairs (high half) that it has an odd number of, as a bit set. One
+    edit changes two bits of the low half at most, and four of the high half.
     """
     letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
     size = np.fromiter(map(len, words), np.int64, len(words))
@@ -74,7 +75,11 @@ def reduced_forms(words: list[str], symbols: int, neighbours: bool) -> tuple[np.
     hashed = mix(letters)
     odd = np.zeros(len(words), np.uint64)
     if len(letters):
-        odd[size > 0] = np.bitwise_xor.reduceat(np.uint64(1) << (hashed >> np.uint64(58)), first[:-1][size > 0])
+        bits = np.uint64(1) << (hashed >> np.uint64(59))
+        pair = np.uint64(1) << (np.uint64(32) + (mix(hashed[:-1] + letters[1:]) >> np.uint64(59)))
+        pair[first[1:-1][(first[1:-1] > 0) & (first[1:-1] < len(letters))] - 1] = 0  # not across words
+        bits[:-1] ^= pair
+        odd[size > 0] = np.bitwise_xor.reduceat(bits, first[:-1][size > 0])
     codes = mix(np.arange(1, symbols + 1, dtype=np.uint64))
     row = np.repeat(np.arange(len(words)), size)
     place = np.arange(len(letters)) - first[row]
@@ -123,8 +128,9 @@ def near_words(words: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     word while candidates are sought.
     """
     own = _forms(words, symbols, False).select("form", F.col("code").alias("near_code"), F.col("odd").alias("near_odd"))
-    changed = F.bit_count(F.col("odd").bitwiseXOR(F.col("near_odd"))) <= 2
-    met = _forms(words, symbols, True).join(own, "form").where(changed & (F.col("code") != F.col("near_code")))
+    changed = F.col("odd").bitwiseXOR(F.col("near_odd"))
+    few = (F.bit_count(changed.bitwiseAND(2**32 - 1)) <= 2) & (F.bit_count(F.shiftrightunsigned(changed, 32)) <= 4)
+    met = _forms(words, symbols, True).join(own, "form").where(few & (F.col("code") != F.col("near_code")))
     near = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("code").alias("near_code"))
     pairs = met.select("code", "near_code").join(words.select("word", "code"), "code").join(near, "near_code")
     return pairs.where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
