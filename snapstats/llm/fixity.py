@@ -1,7 +1,7 @@
 """Fixity audit of web archives: find damaged records by comparing Merkle trees.
 
 The leaves of an archive's tree are digests of its records; a node above has the digest of
-the digests in its range of offsets, and the root stands for the whole archive. Replicas
+the places and digests in its range of offsets, and the root stands for the whole archive. Replicas
 with equal roots are equal. Where roots differ, only the ranges below them that differ are
 looked at, level by level, down to the records.
 """
@@ -18,12 +18,12 @@ ARCHIVE_BYTES = 1 << 28
 RANGE_BITS = (16, 20, 24)
 
 
-def warc_record(url: Column, body: Column, record_id: Column) -> Column:
-    """A WARC resource record of a web page; null parts are empty."""
+def warc_record(url: Column, body: Column, record_id: Column, date: str = "1970-01-01T00:00:00Z") -> Column:
+    """A WARC resource record of a web page captured at ``date``; null parts are empty."""
     body = F.coalesce(body, F.lit(""))
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: "), F.coalesce(url, F.lit("")),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(record_id.cast("string"), F.lit("")),
+        F.lit(f"\r\nWARC-Date: {date}\r\nWARC-Record-ID: <urn:page:"), F.coalesce(record_id.cast("string"), F.lit("")),
         F.lit(">\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"),
         F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"),
     )
@@ -56,9 +56,10 @@ def merkle_levels(records: DataFrame) -> list[DataFrame]:
     levels = [stored(records.select("archive", F.col("offset").alias("node"), F.coalesce("digest", F.lit("")).alias("digest")))]
     for bits in (*RANGE_BITS, 63):
         node = F.shiftright("node", bits) * (1 << bits) if bits < 63 else F.lit(0).cast("long")
-        parts = F.sort_array(F.collect_list(F.struct(F.col("node").alias("at"), "digest")))
+        part = F.concat_ws(":", F.coalesce(F.col("node").cast("string"), F.lit("none")), "digest")
+        parts = F.sort_array(F.collect_list(F.struct(F.col("node").alias("at"), part.alias("digest"))))
         levels.append(stored(
-            levels[-1].groupBy("archive", node.alias("range")).agg(F.sha2(F.array_join(parts["digest"], ""), 256).alias("digest"))
+            levels[-1].groupBy("archive", node.alias("range")).agg(F.sha2(F.array_join(parts["digest"], ","), 256).alias("digest"))
             .withColumnRenamed("range", "node")
         ))
     return levels

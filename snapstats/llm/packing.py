@@ -21,7 +21,6 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
-from snapstats.llm.tables import stored
 from snapstats.llm.words import Words, slices, text_bytes
 
 #: How the vocabulary's tokenizer splits a text before it joins bytes to tokens.
@@ -29,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 END_OF_TEXT = "<|endoftext|>"
 #: Pieces that one task packs together; only its last few sequences stay part empty.
 GROUP_PIECES = 20_000
+#: Bytes of text for a token, roughly.
+TOKEN_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -195,25 +196,32 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequence, offset
 
 
-def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int = GROUP_PIECES) -> DataFrame:
+def groups_for(documents: DataFrame, length: int = 1024, group_pieces: int = GROUP_PIECES) -> int:
+    """About how many groups the pieces of documents make, by the size of their texts."""
+    rows, size = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return max(1, round((rows + (size or 0) / (TOKEN_BYTES * length)) / group_pieces))
+
+
+def pack(pieces: DataFrame, groups: int, capacity: Capacity = Capacity()) -> DataFrame:
     """Pieces with the sequence that each belongs to and its place there, as two columns.
 
     ``pieces`` has a column ``length``, from 1 to ``capacity.tokens``; all columns stay.
     ``sequence_id`` is unique over all groups, ``offset`` counts tokens from 0 without
-    gaps. Pieces are dealt at random into groups of about ``group_pieces``, whatever their
-    document, and each group is packed by itself. An empty table gives an empty one.
+    gaps. Pieces are dealt at random into ``groups``, whatever their document, and each is
+    packed by itself: ``groups_for`` gives a number that fits a task's memory. The rows must
+    come in the same order if a task is run again, as those of files do. An empty table
+    gives an empty one.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
-    groups = max(1, round(pieces.count() / group_pieces))
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    pieces = pieces.drop("sequence_id", "offset")
     names = pieces.columns
+    place = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
+    dealt = pieces.select(place.alias("group"), F.struct(*names).alias("piece"))
 
     def fill(rows: pa.Table) -> pa.Table:
-        sequence, offset = best_fit(rows["length"].to_numpy(), capacity)
-        first = rows["_group"][0].as_py() << 32
-        return rows.select(names).append_column("sequence_id", pa.array(sequence + first)).append_column(
-            "offset", pa.array(offset)
-        )
+        pieces = pa.Table.from_struct_array(rows["piece"])
+        sequence, offset = best_fit(pieces["length"].to_numpy(), capacity)
+        first = rows["group"][0].as_py() << 32
+        return pieces.append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))
 
     schema = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
-    return dealt.groupBy("_group").applyInArrow(fill, schema)
+    return dealt.groupBy("group").applyInArrow(fill, schema)

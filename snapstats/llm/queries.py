@@ -19,8 +19,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1024 tokens."""
-    pieces = packing.token_pieces(_table(spark, folder, "documents"), packing.default_vocabulary())
-    return packing.pack(pieces).select(
+    documents = _table(spark, folder, "documents")
+    pieces = packing.token_pieces(documents, packing.default_vocabulary())
+    return packing.pack(pieces, packing.groups_for(documents)).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
 

@@ -101,3 +101,8 @@ def test_audit_finds_exactly_the_damage(spark):
     got = {(r.archive, r.offset, r.problem) for r in fixity.audit(placed, replica).collect()}
     assert got == {(*at[5], "missing"), (*at[17], "changed"), (*at[400], "changed"), (1, 10**7, "added")}
     assert fixity.audit(placed.limit(0), replica.limit(0)).count() == 0
+    # a record that only moved is missing where it was, and new where it is now
+    archive, offset = at[17]
+    moved = placed.withColumn("offset", F.when(F.col("page_id") == 17, offset + 1).otherwise(F.col("offset")))
+    got = {tuple(r) for r in fixity.audit(placed, moved.select("archive", "offset", "digest")).collect()}
+    assert got == {(archive, offset, "missing"), (archive, offset + 1, "added")}

@@ -111,7 +111,7 @@ def test_quality_scores_on_held_out_labels(spark):
 def test_token_ids_equal_the_tokenizer(spark):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = made_up(seed=4) + [(2000, "a  b <|endoftext|>c  \n\n it's 'll 12 3  x　  y  z", "", ""), (2001, "long " * 3000, "", "")]
-    pieces = packing.pack(packing.token_pieces(spark.createDataFrame(rows, SCHEMA), packing.default_vocabulary())).collect()
+    pieces = packing.pack(packing.token_pieces(spark.createDataFrame(rows, SCHEMA), packing.default_vocabulary()), 3).collect()
     texts = defaultdict(list)
     for doc_id, text, *_ in rows:
         texts[doc_id].append([*whole.encode(text or "", add_special_tokens=False).ids, 2])
@@ -134,10 +134,13 @@ def test_token_ids_equal_the_tokenizer(spark):
 
 def test_packed_sequences_hold_their_token_ids(spark, monkeypatch):
     packed, pack = [], packing.pack
-    monkeypatch.setattr(packing, "pack", lambda pieces: packed.append(pack(pieces)) or packed[0])
+    monkeypatch.setattr(packing, "pack", lambda *args: packed.append(pack(*args)) or packed[0])
     places = queries.best_fit_packing(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01").collect()
     ids = {(r.sequence_id, r.offset): zlib.crc32(r.ids) for r in packed[0].select("sequence_id", "offset", "ids").collect()}
     assert {(r.sequence_id, r.offset): r.ids_crc32 for r in places} == ids and len(ids) == len(places)
+    lengths = np.array([r.length for r in places])
+    least = max(-(-lengths.sum() // 1024), (lengths > 512).sum())  # no two pieces above half go together
+    assert len({r.sequence_id for r in places}) <= 1.01 * least + 1
 
 
 @pytest.mark.parametrize("rule", ["norm", "dot"])
@@ -244,6 +247,6 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.mark_contamination(none, items).count() == 0
     assert quality_rules.judge(none, labels).count() == 0
-    assert packing.pack(packing.token_pieces(none, packing.default_vocabulary())).count() == 0
+    assert packing.pack(packing.token_pieces(none, packing.default_vocabulary()), packing.groups_for(none)).count() == 0
     assert shuffling.shuffled_shards(none, 3).count() == 0
     assert licences.find_licences(none).count() == 0
