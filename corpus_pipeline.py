@@ -25,8 +25,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has; n_chars follows the text."""
-    left = substrings.without_repeats(docs).drop("n_words", "n_removed")
+    """Documents without the passages that an earlier one has; n_chars follows the text.
+
+    Those of which nothing is left go.
+    """
+    left = substrings.without_repeats(docs).where("n_removed = 0 OR n_removed < n_words").drop("n_words", "n_removed")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns) if "n_chars" in docs.columns else left
 
 
@@ -37,8 +40,12 @@ def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every piece, with its sequence and its place there."""
-    return packing.pack(packing.token_pieces(docs, packing.default_vocabulary()))
+    """Token ids of every piece, with its sequence and its place there.
+
+    At most 32 pieces share a sequence, so that none is made up of scraps only.
+    """
+    pieces = packing.token_pieces(docs, packing.default_vocabulary())
+    return packing.pack(pieces, packing.groups_for(docs), packing.Capacity(documents=32))
 
 
 STAGES = [
