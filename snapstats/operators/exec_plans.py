@@ -69,7 +69,8 @@ def plan_regressions(plan_usage, cursor_work, slowdown=1.5):
     is credited to the plan seen for its statement in that snapshot; intervals
     with several plans for one statement are left out as ambiguous.  ``slowdown``
     compares each plan with the statement's fastest plan, and ``regressed``
-    marks plans at least ``slowdown`` times slower.
+    marks plans at least ``slowdown`` times slower.  A statement with one plan has a
+    row too, never marked, so that the rows hold all work that a plan can be credited with.
     """
     key = SNAPSHOT + ["sql_id", "old_hash_value"]
     plans = plan_usage.select(*key, "plan_hash_value").distinct()
@@ -89,8 +90,8 @@ def plan_regressions(plan_usage, cursor_work, slowdown=1.5):
     g = (g.withColumn("plans", F.count("*").over(stmt))
           .withColumn("best_us_per_exe", best)
           .withColumn("slowdown", F.when(best > 0, F.col("us_per_exe") / best)))
-    return g.filter(F.col("plans") >= 2).withColumn(
-        "regressed", F.coalesce(F.col("slowdown") >= slowdown, F.lit(False)))
+    slower = (F.col("plans") >= 2) & (F.col("slowdown") >= slowdown)
+    return g.withColumn("regressed", F.coalesce(slower, F.lit(False)))
 
 
 def statement_plan_timeline(plan_usage, cursor_deltas):

@@ -58,17 +58,26 @@ def statement_deltas(df, key, counters=STATEMENT_COUNTERS):
     return counter_deltas(df, key, counters, first="zero")
 
 
-def sql_summary(snaps, db_instances, sql_stats, command_types, servers, corrected=False):
-    """Per-interval deltas of the 16 statement counters for every captured cursor.
+SUMMARY_COLUMNS = ["server", "time", "snap_id", "db_name", "host_name", "command_name", "sql_id",
+                   "old_hash_value", "text_subset", "module", "elapsed_s", *STATEMENT_COUNTERS]
+
+
+def on_snapshots(rows, snaps, db_instances, servers):
+    """Cursor rows with their snapshot's UTC time, interval, incarnation and labels.
 
-    Cursor rows meet the snapshot spine first, then the small incarnation and
-    server lookups, so each join's build side is chosen by its own size.
+    Rows meet the snapshot spine first, then the small incarnation and server lookups,
+    so each join's build side is chosen by its own size.
     """
     spine = snapshot_spine(snaps).select(
         *SNAPSHOT, "snap_time", "startup_time", F.col("uninterrupted_s").alias("elapsed_s"))
-    rows = with_instance(sql_stats.join(spine, SNAPSHOT), db_instances)
-    rows = rows.join(servers.select("server", "time_zone"), "server").withColumn(
+    rows = with_instance(rows.join(spine, SNAPSHOT), db_instances)
+    return rows.join(servers.select("server", "time_zone"), "server").withColumn(
         "time", local_to_utc("snap_time", "time_zone"))
+
+
+def sql_summary(snaps, db_instances, sql_stats, command_types, servers, corrected=False):
+    """Per-interval deltas of the 16 statement counters for every captured cursor."""
+    rows = on_snapshots(sql_stats, snaps, db_instances, servers)
     if corrected:
         rows = rows.withColumn("cumulative_executions", F.col("executions"))
         d = statement_deltas(rows, CURSOR + ["startup_time"]).filter(
@@ -76,11 +85,7 @@ def sql_summary(snaps, db_instances, sql_stats, command_types, servers, correcte
     else:
         d = statement_deltas(
             rows.filter((F.col("elapsed_s") > 0) & (F.col("executions") > 0)), CURSOR)
-    d = with_command_name(d, command_types)
-    return d.select(
-        "server", "time", "snap_id", "db_name", "host_name", "command_name",
-        "sql_id", "old_hash_value", "text_subset", "module", "elapsed_s",
-        *STATEMENT_COUNTERS)
+    return with_command_name(d, command_types).select(*SUMMARY_COLUMNS)
 
 
 def latest_interval_time(snaps, db_instances, sql_stats, servers):

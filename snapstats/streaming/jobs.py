@@ -2,11 +2,14 @@
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from snapstats.operators import activity, statements
-from snapstats.schemas import INSTANCE, SNAPSHOT
+from snapstats.schemas import INSTANCE, SCHEMAS, SNAPSHOT
 from snapstats.session import shared_dir
+from snapstats.sources.merge import _exists
 from snapstats.sources.tables import Tables
 from snapstats.streaming.maintained import (
     arrived,
@@ -15,14 +18,14 @@ from snapstats.streaming.maintained import (
     read_deltas,
     read_output,
     replace_servers,
+    restate_deltas,
+    slot,
     table_stream,
+    tagged_union,
 )
 
 WAIT_COLUMNS = ["server", "dbid", "instance_number", "snap_id", "event", "wait_class",
                 "waits_delta", "waited_us_delta"]
-SQL_COLUMNS = ["server", "time", "snap_id", "db_name", "host_name", "command_name", "sql_id",
-               "old_hash_value", "text_subset", "module", "elapsed_s",
-               *statements.STATEMENT_COUNTERS]
 CHART_COLUMNS = ["server", "time", "wait_class", "sessions"]
 RESTART_COLUMNS = ["server", "dbid", "instance_number", "startup_time", "first_snap_id",
                    "first_snap_time"]
@@ -52,15 +55,65 @@ def read_wait_deltas(spark, state):
     return read_deltas(spark, state, [*SNAPSHOT, "event"], WAIT_COLUMNS)
 
 
-def sql_deltas_job(spark, inbox, lookups_root, state, max_files=None):
-    """Keep restart-safe statement deltas current as snapshots and cursors arrive."""
+# A cursor within one incarnation, without NULLs: ``text_key`` stands for text_subset.
+CURSOR_SERIES = [*INSTANCE, "startup_time", "old_hash_value", "address", "sql_id", "text_key"]
+
+
+def sql_deltas_job(spark, inbox, state, max_files=None):
+    """Keep statement deltas current as snapshots and cursors arrive; returns the finished query.
+
+    A cursor row waits until its snapshot is there, as that names the incarnation.  Then it
+    is compared with the last values of its cursor (see ``restate_deltas``).  What depends on
+    the snapshot alone, such as the interval's length, is joined when the table is read, so
+    a late snapshot restates no cursor rows.
+    """
+    cursors = StructType([*SCHEMAS["sql_stats"].fields, SCHEMAS["snaps"]["startup_time"],
+                          StructField("text_key", StringType())])
+
+    def process(batch, batch_id):
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        waiting = slot(state, "waiting", batch_id - 1)
+        try:
+            batch.filter("tbl = 'snaps'").select("snaps.*").write.mode("overwrite").parquet(
+                os.path.join(state, "snaps", f"batch={batch_id}"))
+            rows = batch.filter("tbl = 'sql_stats'").select("sql_stats.*")
+            if _exists(spark, waiting):
+                rows = rows.unionByName(spark.read.schema(SCHEMAS["sql_stats"]).parquet(waiting))
+            known = arrived_snapshots(spark, state).select(*SNAPSHOT, "startup_time").distinct()
+            rows = rows.join(known, SNAPSHOT, "left").withColumn(
+                "text_key", F.coalesce(F.concat(F.lit("="), "text_subset"), F.lit("")))
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+            rows.filter("startup_time IS NOT NULL").select(*cursors.fieldNames()).write.mode(
+                "overwrite").parquet(os.path.join(state, "raw", f"batch={batch_id}"))
+            rows.filter("startup_time IS NULL").select(*SCHEMAS["sql_stats"].fieldNames()).write.mode(
+                "overwrite").parquet(slot(state, "waiting", batch_id))
+            rows.unpersist()
+        finally:
+            batch.unpersist()
+        restate_deltas(spark, cursors, CURSOR_SERIES, statements.STATEMENT_COUNTERS, state, batch_id)
+
+    streams = _streams(spark, inbox, ["snaps", "sql_stats"], max_files)
+    return _run(tagged_union(streams).writeStream.foreachBatch(process)
+                .option("checkpointLocation", os.path.join(state, "checkpoint"))
+                .trigger(availableNow=True).start())
+
+
+def arrived_snapshots(spark, state):
+    """All snapshot rows that a ``sql_deltas_job`` has taken in so far."""
+    return spark.read.schema(SCHEMAS["snaps"]).parquet(os.path.join(state, "snaps"))
+
+
+def read_sql_deltas(spark, state, lookups_root):
+    """The table that ``sql_deltas_job`` maintains, labelled like the corrected summary."""
     t = Tables(spark, lookups_root)
-    lookups = {n: t[n] for n in ("db_instances", "command_types", "servers")}
-    def build(h):
-        return statements.sql_summary(h.snaps, h.db_instances, h.sql_stats, h.command_types,
-                                      h.servers, corrected=True)
-    return _run(maintain(spark, _streams(spark, inbox, ["snaps", "sql_stats"], max_files),
-                         lookups, build, state))
+    counters = statements.STATEMENT_COUNTERS
+    kept = ["text_subset", "module", "command_type", *counters, *[f"{c}_delta" for c in counters]]
+    rows = read_deltas(spark, state, [*CURSOR_SERIES, "snap_id"], [*CURSOR_SERIES, "snap_id", *kept])
+    rows = statements.on_snapshots(
+        rows.drop("startup_time"), arrived_snapshots(spark, state), t.db_instances, t.servers)
+    rows = rows.filter((F.col("elapsed_s") > 0) & (F.col("executions") > 0)).withColumns(
+        {c: F.coalesce(f"{c}_delta", c) for c in counters})  # a cursor's first row counts from zero
+    return statements.with_command_name(rows, t.command_types).select(*statements.SUMMARY_COLUMNS)
 
 
 def snapshots_by_arrival(t):
@@ -127,8 +180,6 @@ def restart_events_job(spark, inbox, state, max_files=None):
 
 def _stored_alerts(spark, alerts, batch_id):
     """Incarnations alerted by earlier batches (a replayed batch does not see itself)."""
-    from snapstats.sources.merge import _exists
-
     keys = "server string, dbid bigint, instance_number int, startup_time timestamp_ntz"
     if not _exists(spark, alerts):
         return spark.createDataFrame([], keys)
@@ -147,8 +198,8 @@ def stream_wait_deltas(spark, root):
 def stream_sql_deltas(spark, root):
     """Restart-safe statement deltas maintained from streams of snapshots and cursors."""
     state = shared_dir(spark, "stream-sql-deltas")
-    sql_deltas_job(spark, root, root, state)
-    return read_output(spark, state, SQL_COLUMNS)
+    sql_deltas_job(spark, root, state)
+    return read_sql_deltas(spark, state, root)
 
 
 def stream_activity(spark, root):

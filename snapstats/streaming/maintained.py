@@ -130,49 +130,13 @@ def maintain_deltas(stream, keys, counters, state, order="snap_id", trigger_once
     """Start a query keeping each counter's increase since the series' previous row.
 
     ``keys`` (never NULL) identify a series, ``order`` its rows; rows equal in both are
-    copies.  Per micro-batch, new rows that follow the last known one of their series are
-    compared with its stored values, so the work follows the new data and the number of
-    series.  A series with a late row is read from the raw history again, and the late row
-    and the one after it are restated.
-
-    Every batch writes its own folder of results and one of two folders of last values in
-    turn, so a batch that was cut off and runs again replaces what it had written.
+    copies.  See ``restate_deltas`` for what a micro-batch costs.
     """
-    spark = stream.sparkSession
     schema = stream.schema
-    raw, output = os.path.join(state, "raw"), os.path.join(state, "output")
-    values = [*keys, order, *counters]
-    with_batch = StructType([*schema.fields, StructField("batch", LongType())])
-
-    def last_values(batch_id):
-        return os.path.join(state, "last", f"slot={batch_id % 2}")
 
     def process(batch, batch_id):
-        path = os.path.join(raw, f"batch={batch_id}")
-        batch.write.mode("overwrite").parquet(path)
-        new = spark.read.schema(schema).parquet(path).withColumn("_new", F.lit(True))
-        before = last_values(batch_id - 1)
-        known = spark.read.parquet(before) if _exists(spark, before) else new.select(*values).limit(0)
-        late = new.join(known.select(*keys, F.col(order).alias("_last")), keys).filter(
-            F.col(order) <= F.col("_last")).select(*keys).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = known.withColumn("_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
-            if not late.isEmpty():
-                history = spark.read.schema(with_batch).parquet(raw).withColumn(
-                    "_new", F.col("batch") == batch_id).drop("batch")
-                rows = rows.join(late, keys, "left_anti").unionByName(
-                    history.join(late, keys, "left_semi"), allowMissingColumns=True)
-            series = Window.partitionBy(*keys).orderBy(order)
-            deltas = drop_repeats(rows, keys, [order]).select(
-                *schema.fieldNames(), "_new", F.lag("_new").over(series).alias("_after_new"),
-                *[(F.col(c) - F.lag(c).over(series)).alias(f"{c}_delta") for c in counters])
-            deltas.filter("_new OR _after_new").drop("_new", "_after_new").write.mode(
-                "overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
-            known.unionByName(new.select(*values)).groupBy(*keys).agg(
-                F.max(F.struct(order, *counters)).alias("_last")).select(*keys, "_last.*").write.mode(
-                "overwrite").parquet(last_values(batch_id))
-        finally:
-            late.unpersist()
+        batch.write.mode("overwrite").parquet(os.path.join(state, "raw", f"batch={batch_id}"))
+        restate_deltas(batch.sparkSession, schema, keys, counters, state, batch_id, order)
 
     writer = (stream.writeStream.foreachBatch(process)
               .option("checkpointLocation", os.path.join(state, "checkpoint")))
@@ -180,6 +144,49 @@ def maintain_deltas(stream, keys, counters, state, order="snap_id", trigger_once
     return writer.start()
 
 
+def slot(state, name, batch_id):
+    """One of two folders in turn, so that a batch that runs again finds what it started from."""
+    return os.path.join(state, name, f"slot={batch_id % 2}")
+
+
+def restate_deltas(spark, schema, keys, counters, state, batch_id, order="snap_id"):
+    """Write the deltas of the rows in ``state/raw/batch=<batch_id>`` and of those after them.
+
+    New rows that follow the last known one of their series are compared with its stored
+    values, so the work follows the new data and the number of series.  A series with a
+    late row is read from the raw history again, and the late row and the one after it are
+    restated.  Every batch writes its own folder of results, so a batch that was cut off
+    and runs again replaces what it had written.
+    """
+    raw, output = os.path.join(state, "raw"), os.path.join(state, "output")
+    values = [*keys, order, *counters]
+    with_batch = StructType([*schema.fields, StructField("batch", LongType())])
+    new = spark.read.schema(schema).parquet(os.path.join(raw, f"batch={batch_id}")).withColumn(
+        "_new", F.lit(True))
+    before = slot(state, "last", batch_id - 1)
+    known = spark.read.parquet(before) if _exists(spark, before) else new.select(*values).limit(0)
+    late = new.join(known.select(*keys, F.col(order).alias("_last")), keys).filter(
+        F.col(order) <= F.col("_last")).select(*keys).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = known.withColumn("_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+        if not late.isEmpty():
+            history = spark.read.schema(with_batch).parquet(raw).withColumn(
+                "_new", F.col("batch") == batch_id).drop("batch")
+            rows = rows.join(late, keys, "left_anti").unionByName(
+                history.join(late, keys, "left_semi"), allowMissingColumns=True)
+        series = Window.partitionBy(*keys).orderBy(order)
+        deltas = drop_repeats(rows, keys, [order]).select(
+            *schema.fieldNames(), "_new", F.lag("_new").over(series).alias("_after_new"),
+            *[(F.col(c) - F.lag(c).over(series)).alias(f"{c}_delta") for c in counters])
+        deltas.filter("_new OR _after_new").drop("_new", "_after_new").write.mode(
+            "overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
+        known.unionByName(new.select(*values)).groupBy(*keys).agg(
+            F.max(F.struct(order, *counters)).alias("_last")).select(*keys, "_last.*").write.mode(
+            "overwrite").parquet(slot(state, "last", batch_id))
+    finally:
+        late.unpersist()
+
+
 def read_deltas(spark, state, row_key, columns):
     """The table of a ``maintain_deltas`` job: each row as the latest batch stated it."""
     rows = spark.read.parquet(os.path.join(state, "output"))

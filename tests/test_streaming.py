@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from snapstats.operators import activity, statements
 from snapstats.sources.tables import Tables
 from snapstats.streaming import jobs
+from tests.frames import frame, ts
 from tests.helpers import assert_same_rows, data_root
 
 
@@ -59,8 +60,8 @@ def test_wait_deltas_stream(spark, tmp_path):
 def test_sql_deltas_stream(spark, tmp_path):
     state = _run_in_two_halves(
         tmp_path, ["snaps", "sql_stats"],
-        lambda inbox, root, st: jobs.sql_deltas_job(spark, inbox, root, st, max_files=1))
-    got = jobs.read_output(spark, state, jobs.SQL_COLUMNS)
+        lambda inbox, root, st: jobs.sql_deltas_job(spark, inbox, st, max_files=1))
+    got = jobs.read_sql_deltas(spark, state, data_root("sf0.001"))
     t = Tables(spark, data_root("sf0.001"))
     want = statements.sql_summary(t.snaps, t.db_instances, t.sql_stats, t.command_types,
                                   t.servers, corrected=True)
@@ -142,3 +143,30 @@ def test_chart_points_wait_for_all_counters(spark, tmp_path):
     want = activity.activity_by_class(activity.system_events(
         t.snaps, t.sys_events, t.event_names, t.sys_stats, t.servers))
     assert_same_rows(jobs.read_output(spark, state, jobs.CHART_COLUMNS).collect(), want.collect(), "chart")
+
+
+def test_cursor_rows_wait_for_their_snapshot_and_restate_only_the_next_one(spark, tmp_path):
+    inbox, state, lookups = (str(tmp_path / name) for name in ("in", "state", "lookups"))
+    base = {"server": "s", "dbid": 1, "instance_number": 1}
+    start = ts("2026-03-01 00:00:00")
+    for name, row in {
+        "servers": {"server": "s", "time_zone": "UTC"}, "command_types": {"action": 3, "name": "SELECT"},
+        "db_instances": {**base, "startup_time": start, "db_name": "d", "host_name": "h"},
+    }.items():
+        frame(spark, name, [row]).write.parquet(os.path.join(lookups, f"{name}.parquet"))
+    snap = lambda i: {**base, "snap_id": i, "snap_time": ts(f"2026-03-02 0{i}:00:00"), "startup_time": start}
+    cursor = lambda i, address="a": {**base, "snap_id": i, "address": address, "sql_id": "q", "old_hash_value": 1,
+                                     "command_type": 3, "executions": 10 * i, "elapsed_time": 100 * i * i}
+    batches = [([0, 1, 2], [1, 4]), ([4], [2]), ([3], [3, 3])]  # snapshots, then cursor rows
+    for i, (snaps, cursors) in enumerate(batches):
+        frame(spark, "snaps", [snap(k) for k in snaps]).coalesce(1).write.parquet(f"{inbox}/snaps-{i}.parquet")
+        rows = [cursor(k) for k in cursors] + ([cursor(1, "b")] if i == 0 else [])
+        frame(spark, "sql_stats", rows).coalesce(1).write.parquet(f"{inbox}/sql_stats-{i}.parquet")
+        jobs.sql_deltas_job(spark, inbox, state)
+    written = spark.read.parquet(os.path.join(state, "output")).filter("address = 'a'")
+    # snapshot 4 arrives after its cursor row; the late row 3 restates row 4, and no other
+    assert sorted((r.batch, r.snap_id, r.executions_delta) for r in written.collect() if r.snap_id > 1) == [
+        (1, 2, 10), (1, 4, 20), (2, 3, 10), (2, 4, 10)]
+    got = sorted((r.snap_id, r.executions, r.elapsed_time, r.elapsed_s) for r in
+                 jobs.read_sql_deltas(spark, state, lookups).collect())
+    assert got == [(1, 10, 100, 3600), (1, 10, 100, 3600), (2, 10, 300, 3600), (3, 10, 500, 3600), (4, 10, 700, 3600)]
