@@ -1,6 +1,6 @@
 """Scheduled refresh of the stored load and statement relations after a merge.
 
-The stored relations are Parquet tables partitioned by ``server``.  A refresh
+The stored relations are Parquet tables partitioned by ``server`` and sorted by time.  A refresh
 fingerprints each server's history (row counts and highest snapshot of the
 counter tables) and the lookups that all servers share, recomputes the four relations only for servers whose
 fingerprint changed, over their whole history so that deltas at the boundary
@@ -87,8 +87,10 @@ def refresh(spark, history_root, target, relations=RELATIONS):
         subset = _relations(ServerSubset(t, servers))
 
         def rewrite(name):
-            # a copy, as Spark would guess the type of a column kept in paths only
-            (subset[name]().withColumn("_server", F.col("server")).write.mode("overwrite")
+            # a copy, as Spark would guess the type of a column kept in paths only; sorted by
+            # time, so that readers of a range skip the other parts of a file
+            (subset[name]().withColumn("_server", F.col("server"))
+             .sortWithinPartitions("_server", "time").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("_server").parquet(os.path.join(target, name)))
 

@@ -1,9 +1,12 @@
 """Source jobs: coverage, fleet publication, live reads and merges."""
 
+import os
+
 from snapstats.schemas import PER_SERVER
 from snapstats.plans.common import tables
 from snapstats.session import shared_dir
 from snapstats.sources import federation
+from snapstats.sources.expire import expire
 
 FLEET_RELATIONS = ["db_instances", "current_instances", "snaps", "sys_events", "sys_stats",
                    "sql_stats", "sql_text_pieces", "plan_usage", "plan_lines"]
@@ -39,6 +42,16 @@ def merge_snapshot_exports(spark, root, target=None):
     return merge_batch(spark, {name: t[name] for name in HISTORY_TABLES}, target)
 
 
+def expire_history(spark, root, target=None, keep_days=30):
+    """Merge the exports under ``root`` into history and remove what is older than ``keep_days``.
+
+    ``target`` defaults to a new folder under the session's checkpoint folder.
+    """
+    target = target or shared_dir(spark, "retention")
+    merge_snapshot_exports(spark, root, target)
+    return expire(spark, os.path.join(target, "history"), os.path.join(target, "kept"), keep_days)
+
+
 def read_live_source(spark, root, allow_list=None):
     """Read the allow-listed tables of every registered server and report each read.
 
