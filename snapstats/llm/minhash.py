@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, GroupedData, functions as F
 
 from snapstats.llm.components import components
+from snapstats.llm.near_duplicates import smallest_reachable
 from snapstats.llm.tables import match_rows, stored, text_key
 from snapstats.llm.words import SPACED, mix, scan, slices, whole_windows, windows
 
@@ -26,8 +27,8 @@ LEAST_PERCENT = 80
 BANDS, BAND_SIZE = 32, 5
 #: Signature values compared at a time, and the chance at which a pair is given up.
 BATCH, MISS = 16, 1e-6
-#: Sets of a cluster that one task looks at together: their bytes and their number.
-BLOCK_BYTES, BLOCK_SETS = 16 << 20, 1000
+#: What one task compares with each other or with as much again: bytes, documents, and pairs at a time.
+BLOCK_BYTES, BLOCK_SETS, PAIRS_AT_ONCE = 16 << 20, 1000, 1_000_000
 
 SEEDS = mix(np.arange(1, 2 * BANDS * BAND_SIZE + 1, dtype=np.uint64)).reshape(2, -1)
 
@@ -139,69 +140,72 @@ def _numbers(values: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     return data.view(kind), (ends - ends[0]) // size
 
 
-def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """(a, b, likely) for each pair: whether their signatures leave it possible that they are similar."""
+def in_blocks(rows: DataFrame, key: str, blocks: DataFrame, groups: int) -> GroupedData:
+    """Group (key, node, ...) so that rows of one key meet, and no group grows with a key.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
-            if n:
-                values = np.concatenate([_numbers(batch[c], "u1")[0].reshape(n, -1) for c in "xy"])
-                likely = np.zeros(n, bool)
-                likely[still_possible(values, np.arange(n), np.arange(n, 2 * n), percent / 100)[0]] = True
-                yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(likely)], ["a", "b", "likely"])
-
-    x = nodes.select(F.col("node").alias("a"), F.col("signature").alias("x"))
-    y = nodes.select(F.col("node").alias("b"), F.col("signature").alias("y"))
-    both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
-    return both.mapInArrow(compare, "a long, b long, likely boolean")
+    ``blocks`` has the number of blocks that each key's rows are cut into; keys without a
+    row in it are left out. Any two blocks of a key meet in a group of theirs, and whole keys
+    of one block share ``groups`` groups. The column ``block`` tells a key's blocks apart.
+    """
+    rows = rows.join(blocks, key).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    alone = F.pmod(F.xxhash64(key), F.lit(groups))
+    return rows.withColumns({
+        "group": F.when(F.col("blocks") > 1, F.xxhash64(key)).otherwise(alone),
+        "low": F.least("block", "other"), "high": F.greatest("block", "other"),
+    }).drop("blocks", "other").groupBy("group", "low", "high")
+
+
+def possible_pairs(
+    key: np.ndarray, block: np.ndarray, values: np.ndarray, percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows of one key whose signatures leave it possible that they are similar.
+
+    ``key`` is sorted. If there are two blocks, only rows of different ones are compared.
+    Gives the pairs' positions and matches, some pairs at a time.
+    """
+    n, two = len(key), block.min(initial=0) != block.max(initial=0)
+    later = np.searchsorted(key, key, side="right") - np.arange(n) - 1
+    total = np.cumsum(later)
+    at = 0
+    while at < n:
+        done = total[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(total, done + PAIRS_AT_ONCE, side="right")))
+        count = later[at:to]
+        a = np.repeat(np.arange(at, to), count)
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
+        if two:
+            across = block[a] != block[b]
+            a, b = a[across], b[across]
+        left, matches = still_possible(values, a, b, percent / 100)
+        yield a[left], b[left], matches
+        at = to
 
 
 def likely_clusters(nodes: DataFrame, percent: int) -> DataFrame:
     """(node, cluster) of all nodes that likely pairs connect to others.
 
-    Large groups of similar sets would make a pair of nearly everything with everything. So
-    each bucket's members are compared with one of them first, another one each time, and
-    only those that aren't connected yet stay. When that stops helping, few pairs are left:
-    all of them are compared.
+    Nodes that share a bucket are compared in the tasks that hold it. These return, for each
+    node, one link to the smallest that it is connected to there, not all pairs.
     """
     dealt = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = dealt.groupBy("bucket").count().where("count > 1").select("bucket")
-    met = stored(dealt.join(shared, "bucket").select("bucket", "node", F.col("node").alias("cluster")))
-    links = tested = clusters = None
-    turn, before = 0, math.inf
-    while True:
-        size = met.groupBy("bucket", "cluster").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")
-        )
-        mixed = stored(size.where("pairs > 0"))
-        untested = mixed.agg(F.sum("pairs")).first()[0]
-        if not untested and clusters is not None:
-            return clusters
-        met = met.join(mixed.select("bucket"), "bucket")
-        last = untested is None or untested > before / 2
-        if last:
-            other = met.select("bucket", F.col("node").alias("other"), F.col("cluster").alias("other_cluster"))
-            pairs = met.join(other, "bucket").where("node < other AND cluster != other_cluster")
-        else:
-            chance = F.struct(F.xxhash64(F.lit(turn), "node"), F.col("node").alias("other"), F.col("cluster").alias("other_cluster"))
-            leader = met.groupBy("bucket").agg(F.min(chance).alias("leader"))
-            pairs = met.join(leader, "bucket").select("node", "cluster", "leader.*").where("cluster != other_cluster")
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        found = stored(likely_pairs(pairs, nodes, percent))
-        new, failed = found.where("likely").select("a", "b"), found.where("NOT likely").select("a", "b")
-        links = new if links is None else links.unionByName(new)
-        tested = failed if tested is None else tested.unionByName(failed)
-        clusters = components(links).withColumnRenamed("root", "cluster")
-        clusters = clusters.unionByName(clusters.select(F.col("cluster").alias("node"), "cluster").distinct())
-        if last:
-            return clusters
-        met = stored(met.drop("cluster").join(clusters, "node", "left").select(
-            "bucket", "node", F.coalesce("cluster", "node").alias("cluster")
-        ))
-        turn, before = turn + 1, untested
+    shared = stored(dealt.groupBy("bucket").count().where("count > 1"))
+    blocks = shared.select("bucket", F.ceil(F.col("count") / BLOCK_SETS).cast("int").alias("blocks"))
+    groups = max(1, (shared.agg(F.sum("count")).first()[0] or 0) // (20 * BLOCK_SETS))
+    met = dealt.join(shared, "bucket", "left_semi").join(nodes.select("node", "signature"), "node")
+
+    def link(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks().sort_by([("bucket", "ascending"), ("node", "ascending")])
+        node = group["node"].to_numpy()
+        values = _numbers(group["signature"].combine_chunks(), "u1")[0].reshape(len(node), -1)
+        pairs = possible_pairs(group["bucket"].to_numpy(), group["block"].to_numpy(), values, percent)
+        root = smallest_reachable(len(node), ((a, b) for a, b, _ in pairs))
+        linked = np.flatnonzero(root != np.arange(len(node)))
+        return pa.table({"a": node[linked], "b": node[root[linked]]})
+
+    clusters = components(in_blocks(met, "bucket", blocks, groups).applyInArrow(link, "a long, b long"))
+    clusters = clusters.withColumnRenamed("root", "cluster")
+    return clusters.unionByName(clusters.select(F.col("cluster").alias("node"), "cluster").distinct())
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -213,30 +217,6 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
-def similar_in(sets: list[np.ndarray], values: np.ndarray, block: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets, confirmed on the sets; the likeliest are tried first.
-
-    Only sets of different blocks are compared if there are two. Sets that are connected
-    already need no further link.
-    """
-    a, b = np.triu_indices(len(sets), 1)
-    if block.min() != block.max():
-        across = block[a] != block[b]
-        a, b = a[across], b[across]
-    left, matches = still_possible(values, a, b, percent / 100)
-    left = left[np.argsort(-matches, kind="stable")]
-    a, b = a[left], b[left]
-    root, links = np.arange(len(sets)), []
-    for at in range(0, len(a), 5000):
-        part = slice(at, at + 5000)
-        apart = np.flatnonzero(root[a[part]] != root[b[part]]) + at
-        for i, j in zip(a[apart].tolist(), b[apart].tolist()):
-            if root[i] != root[j] and _similar(sets[i], sets[j], percent):
-                links.append((i, j))
-                root[root == root[j]] = root[i]
-    return links
-
-
 def confirmed_links(documents: DataFrame, rows: DataFrame, clusters: DataFrame, percent: int, shingle: int) -> DataFrame:
     """Links (a, b) of similar sets that connect all nodes of each cluster that links connect."""
     place = F.struct("doc_id", "text_key")
@@ -266,27 +246,28 @@ def confirmed_links(documents: DataFrame, rows: DataFrame, clusters: DataFrame,
                 )
 
     def confirm(group: pa.Table) -> pa.Table:
+        """Links that connect all similar sets; the likeliest are tried first, needless ones never."""
         group = group.combine_chunks().sort_by("cluster")
-        node, block = group["node"].to_numpy(), group["block"].to_numpy()
+        node = group["node"].to_numpy()
         members, first = _numbers(group["members"].combine_chunks(), "<u8")
         values = _numbers(group["signature"].combine_chunks(), "u1")[0].reshape(len(node), -1)
-        begin = np.flatnonzero(np.diff(group["cluster"].to_numpy(), prepend=group["cluster"][0].as_py() - 1))
-        links = []
-        for i, j in zip(begin.tolist(), [*begin[1:].tolist(), len(node)]):
-            sets = [members[first[k] : first[k + 1]] for k in range(i, j)]
-            links += [(i + a, i + b) for a, b in similar_in(sets, values[i:j], block[i:j], percent)]
+        root, links = np.arange(len(node)), []
+        for a, b, matches in possible_pairs(group["cluster"].to_numpy(), group["block"].to_numpy(), values, percent):
+            order = np.argsort(-matches, kind="stable")
+            for at in range(0, len(order), 5000):
+                i, j = a[order[at : at + 5000]], b[order[at : at + 5000]]
+                apart = root[i] != root[j]
+                for x, y in zip(i[apart].tolist(), j[apart].tolist()):
+                    if root[x] != root[y] and _similar(
+                        members[first[x] : first[x + 1]], members[first[y] : first[y + 1]], percent
+                    ):
+                        links.append((node[x], node[y]))
+                        root[root == root[y]] = root[x]
         a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": node[a], "b": node[b]})
-
-    # a small cluster stands whole in one group; two blocks of a large one meet in each of theirs
-    dealt = texts.mapInArrow(read, "node long, cluster long, members binary, signature binary").join(blocks, "cluster")
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return dealt.select(
-        "node", "cluster", "members", "signature", "block",
-        F.when(F.col("blocks") > 1, F.xxhash64("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(groups))).alias("group"),
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-    ).groupBy("group", "low", "high").applyInArrow(confirm, "a long, b long")
+        return pa.table({"a": a, "b": b})
+
+    rows = texts.mapInArrow(read, "node long, cluster long, members binary, signature binary")
+    return in_blocks(rows, "cluster", blocks, groups).applyInArrow(confirm, "a long, b long")
 
 
 def similar_documents(
