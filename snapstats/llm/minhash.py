@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData, functions as F
 
 from snapstats.llm.components import components
 from snapstats.llm.near_duplicates import smallest_reachable
-from snapstats.llm.tables import match_rows, stored, text_key
+from snapstats.llm.tables import match_rows, possible_matches, stored, text_key
 from snapstats.llm.words import SPACED, mix, scan, slices, whole_windows, windows
 
 SHINGLE_WORDS = 2
@@ -228,7 +228,8 @@ def confirmed_links(documents: DataFrame, rows: DataFrame, clusters: DataFrame,
     blocks = chosen.groupBy("cluster").agg(F.ceil(F.greatest(bytes_, sets)).cast("int").alias("blocks"))
     groups = max(1, math.ceil((chosen.agg(F.sum("size")).first()[0] or 0) * 8 / BLOCK_BYTES))
     # rows repeated in full all match: one text of each node is enough
-    texts = match_rows(documents.select(F.col("doc_id").cast("long"), "text"), chosen, "inner")
+    texts = possible_matches(documents.select(F.col("doc_id").cast("long"), "text"), chosen)
+    texts = match_rows(texts, chosen, "inner")
     texts = texts.groupBy("node", "cluster").agg(F.any_value("text").alias("text"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

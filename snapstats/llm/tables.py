@@ -29,3 +29,26 @@ def match_rows(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
     keyed = documents.withColumn("_key", text_key())
     on = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_text_key"))
     return keyed.join(found, on, how).drop("_key", "_doc_id", "_text_key")
+
+
+#: Numbers of 64 bits in the filter of ``possible_matches``: about 8 MB, whatever the tables hold.
+FILTER_SIZE = 1 << 19
+
+
+def possible_matches(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents without most of those that ``match_rows`` would not find, to spare their shuffle.
+
+    ``found`` sets a bit for each text_key in a filter of fixed size. With up to some million
+    rows in it, few others pass; with very many, the filter is full and leaves nothing out.
+    """
+    def place(key: Column) -> Column:
+        return F.pmod(F.shiftright(key, 6), F.lit(FILTER_SIZE))
+
+    def bit(key: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
+
+    key = F.col("text_key")
+    known = found.groupBy(place(key).alias("_place")).agg(F.bit_or(bit(key)).alias("_bits"))
+    return documents.join(F.broadcast(known), place(text_key()) == F.col("_place")).where(
+        F.col("_bits").bitwiseAND(bit(text_key())) != 0
+    ).select(*documents.columns)
