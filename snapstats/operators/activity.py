@@ -236,8 +236,9 @@ def _adjacent_deltas(df, key, value, spine, keep=()):
 def event_wait_time(snaps, sys_events, event_names):
     """Microseconds waited for each known non-idle event since the preceding snapshot."""
     known = with_wait_class(sys_events, event_names).filter(_non_idle("wait_class"))
-    waits = _adjacent_deltas(known, ["event_id"], "time_waited_micro", snapshot_spine(snaps), ["event"])
-    return waits.select(*SNAPSHOT, "event", F.col("delta").alias("us"))
+    waits = _adjacent_deltas(known, ["event_id"], "time_waited_micro", snapshot_spine(snaps),
+                             ["event", "wait_class"])
+    return waits.select(*SNAPSHOT, "wait_class", "event", F.col("delta").alias("us"))
 
 
 def db_time_breakdown(snaps, sys_events, event_names, sys_stats):

@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snapstats.functions import round_div
-from snapstats.schemas import SNAPSHOT
+from snapstats.schemas import INSTANCE, SNAPSHOT
 
 PLAN = ["server", "plan_hash_value"]
 
@@ -62,6 +62,44 @@ def plan_changes(plan_usage):
             .filter(F.col("plans") >= 2))
 
 
+def plan_switches(plan_usage):
+    """How often a statement went from one single plan to another, by server."""
+    statement = [*INSTANCE, "sql_id"]
+    seen = plan_usage.groupBy(*statement, "snap_id").agg(
+        F.min("plan_hash_value").alias("plan"), F.max("plan_hash_value").alias("_last"))
+    one = F.when(F.col("plan") == F.col("_last"), F.col("plan"))
+    before = F.lag(one).over(Window.partitionBy(*statement).orderBy("snap_id"))
+    return seen.select("server", "sql_id", before.alias("old_plan"), one.alias("new_plan")).filter(
+        "old_plan <> new_plan").groupBy("server", "sql_id", "old_plan", "new_plan").agg(
+        F.count("*").alias("switches"))
+
+
+def plan_access_changes(plan_usage, plan_lines):
+    """What a statement's plans do differently on each object, for every switch of plans.
+
+    A plan's accesses to an object are its distinct operations with their options.  Steps
+    without an object, such as joins, form a group of their own.  Switches from or to a plan
+    whose lines are not known are left out.
+    """
+    step = F.concat("operation", F.coalesce(F.concat(F.lit(" "), "options"), F.lit("")))
+    accesses = plan_lines.groupBy(*PLAN, "object_owner", "object_name").agg(
+        F.array_join(F.array_sort(F.collect_set(step)), ", ").alias("access"))
+    known = plan_lines.select(*PLAN).distinct()
+    switches = plan_switches(plan_usage)
+    for side in ("old_plan", "new_plan"):
+        switches = switches.join(known.withColumnRenamed("plan_hash_value", side), ["server", side], "left_semi")
+
+    def of(side, old, new):
+        return switches.join(accesses.withColumnRenamed("plan_hash_value", side), ["server", side]).select(
+            *switches.columns, "object_owner", "object_name", old.alias("old_access"), new.alias("new_access"))
+
+    none = F.lit(None).cast("string")
+    both = of("old_plan", F.col("access"), none).unionByName(of("new_plan", none, F.col("access")))
+    return both.groupBy("server", "sql_id", "old_plan", "new_plan", "object_owner", "object_name").agg(
+        F.max("old_access").alias("old_access"), F.max("new_access").alias("new_access"),
+        F.max("switches").alias("switches")).filter(~F.col("old_access").eqNullSafe(F.col("new_access")))
+
+
 def plan_regressions(plan_usage, cursor_work, slowdown=1.5):
     """Elapsed time per execution of each statement under each plan it used.
 

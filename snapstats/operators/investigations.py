@@ -137,3 +137,47 @@ def literal_statements(sql_text_pieces, summary):
         F.count("*").alias("statements"), F.min("sql_id").alias("first_sql_id"),
         F.coalesce(F.sum("executions"), F.lit(0)).alias("executions"),
         F.coalesce(F.sum("elapsed_us"), F.lit(0)).alias("elapsed_us")).filter("statements > 1")
+
+
+def statement_wait_links(intervals, event_waits, work):
+    """How closely each statement's activity follows each wait class of its instance.
+
+    ``intervals`` has (snapshot, elapsed_s), ``event_waits`` (snapshot, wait_class, us) and
+    ``work`` (snapshot, sql_id, elapsed_time).  ``correlation`` is Pearson's, over all
+    intervals of the instance; those without waits or work count as 0.
+
+    Only wait classes, of which there are about a dozen, get a row for every interval.  As
+    their deviations from the mean add up to zero, their product with a statement's activity
+    needs only the intervals in which the statement ran.
+    """
+    of_class, of_statement = [*INSTANCE, "wait_class"], [*INSTANCE, "sql_id"]
+    intervals = intervals.select(*SNAPSHOT, "elapsed_s")
+    waits = event_waits.groupBy(*SNAPSHOT, "wait_class").agg(F.sum("us").alias("wait_us"))
+    classes = waits.join(intervals, SNAPSHOT).filter("wait_us > 0").select(*of_class).distinct()
+    every = intervals.join(classes, INSTANCE).join(waits, [*SNAPSHOT, "wait_class"], "left").withColumn(
+        "wait_us", F.coalesce("wait_us", F.lit(0))).withColumn("rate", F.col("wait_us") / F.col("elapsed_s"))
+    apart = every.withColumn("apart", F.col("rate") - F.avg("rate").over(Window.partitionBy(*of_class)))
+    class_sums = apart.groupBy(*of_class).agg(
+        F.count("*").alias("intervals"), F.sum("wait_us").alias("wait_us"),
+        (F.min("rate") < F.max("rate")).alias("wait_varies"), F.sum(F.col("apart") * F.col("apart")).alias("wait_squares"))
+
+    ran = work.groupBy(*SNAPSHOT, "sql_id").agg(F.sum("elapsed_time").alias("elapsed_us")).join(
+        intervals, SNAPSHOT).withColumn("activity", F.col("elapsed_us") / F.col("elapsed_s"))
+    number = intervals.groupBy(*INSTANCE).agg(F.count("*").alias("n"))
+    ran = ran.join(number, INSTANCE).withColumn(
+        "mean", F.sum("activity").over(Window.partitionBy(*of_statement)) / F.col("n"))
+    off = F.col("activity") - F.col("mean")
+    idle = F.col("n") - F.col("m")
+    statement_sums = ran.groupBy(*of_statement, "n", "mean").agg(
+        F.count("*").alias("m"), F.sum("elapsed_us").alias("elapsed_us"), F.max("elapsed_us").alias("most"),
+        F.min("activity").alias("low"), F.max("activity").alias("high"), F.sum(off * off).alias("squares"),
+    ).filter("most > 0").select(
+        *of_statement, "elapsed_us", ((idle > 0) | (F.col("low") < F.col("high"))).alias("work_varies"),
+        (F.col("squares") + idle * F.col("mean") * F.col("mean")).alias("work_squares"))
+
+    together = ran.select(*SNAPSHOT, "sql_id", "activity").join(apart.select(*SNAPSHOT, "wait_class", "apart"), SNAPSHOT)
+    together = together.groupBy(*of_class, "sql_id").agg(F.sum(F.col("apart") * F.col("activity")).alias("product"))
+    r = F.col("product") / F.sqrt(F.col("wait_squares") * F.col("work_squares"))
+    return together.join(class_sums, of_class).join(statement_sums, of_statement).select(
+        *of_class, "sql_id", "intervals", "wait_us", "elapsed_us",
+        F.when(F.col("wait_varies") & F.col("work_varies"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))

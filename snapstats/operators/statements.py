@@ -158,8 +158,12 @@ def execution_rate(summary, start=None, end=None):
     The last day starts 24 hours before midnight of ``end``'s date, so it covers 24
     to 48 hours.  Groups whose exact rate is not above 1 are dropped.
     """
-    rows = trailing_day(executed(summary, start, end), end)
-    g = rows.groupBy("server", "time", "command_name").agg(
+    return command_rates(trailing_day(executed(summary, start, end), end))
+
+
+def command_rates(executed_rows):
+    """Executions per second by command type at each snapshot, where above 1."""
+    g = executed_rows.groupBy("server", "time", "command_name").agg(
         F.sum("executions").alias("exe"), F.max("elapsed_s").alias("secs"))
     return g.filter(F.col("exe") > F.col("secs")).select(
         "server", "time", "command_name", round_div("exe", "secs").alias("exe_per_s"))

@@ -1,6 +1,7 @@
 """Jobs that explain load: incidents, slower days, busy objects and uncached literals."""
 
 from snapstats.operators import activity, investigations, statements
+from snapstats.operators.counters import uninterrupted_intervals
 from snapstats.plans.common import tables
 from snapstats.plans.statements import sql_summary_corrected
 from snapstats.plans.text import plan_regressions
@@ -26,11 +27,22 @@ def load_incidents(spark, root):
     # few rows that three parts of the report read, so they are found once
     path = shared_dir(spark, "busy-snapshots")
     investigations.busy_snapshots(breakdown, t.snaps).write.parquet(path)
-    # statements count as in the statement summary: for known instance startups and servers
-    work = statements.corrected_cursor_deltas(t.snaps, t.sql_stats).join(
-        t.db_instances, [*INSTANCE, "startup_time"], "left_semi").join(t.servers, "server", "left_semi")
     return investigations.load_incidents(
-        spark.read.parquet(path), activity.event_wait_time(t.snaps, t.sys_events, t.event_names), work)
+        spark.read.parquet(path), activity.event_wait_time(t.snaps, t.sys_events, t.event_names), _known_work(t))
+
+
+def _known_work(t):
+    """Cursor deltas as in the statement summary: for known instance startups and servers."""
+    return statements.corrected_cursor_deltas(t.snaps, t.sql_stats).join(
+        t.db_instances, [*INSTANCE, "startup_time"], "left_semi").join(t.servers, "server", "left_semi")
+
+
+def statement_wait_links(spark, root):
+    """Which statements' activity rises and falls with each wait class of an instance."""
+    t = tables(spark, root)
+    return investigations.statement_wait_links(
+        uninterrupted_intervals(t.snaps).filter("elapsed_s > 0"),
+        activity.event_wait_time(t.snaps, t.sys_events, t.event_names), _known_work(t).filter("executions > 0"))
 
 
 def object_workload(spark, root):

@@ -60,6 +60,12 @@ def plan_changes(spark, root):
     return exec_plans.plan_changes(tables(spark, root).plan_usage)
 
 
+def plan_access_changes(spark, root):
+    """How the old and the new plan reach each object, for every switch of plans."""
+    t = tables(spark, root)
+    return exec_plans.plan_access_changes(t.plan_usage, t.plan_lines)
+
+
 def plan_regressions(spark, root, slowdown=1.5):
     """Elapsed time per execution of each statement under each of its plans."""
     t = tables(spark, root)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from snapstats.operators.activity import CPU_STAT, DB_TIME_STAT
 from snapstats.operators.counters import snapshot_spine
 from snapstats.schemas import CURSOR, INSTANCE, SCHEMAS, SNAPSHOT
+from snapstats.sources.merge import _exists
 from snapstats.sources.tables import HISTORY_LAYOUT, Tables
 
 EXPIRING = ["sys_events", "sys_stats", "sql_stats", "plan_usage", "snaps"]
 KEEP_DAYS = 30
+CUTOFFS = "expired_until"
 
 
 def _goes_on(*series):
@@ -26,14 +28,20 @@ def _goes_on(*series):
     return F.col("_old") & ~F.coalesce(following, F.lit(True))
 
 
+def expired_until(spark, history):
+    """Local time (server, cutoff) before which a history has gaps; None if it never expired."""
+    path = os.path.join(history, CUTOFFS)
+    return spark.read.parquet(path) if _exists(spark, path) else None
+
+
 def expire(spark, history, target, keep_days=KEEP_DAYS):
     """Write the snapshot-keyed tables of ``history`` to ``target``, without what is too old.
 
     A server's rows are old if their snapshot was taken more than ``keep_days`` before its
     latest one; rows without a snapshot never are.  Load and statement figures from then on
     stay the same.  ``history`` isn't touched: readers switch to ``target`` when this
-    returns, and after a stop it is run again.  Returns one row per server and table:
-    cutoff, old_rows, recent_rows and removed_rows.
+    returns, and after a stop it is run again.  The cutoffs are stored beside the
+    tables, see ``expired_until``.  Returns one row per server and table: cutoff, old_rows, recent_rows and removed_rows.
     """
     t = Tables(spark, history, HISTORY_LAYOUT)
     cutoffs = t.snaps.groupBy("server").agg(
@@ -79,6 +87,11 @@ def expire(spark, history, target, keep_days=KEEP_DAYS):
     removed = old.join(wanted, SNAPSHOT, "left_anti").select(*SNAPSHOT)
     write("snaps", t.snaps.join(removed, SNAPSHOT, "left_anti"))
 
+    earlier = expired_until(spark, history)
+    until = cutoffs if earlier is None else cutoffs.unionByName(earlier)
+    until.groupBy("server").agg(F.max("cutoff").alias("cutoff")).write.mode("overwrite").parquet(
+        os.path.join(target, CUTOFFS))
+
     def counts(name):
         before = aged(t[name]).groupBy("server").agg(
             F.count_if("_old").alias("old_rows"), F.count_if(~F.col("_old")).alias("recent_rows"))

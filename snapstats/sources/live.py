@@ -2,7 +2,8 @@
 
 A source is one monitored server: a JDBC URL with credentials, or a folder of
 Parquet exports.  Only an allow-list of tables is read, each with its declared
-schema (remote column names are lower-cased, then cast by name).  JDBC reads use
+schema (remote column names are lower-cased, then cast by name).  A query of one's own
+gets its names and types by position.  JDBC reads use
 1000-row fetches and can be split on ``snap_id``.  Every source is probed with a
 one-row read; a source that fails is recorded with its message, credentials
 removed, and left out of the result instead of failing the job.
@@ -36,8 +37,25 @@ def _declared(df, name, server):
     return df.select(*cols)
 
 
-def read_query(spark, source, query, name, partitions=None):
-    """Expose a remote query under table ``name``'s declared columns and types."""
+def by_position(rows, schema):
+    """Rows under a declared list of names and types, matched by position.
+
+    For queries whose own column names don't matter, such as computed or renamed columns.
+    """
+    if len(rows.columns) != len(schema):
+        raise ValueError(f"{len(schema)} columns declared, but the query has {len(rows.columns)}")
+    places = [f"_{i}" for i in range(len(schema))]
+    return rows.toDF(*places).select(
+        *[F.col(place).cast(field.dataType).alias(field.name) for place, field in zip(places, schema)])
+
+
+def read_query(spark, source, query, schema, partitions=None):
+    """A remote query's rows under the columns of ``schema``, after the ``server`` column."""
+    rows = by_position(_remote(spark, source, query, partitions), schema)
+    return rows.select(F.lit(source["server"]).alias("server"), *schema.fieldNames())
+
+
+def _remote(spark, source, query, partitions=None):
     reader = (spark.read.format("jdbc").option("url", source["url"])
               .option("query" if partitions is None else "dbtable",
                       query if partitions is None else f"({query}) q")
@@ -49,7 +67,7 @@ def read_query(spark, source, query, name, partitions=None):
         low, high, n = partitions
         reader = (reader.option("partitionColumn", "snap_id").option("lowerBound", low)
                   .option("upperBound", high).option("numPartitions", n))
-    return _declared(reader.load(), name, source["server"])
+    return reader.load()
 
 
 def read_source(spark, source, tables=DEFAULT_TABLES):
@@ -57,8 +75,8 @@ def read_source(spark, source, tables=DEFAULT_TABLES):
     frames = {}
     for name in tables:
         remote = source.get("remote_tables", {}).get(name, name)
-        frames[name] = read_query(spark, source, f"SELECT * FROM {remote}", name,
-                                  source.get("partitions", {}).get(name))
+        rows = _remote(spark, source, f"SELECT * FROM {remote}", source.get("partitions", {}).get(name))
+        frames[name] = _declared(rows, name, source["server"])
     frames[tables[0]].limit(1).collect()
     return frames
 
