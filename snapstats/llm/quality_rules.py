@@ -2,10 +2,12 @@
 
 Rules are grown one after the other on labelled documents. A rule is a conjunction of
 thresholds on text statistics: it starts empty and takes the condition that raises the share
-of bad documents most for the number it still covers, until no good ones are left. It is
-then pruned on documents it hasn't seen, and what it covers is set aside before the next
-rule. Each step is one Spark aggregation over all labelled rows; the driver sees only counts
-by statistic and threshold. The list becomes one conditional Spark expression.
+of bad documents most for the number it still covers, until no good ones are left or no
+condition tells more than it takes to name it. Thresholds are found again among the documents
+that the rule still covers, so that it can close in on any value, however rare. The rule is
+then pruned on documents it hasn't seen, and what it covers is set aside before the next one.
+Each step takes two Spark aggregations over the labelled rows; the driver sees only thresholds
+and counts by statistic and threshold. The list becomes one conditional Spark expression.
 """
 
 from __future__ import annotations
@@ -58,22 +60,34 @@ def _counts(rows: DataFrame, cuts: dict[str, list[float]]) -> dict[tuple[str, in
     return {(r.name, r["at"]): (r.bad, r.good) for r in found.collect()}
 
 
-def grow(rows: DataFrame, cuts: dict[str, list[float]], most: int = 4) -> Rule:
-    """The conjunction with the best information gain at each step, up to ``most`` conditions."""
+def grow(rows: DataFrame) -> Rule:
+    """The conjunction with the best information gain at each step.
+
+    A condition has to save more bits in telling bad documents from good ones than it takes
+    to pick it among all candidates, so chance alone seldom adds one. To move a threshold
+    that the rule has already, one bit is enough.
+    """
     rule: Rule = ()
-    while len(rule) < most:
-        counts = _counts(rows.where(_holds(rule)), cuts)
+    while True:
+        covered = rows.where(_holds(rule))
+        cuts = thresholds(covered)
         name = next((n for n in cuts if cuts[n]), None)
+        if name is None:
+            break
+        counts = _counts(covered, cuts)
         bad, good = (sum(v[i] for k, v in counts.items() if k[0] == name) for i in (0, 1))
         if not bad or not good:
             break
         best, gain = None, 0.0
+        cost = math.log2(2 * sum(map(len, cuts.values())))
+        known = {(c.statistic, c.above) for c in rule}
         for name, values in cuts.items():
             for i, cut in enumerate(values):
                 for above in (False, True):
                     side = [v for (n, at), v in counts.items() if n == name and (at > i) == above]
                     b, g = sum(v[0] for v in side), sum(v[1] for v in side)
                     new = b * (math.log2(b / (b + g)) - math.log2(bad / (bad + good))) if b else 0.0
+                    new -= 1 if (name, above) in known else cost
                     if new > gain:
                         best, gain = Condition(name, above, cut), new
         if best is None:
@@ -94,26 +108,32 @@ def prune(rows: DataFrame, rule: Rule) -> tuple[Rule, int, int]:
     return rule[:n], *worth[n]
 
 
-def learn_rules(labelled: DataFrame, most_rules: int = 8, precision: float = 0.9) -> list[Rule]:
+def shortened(rule: Rule) -> Rule:
+    """The same rule with one threshold for each statistic and side: the last, which is the strictest."""
+    return tuple({(c.statistic, c.above): c for c in rule}.values())
+
+
+def learn_rules(labelled: DataFrame, precision: float = 0.9) -> list[Rule]:
     """An ordered list of rules for bad documents.
 
     ``labelled`` has the counts of ``with_counts``, ``bad`` (boolean) and ``doc_id``, whose
     hash deals rows to growing (two thirds) and pruning. Learning ends with the first rule
-    that is right for less than ``precision`` of the unseen documents it covers, so good
-    documents are safe rather than all bad ones found. Without rows of both kinds the list
-    is empty.
+    that isn't shown to be right for ``precision`` of the unseen documents it covers, so good
+    documents are safe rather than all bad ones found. A rule that covers few has little to
+    show: one good and one bad document are added to what it covers. Without rows of both
+    kinds the list is empty.
     """
     rows = labelled.where("bad IS NOT NULL")
-    cuts = thresholds(rows)
     unseen = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     rules: list[Rule] = []
-    while any(cuts.values()) and len(rules) < most_rules:
-        rule = grow(rows.where(~unseen), cuts)
+    while True:
+        rule = grow(rows.where(~unseen))
         if not rule:
             break
         rule, bad, good = prune(rows.where(unseen), rule)
-        if not bad or bad < precision * (bad + good):
+        if bad + 1 < precision * (bad + good + 2):
             break
+        rule = shortened(rule)
         rules.append(rule)
         rows = rows.where(~_holds(rule))
     return rules
