@@ -103,7 +103,7 @@ def _time_rows(waits, stats):
     return w.unionByName(s)
 
 
-def _counter_times(events, stats):
+def counter_times(events, stats):
     """Cumulative wait, CPU and DB time in microseconds, ``total_us``, in one relation."""
     w = events.select(*SNAPSHOT, F.lit(True).alias("wait"), "wait_class", "event",
                       F.col("time_waited_micro").alias("total_us"))
@@ -134,7 +134,7 @@ def _labelled(rows, value, elapsed):
     )
 
 
-def _as_written_sessions(rows, elapsed):
+def as_written_sessions(rows, elapsed):
     """Cut at 0.01 sessions, then give the DB time row the sum of kept non-idle waits."""
     kept = significant_events(rows)
     waits = F.sum(F.when(_non_idle("wait_class"), F.col("us"))).over(Window.partitionBy(*SNAPSHOT))
@@ -167,9 +167,9 @@ def system_events(snaps, sys_events, event_names, sys_stats, servers, corrected=
     if not corrected:
         rows = _time_rows(_wait_deltas(with_wait_class(sys_events, event_names)),
                           cpu_statistics(sys_stats))
-        out = _as_written_sessions(with_interval(rows, spine), "elapsed_s")
+        out = as_written_sessions(with_interval(rows, spine), "elapsed_s")
     else:
-        rows = _counter_times(with_wait_class(sys_events, event_names), sys_stats).join(
+        rows = counter_times(with_wait_class(sys_events, event_names), sys_stats).join(
             spine.select(*SNAPSHOT, "time", "startup_time", F.col("uninterrupted_s").alias("elapsed_s")), SNAPSHOT)
         series = [*INSTANCE, "wait", "event", "startup_time"]
         before = F.lag("total_us").over(Window.partitionBy(*series).orderBy("snap_id"))
@@ -196,7 +196,7 @@ def system_events_by_host(snaps, db_instances, sys_events, event_names, sys_stat
                                       F.col("snap_time")).alias("elapsed_s"))
     rows = _time_rows(_wait_deltas(with_wait_class(sys_events, event_names)),
                       _stat_deltas(sys_stats, [CPU_STAT, DB_TIME_STAT])).join(hosts, SNAPSHOT)
-    out = _as_written_sessions(rows, "elapsed_s")
+    out = as_written_sessions(rows, "elapsed_s")
     return out.select("server", F.col("snap_time").alias("time"), "db_name", "host_name",
                       "sessions", "status", F.col("wait_class_label").alias("wait_class"),
                       F.col("event_label").alias("event"))

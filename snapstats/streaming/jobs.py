@@ -1,4 +1,4 @@
-"""Streaming jobs: wait deltas, statement deltas, the load chart and restart alerts."""
+"""Streaming jobs: wait deltas, statement deltas, restart alerts, and the load chart's entry."""
 
 import os
 
@@ -11,24 +11,17 @@ from snapstats.schemas import INSTANCE, SCHEMAS, SNAPSHOT
 from snapstats.session import shared_dir
 from snapstats.sources.merge import _exists
 from snapstats.sources.tables import Tables
+from snapstats.streaming.load_chart import activity_job, read_chart
 from snapstats.streaming.maintained import (
-    arrived,
-    maintain,
-    maintain_deltas,
-    read_deltas,
-    read_output,
-    replace_servers,
-    restate_deltas,
-    slot,
-    table_stream,
-    tagged_union,
+    maintain_deltas, read_deltas, restate_deltas, slot, stored_batches, table_stream, tagged_union,
 )
 
 WAIT_COLUMNS = ["server", "dbid", "instance_number", "snap_id", "event", "wait_class",
                 "waits_delta", "waited_us_delta"]
-CHART_COLUMNS = ["server", "time", "wait_class", "sessions"]
 RESTART_COLUMNS = ["server", "dbid", "instance_number", "startup_time", "first_snap_id",
                    "first_snap_time"]
+RESTARTS = (StructType([SCHEMAS["snaps"][c] for c in [*INSTANCE, "startup_time"]])
+            .add("first_snap_id", "long").add("first_snap_time", "timestamp_ntz"))
 
 
 def _streams(spark, inbox, names, max_files):
@@ -116,43 +109,6 @@ def read_sql_deltas(spark, state, lookups_root):
     return statements.with_command_name(rows, t.command_types).select(*statements.SUMMARY_COLUMNS)
 
 
-def snapshots_by_arrival(t):
-    """Every snapshot, and whether its own row, its waits and its statistics are all there."""
-    parts = [t[name].select(*SNAPSHOT, F.lit(name).alias("part"))
-             for name in ("snaps", "sys_events", "sys_stats")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy(*SNAPSHOT).agg(
-        (F.count_distinct("part") == len(parts)).alias("complete"))
-
-
-def activity_job(spark, inbox, lookups_root, state, max_files=None, input_complete=False):
-    """Keep the fleet load chart current as waits, statistics and snapshots arrive.
-
-    A snapshot counts once its row, waits and statistics are there; until then the chart is
-    as if it had not been taken.  With ``input_complete`` nothing more is expected, and
-    snapshots that lack a part count in the end too, as in the batch report.
-    """
-    t = Tables(spark, lookups_root)
-    lookups = {n: t[n] for n in ("event_names", "servers")}
-
-    def chart(snaps, sys_events, sys_stats):
-        return activity.activity_by_class(activity.system_events(
-            snaps, sys_events, t.event_names, sys_stats, t.servers))
-
-    names = ["snaps", "sys_events", "sys_stats"]
-
-    def build(h):
-        ready = snapshots_by_arrival(h).filter("complete").select(*SNAPSHOT)
-        return chart(*[h[n].join(ready, SNAPSHOT, "left_semi") for n in names])
-
-    query = _run(maintain(spark, _streams(spark, inbox, names, max_files), lookups, build, state))
-    if input_complete:
-        h = arrived(spark, state, lookups)
-        waiting = snapshots_by_arrival(h).filter("NOT complete").select("server").distinct()
-        replace_servers(chart(*[h[n].join(waiting, "server", "left_semi") for n in names]),
-                        os.path.join(state, "output"))
-    return query
-
-
 def first_snapshots(snaps):
     """Each incarnation's lowest snap_id and its snapshot time."""
     return snaps.dropDuplicates(["server", "dbid", "instance_number", "snap_id"]).groupBy(
@@ -162,30 +118,41 @@ def first_snapshots(snaps):
 
 
 def restart_events_job(spark, inbox, state, max_files=None):
-    """Maintain one row per incarnation and append each new one once to an alert log."""
-    alerts = os.path.join(state, "alerts")
+    """Keep the first snapshot of every incarnation, and append each new one once to an alert log.
+
+    A batch is compared with one row per incarnation, and writes those that are new or began
+    earlier than known.
+    """
+    output = os.path.join(state, "output")
+    key = [*INSTANCE, "startup_time"]
+
+    def process(batch, batch_id):
+        found = first_snapshots(batch).select(*RESTART_COLUMNS)
+        known = found.limit(0)
+        if _exists(spark, output):  # without what this batch wrote if it runs again
+            known = _earliest(stored_batches(spark, RESTARTS, output).filter(F.col("batch") < batch_id))
+        known = known.select(*key, F.col("first_snap_id").alias("known_snap_id"))
+        found = found.join(known, key, "left").filter(
+            "known_snap_id IS NULL OR first_snap_id < known_snap_id").persist(StorageLevel.MEMORY_AND_DISK)
+        found.filter("known_snap_id IS NULL").select(
+            *RESTART_COLUMNS, F.lit(batch_id).alias("alerted_in_batch")).write.mode("overwrite").parquet(
+            os.path.join(state, "alerts", f"batch={batch_id}"))
+        found.select(*RESTART_COLUMNS).write.mode("overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
+        found.unpersist()
+
+    return _run(table_stream(spark, inbox, "snaps", max_files).writeStream.foreachBatch(process)
+                .option("checkpointLocation", os.path.join(state, "checkpoint"))
+                .trigger(availableNow=True).start())
 
-    def emit(history, servers, batch_id):
-        seen = _stored_alerts(spark, alerts, batch_id)
-        current = first_snapshots(history.snaps).select(*RESTART_COLUMNS)
-        fresh = current.join(seen, ["server", "dbid", "instance_number", "startup_time"],
-                             "left_anti")
-        fresh.withColumn("alerted_in_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(alerts, f"batch={batch_id}"))
 
-    query = maintain(spark, _streams(spark, inbox, ["snaps"], max_files), {},
-                     lambda h: first_snapshots(h.snaps), state, on_batch=emit)
-    return _run(query)
+def _earliest(rows):
+    first = F.min(F.struct("first_snap_id", "first_snap_time")).alias("first")
+    return rows.groupBy(*INSTANCE, "startup_time").agg(first).select(*INSTANCE, "startup_time", "first.*")
 
 
-def _stored_alerts(spark, alerts, batch_id):
-    """Incarnations alerted by earlier batches (a replayed batch does not see itself)."""
-    keys = "server string, dbid bigint, instance_number int, startup_time timestamp_ntz"
-    if not _exists(spark, alerts):
-        return spark.createDataFrame([], keys)
-    df = spark.read.parquet(alerts)
-    return df.filter(F.col("batch") != batch_id).select(
-        "server", "dbid", "instance_number", "startup_time")
+def read_restarts(spark, state):
+    """The table that ``restart_events_job`` maintains: one row per incarnation."""
+    return _earliest(stored_batches(spark, RESTARTS, os.path.join(state, "output")))
 
 
 def stream_wait_deltas(spark, root):
@@ -206,12 +173,12 @@ def stream_activity(spark, root):
     """The load chart maintained from streams of snapshots, waits and statistics."""
     state = shared_dir(spark, "stream-activity")
     activity_job(spark, root, root, state, input_complete=True)
-    return read_output(spark, state, CHART_COLUMNS)
+    return read_chart(spark, state)
 
 
 def stream_restart_events(spark, root):
     """One row per instance incarnation maintained from a stream of snapshots."""
     state = shared_dir(spark, "stream-restarts")
     restart_events_job(spark, root, state)
-    return read_output(spark, state, RESTART_COLUMNS)
+    return read_restarts(spark, state)
 

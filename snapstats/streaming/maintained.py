@@ -1,23 +1,12 @@
-"""Maintained tables fed by streams of raw exports.
-
-Two ways to keep a table current are offered.  ``maintain_deltas`` keeps the last
-counter values of every series: new rows are compared with those, and only late rows
-look into the history of their series.  ``maintain`` serves any batch report.
-
-With ``maintain``, each job reads one or more export tables as file streams and keeps an output
-table equal to its batch report over everything that has arrived, whatever the
-arrival order or batch boundaries.  The exports are unioned into one stream of
-tagged rows, so one query (one checkpoint) orders every batch.  Per micro-batch:
-
-1. the batch's rows are appended to a raw history, one ``batch=<id>`` folder per
-   table, overwritten if the same batch id runs again;
-2. the servers present in the batch are recomputed with the batch report over
-   their whole raw history, so late rows restate the rows that follow them;
-3. those servers' partitions of the output table are replaced (dynamic
-   partition overwrite), which makes the write idempotent per batch.
-
-After a stop, the query resumes from its checkpoint; a batch that was cut off
-is replayed with the same id and rewrites the same files.
+"""Tables kept current by streams of raw exports.
+
+The exports of a job are unioned into one stream of tagged rows, so that one query with one
+checkpoint orders every batch.  ``maintain_deltas`` and ``restate_deltas`` keep the last
+counter values of every series: new rows are compared with those, and only late rows look
+into the history of their series.
+
+Every batch writes its own ``batch=<id>`` folders.  After a stop, the query resumes from its
+checkpoint; a batch that was cut off runs again with the same id and writes the same files.
 """
 
 import os
@@ -28,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from snapstats.functions import drop_repeats
-from snapstats.plans.refresh import ServerSubset
 from snapstats.schemas import SCHEMAS
-from snapstats.sources.merge import _exists, _stored
+from snapstats.sources.merge import _exists
 
 
 def table_stream(spark, folder, name, max_files=None):
@@ -58,72 +46,9 @@ def tagged_union(streams):
     return out
 
 
-class _History:
-    """Raw history of the streamed tables plus static lookups, as one table set."""
-
-    def __init__(self, spark, raw_root, lookups):
-        self.spark, self.raw_root, self.lookups = spark, raw_root, lookups
-
-    def __getitem__(self, name):
-        if name in self.lookups:
-            return self.lookups[name]
-        return _stored(self.spark, self.raw_root, name)
-
-    def __getattr__(self, name):
-        if name in SCHEMAS:
-            return self[name]
-        raise AttributeError(name)
-
-
-def maintain(spark, streams, lookups, build, state, on_batch=None, trigger_once=True):
-    """Start a query keeping ``state/output`` equal to ``build(history)``.
-
-    ``streams`` maps table names to streaming DataFrames; ``lookups`` maps table
-    names to static DataFrames; ``build`` takes a table set (``t.snaps`` ...) and
-    returns the report, which must have a ``server`` column.  ``on_batch`` is an
-    optional ``(history_subset, servers, batch_id)`` callback run after each write.
-    """
-    raw_root = os.path.join(state, "raw")
-    output = os.path.join(state, "output")
-
-    def process(batch, batch_id):
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for name in streams:
-                rows = batch.filter(F.col("tbl") == name).select(f"{name}.*")
-                rows.write.mode("overwrite").parquet(
-                    os.path.join(raw_root, name, f"batch={batch_id}"))
-            servers = [r["server"] for r in batch.select("server").distinct().collect()]
-        finally:
-            batch.unpersist()
-        if not servers:
-            return
-        subset = ServerSubset(_History(spark, raw_root, lookups), servers)
-        replace_servers(build(subset), output)
-        if on_batch is not None:
-            on_batch(subset, servers, batch_id)
-
-    writer = (tagged_union(streams).writeStream.foreachBatch(process)
-              .option("checkpointLocation", os.path.join(state, "checkpoint")))
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
-
-
-def replace_servers(report, output):
-    """Replace the stored rows of the servers that ``report`` has."""
-    # partitioned by a copy, as Spark would guess the type of a column kept in paths only
-    (report.withColumn("_server", F.col("server")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_server").parquet(output))
-
-
-def arrived(spark, state, lookups):
-    """All rows that a ``maintain`` job has taken in so far, as one table set."""
-    return _History(spark, os.path.join(state, "raw"), lookups)
-
-
-def read_output(spark, state, columns):
-    """The maintained table, with the report's columns in order."""
-    return spark.read.parquet(os.path.join(state, "output")).select(*columns)
+def stored_batches(spark, schema, path, name="batch"):
+    """The rows that all batches wrote under ``path``, with the batch's number as ``name``."""
+    return spark.read.schema(StructType([*schema.fields, StructField(name, LongType())])).parquet(path)
 
 
 def maintain_deltas(stream, keys, counters, state, order="snap_id", trigger_once=True):
@@ -149,6 +74,15 @@ def slot(state, name, batch_id):
     return os.path.join(state, name, f"slot={batch_id % 2}")
 
 
+def changed_deltas(rows, columns, keys, counters, order):
+    """Rows marked ``_new`` and the row after each, with their counters' increase as ``*_delta``."""
+    series = Window.partitionBy(*keys).orderBy(order)
+    deltas = drop_repeats(rows, keys, [order]).select(
+        *columns, "_new", F.lag("_new").over(series).alias("_after_new"),
+        *[(F.col(c) - F.lag(c).over(series)).alias(f"{c}_delta") for c in counters])
+    return deltas.filter("_new OR _after_new").drop("_new", "_after_new")
+
+
 def restate_deltas(spark, schema, keys, counters, state, batch_id, order="snap_id"):
     """Write the deltas of the rows in ``state/raw/batch=<batch_id>`` and of those after them.
 
@@ -160,7 +94,6 @@ def restate_deltas(spark, schema, keys, counters, state, batch_id, order="snap_i
     """
     raw, output = os.path.join(state, "raw"), os.path.join(state, "output")
     values = [*keys, order, *counters]
-    with_batch = StructType([*schema.fields, StructField("batch", LongType())])
     new = spark.read.schema(schema).parquet(os.path.join(raw, f"batch={batch_id}")).withColumn(
         "_new", F.lit(True))
     before = slot(state, "last", batch_id - 1)
@@ -170,15 +103,11 @@ def restate_deltas(spark, schema, keys, counters, state, batch_id, order="snap_i
     try:
         rows = known.withColumn("_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
         if not late.isEmpty():
-            history = spark.read.schema(with_batch).parquet(raw).withColumn(
+            history = stored_batches(spark, schema, raw).withColumn(
                 "_new", F.col("batch") == batch_id).drop("batch")
             rows = rows.join(late, keys, "left_anti").unionByName(
                 history.join(late, keys, "left_semi"), allowMissingColumns=True)
-        series = Window.partitionBy(*keys).orderBy(order)
-        deltas = drop_repeats(rows, keys, [order]).select(
-            *schema.fieldNames(), "_new", F.lag("_new").over(series).alias("_after_new"),
-            *[(F.col(c) - F.lag(c).over(series)).alias(f"{c}_delta") for c in counters])
-        deltas.filter("_new OR _after_new").drop("_new", "_after_new").write.mode(
+        changed_deltas(rows, schema.fieldNames(), keys, counters, order).write.mode(
             "overwrite").parquet(os.path.join(output, f"batch={batch_id}"))
         known.unionByName(new.select(*values)).groupBy(*keys).agg(
             F.max(F.struct(order, *counters)).alias("_last")).select(*keys, "_last.*").write.mode(

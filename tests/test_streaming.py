@@ -75,7 +75,7 @@ def test_activity_stream(spark, tmp_path, parts):
         lambda inbox, root, st: jobs.activity_job(spark, inbox, root, st, max_files=2,
                                                   input_complete=True),
         parts=parts)
-    got = jobs.read_output(spark, state, jobs.CHART_COLUMNS)
+    got = jobs.read_chart(spark, state)
     t = Tables(spark, data_root("sf0.001"))
     want = activity.activity_by_class(activity.system_events(
         t.snaps, t.sys_events, t.event_names, t.sys_stats, t.servers))
@@ -86,7 +86,7 @@ def test_restart_events_stream(spark, tmp_path):
     state = _run_in_two_halves(
         tmp_path, ["snaps"],
         lambda inbox, root, st: jobs.restart_events_job(spark, inbox, st, max_files=1))
-    got = jobs.read_output(spark, state, jobs.RESTART_COLUMNS)
+    got = jobs.read_restarts(spark, state)
     want = jobs.first_snapshots(Tables(spark, data_root("sf0.001")).snaps)
     assert_same_rows(got.collect(), want.select(*jobs.RESTART_COLUMNS).collect(), "restarts")
     alerts = spark.read.parquet(os.path.join(state, "alerts"))
@@ -98,7 +98,7 @@ def test_tables_stored_as_folders_and_numeric_server_names(spark, tmp_path):
     snaps = Tables(spark, data_root("sf0.001")).snaps.withColumn("server", F.lit("007"))
     snaps.repartition(3).write.parquet(str(tmp_path / "in" / "snaps.parquet"))
     jobs.restart_events_job(spark, str(tmp_path / "in"), str(tmp_path / "state"))
-    got = jobs.read_output(spark, str(tmp_path / "state"), jobs.RESTART_COLUMNS)
+    got = jobs.read_restarts(spark, str(tmp_path / "state"))
     assert_same_rows(got.collect(), jobs.first_snapshots(snaps).select(*jobs.RESTART_COLUMNS).collect(), "restarts")
     assert {r["server"] for r in got.collect()} == {"007"}
 
@@ -130,19 +130,17 @@ def test_chart_points_wait_for_all_counters(spark, tmp_path):
     inbox, state = tmp_path / "in", str(tmp_path / "state")
     root = data_root("sf0.001")
     t = Tables(spark, root)
-    output = os.path.join(state, "output")
-    schema = "server string, time timestamp_ntz, wait_class string, sessions decimal(18,2)"
     for name in ("snaps", "sys_events"):
         t[name].write.parquet(str(inbox / f"{name}.parquet"))
     frame = spark.createDataFrame([], t.sys_stats.schema)
     frame.write.parquet(str(inbox / "sys_stats.parquet"))
     jobs.activity_job(spark, str(inbox), root, state)
-    assert spark.read.schema(schema).parquet(output).count() == 0
+    assert jobs.read_chart(spark, state).count() == 0
     t.sys_stats.write.parquet(str(inbox / "sys_stats-late.parquet"))
     jobs.activity_job(spark, str(inbox), root, state, input_complete=True)
     want = activity.activity_by_class(activity.system_events(
         t.snaps, t.sys_events, t.event_names, t.sys_stats, t.servers))
-    assert_same_rows(jobs.read_output(spark, state, jobs.CHART_COLUMNS).collect(), want.collect(), "chart")
+    assert_same_rows(jobs.read_chart(spark, state).collect(), want.collect(), "chart")
 
 
 def test_cursor_rows_wait_for_their_snapshot_and_restate_only_the_next_one(spark, tmp_path):
@@ -170,3 +168,37 @@ def test_cursor_rows_wait_for_their_snapshot_and_restate_only_the_next_one(spark
     got = sorted((r.snap_id, r.executions, r.elapsed_time, r.elapsed_s) for r in
                  jobs.read_sql_deltas(spark, state, lookups).collect())
     assert got == [(1, 10, 100, 3600), (1, 10, 100, 3600), (2, 10, 300, 3600), (3, 10, 500, 3600), (4, 10, 700, 3600)]
+
+
+def test_a_late_snapshot_restates_two_points(spark, tmp_path):
+    inbox, state, lookups = (str(tmp_path / name) for name in ("in", "state", "lookups"))
+    base = {"server": "s", "dbid": 1, "instance_number": 1}
+    start = ts("2026-03-01 00:00:00")
+    names = [{"event_id": i, "name": f"e{i}", "wait_class": "User I/O"} for i in (1, 2)]
+    frame(spark, "event_names", names).write.parquet(f"{lookups}/event_names.parquet")
+    frame(spark, "servers", [{"server": "s", "time_zone": "UTC"}]).write.parquet(f"{lookups}/servers.parquet")
+
+    def deliver(number, ids):
+        rows = {"snaps": [], "sys_events": [], "sys_stats": []}
+        for i in ids:
+            own = {**base, "snap_id": i}
+            rows["snaps"].append({**own, "snap_time": ts(f"2026-03-02 0{i}:00:00"), "startup_time": start})
+            rows["sys_events"] += [{**own, "event_id": e, "event": f"e{e}", "total_waits": i,
+                                    "time_waited_micro": e * i * i * 3_600_000_000} for e in (1, 2)]
+            rows["sys_stats"].append({**own, "statistic_no": 1, "name": activity.CPU_STAT, "value": i * 360_000})
+        for name, own in rows.items():
+            frame(spark, name, own).coalesce(1).write.parquet(f"{inbox}/{name}-{number}.parquet")
+        jobs.activity_job(spark, inbox, lookups, state)
+        return jobs.read_chart(spark, state)
+
+    def sessions(chart):
+        return {(r.time.hour, r.wait_class): float(r.sessions) for r in chart.collect()}
+
+    # e1 and e2 wait 3 * (i * i - k * k) hours together between the snapshots k and i
+    assert sessions(deliver(0, [1, 2, 4, 5])) == {
+        (2, "User I/O"): 9, (4, "User I/O"): 18, (5, "User I/O"): 27, (2, "CPU"): 1, (4, "CPU"): 1, (5, "CPU"): 1}
+    assert sessions(deliver(1, [3])) == {
+        (2, "User I/O"): 9, (3, "User I/O"): 15, (4, "User I/O"): 21, (5, "User I/O"): 27,
+        **{(i, "CPU"): 1 for i in (2, 3, 4, 5)}}
+    points = spark.read.parquet(os.path.join(state, "points"))
+    assert sorted(r.snap_id for r in points.filter("step = 2").collect()) == [3, 4]
