@@ -12,6 +12,7 @@ each part is then repaired by itself.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import product
 
@@ -123,9 +124,18 @@ def repair(turns: list[tuple[str | None, str]], start: str = "", end: str | None
     return out + [(r, "") for r in GAPS[state, LAST]] if end is None else out
 
 
+def escape(text: str) -> str:
+    """A text without role markers: ``<|`` becomes ``<\\|``, and each ``<\\|`` gets one more backslash."""
+    return re.sub(r"<(\\*)\|", r"<\1\\|", text)
+
+
 def render(turns: list[tuple[str, str]]) -> str:
-    """Each turn under a line that names its role; ``+`` goes on with the turn before."""
-    return "".join(f"{text}\n" * bool(text) if role == "+" else f"<|{role}|>\n{text}\n" for role, text in turns)
+    """Each turn under a line that names its role; ``+`` goes on with the turn before.
+
+    Texts are escaped, so that none can pass for a turn of its own.
+    """
+    texts = [(role, escape(text)) for role, text in turns]
+    return "".join(f"{text}\n" * bool(text) if role == "+" else f"<|{role}|>\n{text}\n" for role, text in texts)
 
 
 def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from snapstats.llm.components import components
-from snapstats.llm.tables import match_rows, stored, text_key
+from snapstats.llm.tables import match_rows, stored, text_key, unused
 from snapstats.llm.words import SPACED, Words, scan, slices
 
 #: Constants of the XXH64 hash function.
@@ -277,5 +277,6 @@ def one_of_each(documents: DataFrame, groups: DataFrame) -> DataFrame:
     # the lists of rows to leave out are short, unlike that of all which stay
     single = match_rows(documents, rows.where("NOT stays OR count > 1").select("doc_id", "text_key"), "left_anti")
     repeated = match_rows(documents, rows.where("stays AND count > 1").select("doc_id", "text_key"), "left_semi")
-    repeated = repeated.withColumn("_key", text_key()).dropDuplicates(["doc_id", "_key"]).drop("_key")
+    key = unused(documents, "_key")
+    repeated = repeated.withColumn(key, text_key()).dropDuplicates(["doc_id", key]).drop(key)
     return single.unionByName(repeated)

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from snapstats.llm.tables import unused
 from snapstats.session import shared_dir
 
 BUCKET_BYTES = 32 << 20
@@ -40,40 +41,45 @@ def shuffled_shards(
 
     The doc_id and the number of shards decide the shard; null ids share one. Within it, a
     seeded hash of the record's place in the input picks one of several buckets of about
-    ``bucket_bytes``, so that many rows with one doc_id don't meet in one bucket. The files
+    ``bucket_bytes``. Each shard has as many as its size asks for, so that a doc_id with very
+    many rows makes more buckets, not larger ones. The rows must come in the same order if a
+    task is run again, as those of files do. The files
     lie in a new folder under ``spark.checkpoint.dir``, partitioned by shard and bucket.
     Adds ``size`` (bytes, see ``record_size``), ``shard``, and ``slot``, the place in the
     shard from 0 without gaps; columns of these names are replaced. Every row is kept,
     repeated ones too; an empty table gives an empty one.
     """
     spark = documents.sparkSession
-    rows = documents.drop("size", "shard", "slot", "bucket", "place").withColumns(
+    documents = documents.drop("size", "shard", "slot")
+    bucket, place = unused(documents, "bucket"), unused(documents, "place")
+    rows = documents.withColumns(
         {"size": record_size(), "shard": shard_of(shards, seed)}
     )
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    buckets = max(1, round(total / shards / bucket_bytes))
+    sizes = dict(rows.groupBy("shard").agg(F.sum("size")).collect())
+    buckets = [max(1, round(sizes.get(shard, 0) / bucket_bytes)) for shard in range(shards)]
+    own_buckets = F.get(F.array(*map(F.lit, buckets)), F.col("shard"))
     rows = rows.withColumn(
-        "bucket", F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(buckets)).cast("int")
+        bucket, F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), own_buckets).cast("int")
     )
-    schema = rows.withColumn("place", F.lit(0).cast("long")).schema
+    schema = rows.withColumn(place, F.lit(0).cast("long")).schema
 
-    def shuffle(bucket: pa.Table) -> pa.Table:
-        n = len(bucket)
-        own = [seed, bucket["shard"][0].as_py(), bucket["bucket"][0].as_py()] if n else [seed]
+    def shuffle(records: pa.Table) -> pa.Table:
+        n = len(records)
+        own = [seed, records["shard"][0].as_py(), records[bucket][0].as_py()] if n else [seed]
         order = np.random.default_rng(own).permutation(n)  # Fisher-Yates
-        return bucket.take(pa.array(order)).append_column("place", pa.array(np.arange(n)))
+        return records.take(pa.array(order)).append_column(place, pa.array(np.arange(n)))
 
     path = shared_dir(spark, "shards")
-    rows.groupBy("shard", "bucket").applyInArrow(shuffle, schema).write.partitionBy("shard", "bucket").parquet(path)
+    rows.groupBy("shard", bucket).applyInArrow(shuffle, schema).write.partitionBy("shard", bucket).parquet(path)
     written = spark.read.schema(schema).parquet(path)
     # one number for each bucket: where it starts in its shard
-    earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = written.groupBy("shard", "bucket").count().select(
-        "shard", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
+    earlier = Window.partitionBy("shard").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    begin = unused(written, "before")
+    before = written.groupBy("shard", bucket).count().select(
+        "shard", bucket, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(begin)
     )
-    if shards * buckets <= MOST_BROADCAST:
+    if sum(buckets) <= MOST_BROADCAST:
         before = F.broadcast(before)
-    return written.join(before, ["shard", "bucket"]).select(
-        *documents.drop("size", "shard", "slot", "bucket", "place").columns, "size", "shard",
-        (F.col("before") + F.col("place")).alias("slot"),
+    return written.join(before, ["shard", bucket]).select(
+        *documents.columns, "size", "shard", (F.col(begin) + F.col(place)).alias("slot")
     )

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from snapstats.llm.tables import match_rows, stored, text_key
+from snapstats.llm.tables import match_rows, stored, text_key, unused
 from snapstats.llm.words import SPACED, WORD_BASE, Words, mix, scan, slices, whole_windows, windows
 
 WINDOW_WORDS = 50
@@ -230,28 +230,29 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     known = documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
     found = stored(repeated_windows(known, window))
     own = documents.drop("n_words", "n_removed")
-    marked = match_rows(own, found.withColumn("_copy", F.lit(True)).withColumnRenamed("starts", "_starts"), "left")
+    copy, starts = unused(own, "_copy"), unused(own, "_starts")
+    marked = match_rows(own, found.withColumn(copy, F.lit(True)).withColumnRenamed("starts", starts), "left")
     schema = own.select("*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield _cut(part, window, schema.names)
+                yield _cut(part, part[copy], part[starts], window, schema.names)
 
     return marked.mapInArrow(cut, schema)
 
 
-def _cut(part: pa.RecordBatch, window: int, names: list[str]) -> pa.RecordBatch:
-    """Take the words of the marked windows out of a slice of documents."""
+def _cut(part: pa.RecordBatch, copy: pa.Array, repeats: pa.Array, window: int, names: list[str]) -> pa.RecordBatch:
+    """Take the words of the windows that start at ``repeats`` out of the marked documents."""
     words = scan(part["text"], SPACED)
     removed = np.zeros(len(part), np.int64)
     texts = part["text"]
-    marked = np.flatnonzero(part["_copy"].fill_null(False).to_numpy(False))
+    marked = np.flatnonzero(copy.fill_null(False).to_numpy(False))
     if len(marked):
         texts = texts.to_pylist()
         for i in marked:
             first, last = words.first[i], words.first[i + 1]
-            starts = part["_starts"][int(i)].as_py()
+            starts = repeats[int(i)].as_py()
             if starts is None:
                 texts[i], removed[i] = "", last - first
                 continue

@@ -19,16 +19,25 @@ def text_key() -> Column:
     return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
 
 
+def unused(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``rows`` is called so."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def match_rows(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Join ``found``, stored rows of (doc_id, text_key, ...), to the rows of documents.
 
     A null doc_id matches itself. As ``found`` is a table of known size, Spark broadcasts it
     if it is below the session's threshold, and shuffles both sides otherwise.
     """
-    found = found.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
-    keyed = documents.withColumn("_key", text_key())
-    on = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_text_key"))
-    return keyed.join(found, on, how).drop("_key", "_doc_id", "_text_key")
+    key, found_id, found_key = (unused(documents, name) for name in ("_key", "_doc_id", "_text_key"))
+    found = found.withColumnsRenamed({"doc_id": found_id, "text_key": found_key})
+    keyed = documents.withColumn(key, text_key())
+    on = F.col("doc_id").eqNullSafe(F.col(found_id)) & (F.col(key) == F.col(found_key))
+    return keyed.join(found, on, how).drop(key, found_id, found_key)
 
 
 #: Numbers of 64 bits in the filter of ``possible_matches``: about 8 MB, whatever the tables hold.

@@ -14,35 +14,13 @@ from tokenizers import Tokenizer
 
 from snapstats.llm import decontaminate, licences, packing, queries, quality_rules, shuffling
 from snapstats.llm.text_statistics import with_counts
-from tests.llm.texts import SCHEMA, SPACED, lower, made_up
-
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-
-
-def _contamination(rows, items, window=13):
-    known = defaultdict(set)
-    for item, text in items:
-        words = WORD.findall(lower(text))
-        size = min(window, len(words))
-        for i in range(len(words) - size + 1 if words else 0):
-            known[tuple(words[i : i + size])].add(item)
-    sizes, out = {len(k) for k in known}, []
-    for doc_id, text in rows:
-        words, hit, found = WORD.findall(lower(text)), set(), set()
-        for size in sizes:
-            for i in range(len(words) - size + 1):
-                if own := known.get(tuple(words[i : i + size])):
-                    hit.update(range(i, i + size))
-                    found |= own
-        out.append((doc_id, len(words), len(hit), sorted(found)))
-    return sorted(out)
-
+from tests.llm.texts import SCHEMA, SPACED, WORD, contamination, lower, made_up
 
 def test_contamination_on_sample_data(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     read = lambda name: [tuple(r)[:2] for r in spark.read.parquet(f"{folder}/{name}.parquet").collect()]
     want = []
-    for doc_id, n, hit, items in _contamination(read("documents"), read("benchmark")):
+    for doc_id, n, hit, items in contamination(read("documents"), read("benchmark")):
         digest = hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
         want.append((doc_id, n, hit, len(items), digest, hit > 0 and 20 * hit >= n))
     got = sorted(tuple(r) for r in queries.benchmark_contamination(spark, folder).collect())
@@ -59,7 +37,7 @@ def test_contamination_in_one_block_or_many(spark, block):
         spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string"), block_windows=block
     )
     got = sorted((r.doc_id, r.n_words, r.n_hit, sorted(r.hit_items)) for r in marked.collect())
-    assert got == _contamination([r[:2] for r in rows], [i for i in items if i[0] is not None])
+    assert got == contamination([r[:2] for r in rows], [i for i in items if i[0] is not None])
 
 
 def _counts(text):
@@ -173,6 +151,16 @@ def test_shuffled_shards(spark):
     assert all(r.b in (r.a, 5) for r in moved) and 350 < sum(r.b == 5 for r in moved) < 650
 
 
+def test_a_doc_id_with_many_rows_makes_more_buckets(spark):
+    rows = [(i if i % 3 else None, "x" * 84, i, "clashes") for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, bucket long, place string")
+    done = shuffling.shuffled_shards(table, 10, bucket_bytes=10_000)
+    assert sorted(r.bucket for r in done.where("place = 'clashes'").collect()) == list(range(3000))
+    written = spark.read.parquet(done.inputFiles()[0].split("/shard=")[0])
+    sizes = [r["sum(size)"] for r in written.groupBy("shard", "_bucket").sum("size").collect()]
+    assert sum(sizes) == 300_000 and max(sizes) < 25_000
+
+
 def test_shards_hold_all_columns(spark, monkeypatch):
     written, shuffle = [], shuffling.shuffled_shards
     monkeypatch.setattr(shuffling, "shuffled_shards", lambda *a: written.append(shuffle(*a)) or written[0])

@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+from collections import defaultdict
 
 import xxhash
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id long, text string, lang string, n_words string"
 
 
@@ -66,3 +68,23 @@ def without_windows(rows, window):
         left = " ".join(w for i, w in enumerate(words) if i not in gone)
         out.append((doc_id, len(words), len(gone), hashlib.sha256(left.encode()).hexdigest()))
     return out
+
+
+def contamination(rows, items, window=13):
+    """(doc_id, words, words in benchmark windows, their items) of each row, by looking at every window."""
+    known = defaultdict(set)
+    for item, text in items:
+        words = WORD.findall(lower(text))
+        size = min(window, len(words))
+        for i in range(len(words) - size + 1 if words else 0):
+            known[tuple(words[i : i + size])].add(item)
+    sizes, out = {len(k) for k in known}, []
+    for doc_id, text in rows:
+        words, hit, found = WORD.findall(lower(text)), set(), set()
+        for size in sizes:
+            for i in range(len(words) - size + 1):
+                if own := known.get(tuple(words[i : i + size])):
+                    hit.update(range(i, i + size))
+                    found |= own
+        out.append((doc_id, len(words), len(hit), sorted(found)))
+    return sorted(out)
