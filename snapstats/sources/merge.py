@@ -5,13 +5,19 @@ rows that share a key with a different row, or leave a required column empty,
 go to a quarantine table instead, none of them stored.  History is append-only:
 every run adds its new rows as one ``batch=<run id>`` folder per table, so a run
 that is repeated, or stopped and started again, stores nothing twice.
+
+Most rows are the only ones with their key.  They are told by a hash of the key, and go
+from the export to history as they are.  Only rows whose key occurs again are shuffled
+whole, to be compared with one another and with what is stored.
 """
 
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snapstats.schemas import KEYS, REQUIRED, SCHEMAS
@@ -21,6 +27,10 @@ HISTORY_TABLES = ["servers", "db_instances", "current_instances", "snaps", "even
                   "sys_events", "sys_stats", "sql_stats", "command_types", "sql_text_pieces",
                   "plan_usage", "plan_lines"]
 
+# Up to this many hashes of repeated keys (some 50 MB) are sent to every executor; with more,
+# the batch is shuffled to find its rows.
+BROADCAST_KEYS = 1_000_000
+
 
 def _exists(spark, path):
     jvm = spark.sparkContext._jvm
@@ -34,19 +44,6 @@ def _stored(spark, folder, name):
     return spark.createDataFrame([], SCHEMAS[name])
 
 
-def _flag(df, other, cols, flag):
-    """Add boolean ``flag``: whether ``other`` has a row equal to ``df`` on ``cols``.
-
-    NULLs compare equal, so rows with empty optional columns still match.
-    """
-    o = (other.select(*cols).distinct()
-              .select(*[F.col(c).alias(f"_o_{c}") for c in cols])
-              .withColumn(flag, F.lit(True)))
-    cond = [df[c].eqNullSafe(o[f"_o_{c}"]) for c in cols]
-    return (df.join(o, cond, "left").drop(*[f"_o_{c}" for c in cols])
-              .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
-
-
 def classify(batch, history, quarantine, name):
     """Distinct batch rows with their copy count and fate: store, repeat or quarantine.
 
@@ -54,26 +51,44 @@ def classify(batch, history, quarantine, name):
     is empty, or a different row with its key is in the batch, in history or in
     quarantine.  ``store``: everything else.
     """
-    cols = SCHEMAS[name].fieldNames()
-    keys = KEYS[name]
-    rows = batch.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    variants = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_variants"))
-    rows = rows.join(variants, [rows[k].eqNullSafe(variants[k]) for k in keys], "left").select(
-        rows["*"], variants["_variants"])
-    rows = _flag(rows, history, cols, "_known")
-    rows = _flag(rows, history, keys, "_held")
-    rows = _flag(rows, quarantine, cols, "_parked")
-    rows = _flag(rows, quarantine, keys, "_disputed")
-    incomplete = F.lit(False)
-    for c in REQUIRED[name]:
-        incomplete = incomplete | F.col(c).isNull()
-    conflict = (F.col("_variants") > 1) | F.col("_held") | F.col("_disputed")
-    fate = (F.when(F.col("_known") | F.col("_parked"), "repeat")
-             .when(incomplete | conflict, "quarantine")
+    places = {"_copies": batch, "_known": history, "_parked": quarantine}
+    rows = reduce(lambda a, b: a.unionByName(b), [
+        df.select(*SCHEMAS[name].fieldNames(), *[F.lit(int(p == place)).alias(p) for p in places])
+        for place, df in places.items()])
+    rows = rows.groupBy(*SCHEMAS[name].fieldNames()).agg(*[F.sum(p).alias(p) for p in places])
+    same_key = Window.partitionBy(*KEYS[name])
+    rows = rows.withColumns({
+        "_variants": F.count_if(F.col("_copies") > 0).over(same_key),
+        "_elsewhere": F.sum(F.col("_known") + F.col("_parked")).over(same_key)}).filter("_copies > 0")
+    conflict = (F.col("_variants") > 1) | (F.col("_elsewhere") > 0)
+    fate = (F.when(F.col("_known") + F.col("_parked") > 0, "repeat")
+             .when(~_complete(name) | conflict, "quarantine")
              .otherwise("store"))
     return rows.withColumn("_fate", fate)
 
 
+def _complete(name):
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in REQUIRED[name]])
+
+
+def _key_hash(name):
+    return F.xxhash64(*KEYS[name]).alias("_key")
+
+
+def shared_keys(batch, history, quarantine, name):
+    """Hashes of the batch's keys that more than one row has, here or in what is stored."""
+    seen = [df.select(_key_hash(name), F.lit(new).alias("_new"))
+            for df, new in ((batch, True), (history, False), (quarantine, False))]
+    keys = reduce(lambda a, b: a.unionByName(b), seen).groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_new").alias("_new"))
+    return keys.filter("_new AND _rows > 1").select("_key")
+
+
+def with_keys(df, keys, name, how="left_semi"):
+    """Rows of ``df`` whose key is among the hashes ``keys``; with ``left_anti`` the others."""
+    return df.withColumn("_key", _key_hash(name)).join(keys, "_key", how).drop("_key")
+
+
 def run_concurrently(fn, items, workers=4):
     """``[fn(item) for item in items]``, with up to ``workers`` Spark jobs in flight."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -93,27 +108,30 @@ def merge_batch(spark, batch_frames, target, run_id=None):
 
     def merge_one(item):
         name, batch = item
-        cols = SCHEMAS[name].fieldNames()
-        c = classify(batch.select(*cols), _stored(spark, history_root, name),
-                     _stored(spark, quarantine_root, name), name)
-        c = c.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.select(*SCHEMAS[name].fieldNames())
+        stored = [_stored(spark, root, name) for root in (history_root, quarantine_root)]
+        keys = shared_keys(batch, *stored, name).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = None
         try:
-            c.filter(F.col("_fate") == "store").select(*cols).write.mode("overwrite").parquet(
-                os.path.join(history_root, name, f"batch={run_id}"))
-            c.filter(F.col("_fate") == "quarantine").select(
-                *cols).write.mode("overwrite").parquet(
-                os.path.join(quarantine_root, name, f"batch={run_id}"))
-            counts = c.agg(
-                F.sum("_copies").alias("rows_read"),
-                (F.sum("_copies") - F.sum(F.when(F.col("_fate") != "repeat", 1).otherwise(0)))
-                .alias("repeats_dropped"),
-                F.sum(F.when(F.col("_fate") == "quarantine", 1).otherwise(0)).alias("quarantined"),
-                F.sum(F.when(F.col("_fate") == "store", 1).otherwise(0)).alias("rows_stored"),
-            ).first()
+            few = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+            checked = classify(*[with_keys(df, few, name) for df in (batch, *stored)], name).persist(
+                StorageLevel.MEMORY_AND_DISK)
+            alone = with_keys(batch, few, name, "left_anti")
+
+            def write(root, rows, fate):
+                path = os.path.join(root, name, f"batch={run_id}")
+                rows.unionByName(checked.filter(F.col("_fate") == fate).select(*batch.columns)).write.mode(
+                    "overwrite").parquet(path)
+                return spark.read.schema(SCHEMAS[name]).parquet(path).count()
+
+            kept = write(history_root, alone.filter(_complete(name)), "store")
+            parked = write(quarantine_root, alone.filter(~_complete(name)), "quarantine")
         finally:
-            c.unpersist()
-        return (name, *[int(counts[k] or 0) for k in
-                        ("rows_read", "repeats_dropped", "quarantined", "rows_stored")])
+            keys.unpersist()
+            if checked is not None:
+                checked.unpersist()
+        read = batch.count()
+        return name, read, read - kept - parked, parked, kept
 
     # The tables are independent, so their jobs are submitted concurrently and the
     # scheduler overlaps small tables' stages with the large ones.

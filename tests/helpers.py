@@ -4,6 +4,7 @@ import datetime
 import decimal
 import math
 import os
+import re
 
 import duckdb
 
@@ -26,6 +27,13 @@ def duck_connection(root):
     return con
 
 
+def wide_shuffles(df, columns=15):
+    """How many shuffles in the plan of ``df`` carry rows of at least so many columns."""
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    widths = re.findall(r"\) Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning", plan)
+    return sum(int(n) >= columns for n in widths)
+
+
 def _norm(v):
     if v is None:
         return None

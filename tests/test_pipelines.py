@@ -5,10 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from snapstats.plans import refresh as rf
+from snapstats.sources import merge
 from snapstats.sources.merge import HISTORY_TABLES, merge_batch
 from snapstats.sources.tables import HISTORY_LAYOUT, Tables
 from tests.frames import frame, ts
-from tests.helpers import assert_same_rows, data_root
+from tests.helpers import assert_same_rows, data_root, wide_shuffles
 
 
 def _exports(spark, scale="sf0.001"):
@@ -102,3 +103,20 @@ def test_refresh_follows_new_event_names(spark, tmp_path):
     expected = _relation(Tables(spark, history, HISTORY_LAYOUT), "system_events")
     got = spark.read.parquet(os.path.join(stored, "system_events")).select(*expected.columns)
     assert_same_rows(got.collect(), expected.collect(), "system_events")
+
+
+def test_rows_with_a_key_of_their_own_are_merged_without_a_shuffle(spark):
+    rows = _exports(spark)["sql_stats"]
+    keys = merge.shared_keys(rows, rows.limit(0), rows.limit(0), "sql_stats")
+    assert wide_shuffles(merge.with_keys(rows, F.broadcast(keys), "sql_stats", "left_anti")) == 0
+
+
+def test_many_repeated_keys_are_merged_alike(spark, tmp_path, monkeypatch):
+    exports = {name: df for name, df in _exports(spark, "odd").items() if name in ("snaps", "sql_stats")}
+    few = merge_batch(spark, exports, str(tmp_path / "few")).collect()
+    monkeypatch.setattr(merge, "BROADCAST_KEYS", -1)
+    assert merge_batch(spark, exports, str(tmp_path / "many")).collect() == few
+    for part in ("history", "quarantine"):
+        a, b = (Tables(spark, str(tmp_path / run / part), HISTORY_LAYOUT) for run in ("few", "many"))
+        for name in exports:
+            assert_same_rows(b[name].collect(), a[name].collect(), name)
