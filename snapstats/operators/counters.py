@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from snapstats.functions import drop_repeats, local_to_utc, round_div, ts_literal
 from snapstats.schemas import INSTANCE, SNAPSHOT
 
+# An instance's series are dealt into so many parts, which tasks can work on at the same time.
+PARTS = 16
+
+
 def by_instance():
     """Window over one instance's snapshots in snap_id order."""
     return Window.partitionBy(*INSTANCE).orderBy("snap_id")
@@ -40,6 +44,26 @@ def snapshot_spine(snaps):
     )
 
 
+def with_snapshots(rows, snapshots, series):
+    """Rows with the columns of their snapshots (NULL without one), and each series in one place.
+
+    Rows are dealt out by instance and ``_part``, a hash of the ``series`` columns, and every
+    part gets the snapshots of its instance.  So wide rows are shuffled once: windows over
+    the instance, ``_part`` and any other columns of the series work where the rows are.
+    """
+    place = [*INSTANCE, "_part"]
+    found = [c for c in snapshots.columns if c not in SNAPSHOT]
+    known = snapshots.dropna(subset=SNAPSHOT).select(
+        *SNAPSHOT, F.struct(*found).alias("_snapshot"),
+        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"))
+    part = F.pmod(F.xxhash64(*series), F.lit(PARTS)).cast("int")
+    dealt = rows.select("*", part.alias("_part"), F.lit(True).alias("_is_row"))
+    same_snapshot = Window.partitionBy(*place, "snap_id")
+    return dealt.unionByName(known, allowMissingColumns=True).repartition(*place).withColumn(
+        "_snapshot", F.first("_snapshot", ignorenulls=True).over(same_snapshot)).filter("_is_row").select(
+        *rows.columns, "_part", "_snapshot.*")
+
+
 def with_utc_time(spine, servers):
     """Add ``time``: the snapshot time converted from its server's zone to UTC."""
     zones = servers.select("server", "time_zone")

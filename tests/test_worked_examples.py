@@ -2,9 +2,12 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from snapstats.operators import activity, exec_plans, fleet, statements, text
 from snapstats.sources import federation
 from tests.frames import frame, ts
+from tests.helpers import wide_shuffles
 
 I = {"server": "a", "dbid": 1, "instance_number": 1}
 
@@ -111,6 +114,17 @@ def test_statement_deltas_across_restart(spark):
     assert -14450 in [r["executions"] for r in history.collect()]
 
 
+def test_statement_rows_are_shuffled_once_for_deltas(spark):
+    snaps, instances, cursors, commands, servers = _statement_inputs(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with too many snapshots to send around
+    try:
+        for corrected in (False, True):
+            assert wide_shuffles(statements.sql_summary(
+                snaps, instances, cursors, F.broadcast(commands), servers, corrected=corrected)) == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def _startups(spark):
     rows = [ts("2024-01-01 06:00:00"), ts("2024-01-03 08:00:00"), ts("2024-01-03 20:00:00")]
     inst = frame(spark, "db_instances", [
