@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snapstats.operators.activity import CPU_STAT, DB_TIME_STAT
-from snapstats.operators.counters import snapshot_spine
+from snapstats.operators.counters import snapshot_spine, with_snapshots
 from snapstats.schemas import CURSOR, INSTANCE, SCHEMAS, SNAPSHOT
 from snapstats.sources.merge import _exists
 from snapstats.sources.tables import HISTORY_LAYOUT, Tables
@@ -28,6 +28,19 @@ def _goes_on(*series):
     return F.col("_old") & ~F.coalesce(following, F.lit(True))
 
 
+def cursors_left(sql_stats, ages):
+    """Statement rows that aren't old, and the old ones that later deltas start from.
+
+    ``ages`` has, per snapshot: _startup, _elapsed_s, _old, and _used if that startup is known.
+    """
+    rows = with_snapshots(sql_stats, ages, CURSOR).withColumns({
+        "_old": F.coalesce("_old", F.lit(False)),
+        "_ran": F.coalesce(F.col("_used") & (F.col("_elapsed_s") > 0) & (F.col("executions") > 0), F.lit(False))})
+    series = [*CURSOR, "_part"]
+    return rows.withColumn("_stays", (F.col("_ran") & _goes_on(*series, "_ran")) | (
+        F.col("_used") & _goes_on(*series, "_used", "_startup"))).filter("NOT _old OR _stays")
+
+
 def expired_until(spark, history):
     """Local time (server, cutoff) before which a history has gaps; None if it never expired."""
     path = os.path.join(history, CUTOFFS)
@@ -50,8 +63,9 @@ def expire(spark, history, target, keep_days=KEEP_DAYS):
         *SNAPSHOT, "startup_time", F.col("uninterrupted_s").alias("_elapsed_s"), "prev_snap_id",
         (F.col("snap_time") < F.col("cutoff")).alias("_old"))
 
+    ages = spine.select(*SNAPSHOT, F.col("startup_time").alias("_startup"), "_elapsed_s", "_old")
+
     def aged(rows):
-        ages = spine.select(*SNAPSHOT, F.col("startup_time").alias("_startup"), "_elapsed_s", "_old")
         return rows.join(ages, SNAPSHOT, "left").withColumn("_old", F.coalesce("_old", F.lit(False)))
 
     def write(name, rows):
@@ -68,10 +82,7 @@ def expire(spark, history, target, keep_days=KEEP_DAYS):
         _goes_on(*INSTANCE, "name") | _goes_on(*INSTANCE, "name", "_startup"))).filter("NOT _old OR _stays"))
 
     started = t.db_instances.select(*INSTANCE, F.col("startup_time").alias("_startup"), F.lit(True).alias("_used"))
-    cursors = aged(t.sql_stats).join(started, [*INSTANCE, "_startup"], "left").withColumn(
-        "_ran", F.coalesce(F.col("_used") & (F.col("_elapsed_s") > 0) & (F.col("executions") > 0), F.lit(False)))
-    write("sql_stats", cursors.withColumn("_stays", (F.col("_ran") & _goes_on(*CURSOR, "_ran")) | (
-        F.col("_used") & _goes_on(*CURSOR, "_used", "_startup"))).filter("NOT _old OR _stays"))
+    write("sql_stats", cursors_left(t.sql_stats, ages.join(started, [*INSTANCE, "_startup"], "left")))
 
     write("plan_usage", aged(t.plan_usage).filter("NOT _old"))
 
@@ -93,8 +104,9 @@ def expire(spark, history, target, keep_days=KEEP_DAYS):
         os.path.join(target, CUTOFFS))
 
     def counts(name):
-        before = aged(t[name]).groupBy("server").agg(
-            F.count_if("_old").alias("old_rows"), F.count_if(~F.col("_old")).alias("recent_rows"))
+        before = aged(t[name].groupBy(*SNAPSHOT).agg(F.count("*").alias("_rows"))).groupBy("server").agg(
+            F.sum(F.when(F.col("_old"), F.col("_rows")).otherwise(0)).alias("old_rows"),
+            F.sum(F.when(F.col("_old"), 0).otherwise(F.col("_rows"))).alias("recent_rows"))
         after = left[name].groupBy("server").agg(F.count("*").alias("_left"))
         rows = before.join(cutoffs, "server").join(after, "server", "left")
         return rows.select(

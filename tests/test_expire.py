@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from snapstats.plans import refresh
 from snapstats.plans.sources import merge_snapshot_exports
-from snapstats.sources.expire import EXPIRING, expire
+from snapstats.schemas import SNAPSHOT
+from snapstats.sources.expire import EXPIRING, cursors_left, expire
 from snapstats.sources.tables import HISTORY_LAYOUT, Tables
-from tests.helpers import assert_same_rows, data_root
+from tests.helpers import assert_same_rows, data_root, wide_shuffles
 
 
 class Shortened:
@@ -43,3 +44,13 @@ def test_later_figures_stay_and_a_second_run_removes_nothing(spark, tmp_path, da
     for name in set(os.listdir(history)) - set(EXPIRING):  # the next run reads one folder
         t[name].write.parquet(os.path.join(kept, name))
     assert {r.removed_rows for r in expire(spark, kept, again, keep_days).collect()} == {0}
+
+
+def test_statement_rows_are_shuffled_once(spark):
+    t = Tables(spark, data_root("sf0.001"))
+    ages = t.snaps.selectExpr(*SNAPSHOT, "startup_time AS _startup", "1L AS _elapsed_s", "false AS _old", "true AS _used")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert wide_shuffles(cursors_left(t.sql_stats, ages)) == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
